@@ -98,14 +98,14 @@ def _canonical_sql(col: str) -> str:
             f"substr({h},13,4)||'-'||substr({h},17,4)||'-'||substr({h},21,12) END")
 
 
-def _current_sql(log: str) -> str:
+def _current_sql(log: str, extra: str = "TRUE") -> str:
     return f"""
     SELECT * EXCLUDE (_rn) FROM (
       SELECT *, row_number() OVER (PARTITION BY id ORDER BY _sort_by DESC,
         CASE _pg_change_type WHEN 'delete' THEN 3 WHEN 'update_postimage' THEN 2
                              WHEN 'insert' THEN 1 ELSE 0 END DESC) AS _rn
       FROM {log}
-      WHERE id IS NOT NULL AND _sort_by IS NOT NULL
+      WHERE id IS NOT NULL AND _sort_by IS NOT NULL AND ({extra})
         AND coalesce(_pg_change_type, '') <> 'update_preimage')
     WHERE _rn = 1 AND coalesce(_pg_change_type, '') <> 'delete'"""
 
