@@ -1,0 +1,57 @@
+"""Versioned table folders: whole-version replacement without a table format.
+
+A table is a folder of version folders ``v000001``, ``v000002``, ...; a
+version is complete when Spark's job commit wrote its ``_SUCCESS`` marker.
+Readers take the highest complete version, so a writer that dies midway
+leaves the previous version in place.  Works on any Hadoop file system.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the complete versions below ``table_dir``, ascending."""
+    root, fs = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, number: int) -> str:
+    return f"{table_dir.rstrip('/')}/v{number:06d}"
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version, or None for an empty table."""
+    versions = complete_versions(spark, table_dir)
+    return version_path(table_dir, versions[-1]) if versions else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str, number: int | None = None) -> str:
+    """Write ``df`` as the next (or the given) version; returns its folder."""
+    if number is None:
+        versions = complete_versions(spark, table_dir)
+        number = (versions[-1] + 1) if versions else 1
+    path = version_path(table_dir, number)
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    path = latest_version(spark, table_dir)
+    return spark.read.parquet(path) if path else None
