@@ -151,3 +151,24 @@ FROM (SELECT {_js('timestamp')} AS ts, {_js('user_id')} AS user_id, {_js('cart_i
 EVENT_CTES_SQL = f"""
 event_view_item AS ({EVENT_VIEW_ITEM_SQL}),
 event_add_to_cart AS ({EVENT_ADD_TO_CART_SQL})"""
+
+DECODE_VIEW_ITEMS_SQL = EVENT_VIEW_ITEM_SQL
+DECODE_ADD_TO_CART_SQL = EVENT_ADD_TO_CART_SQL
+
+
+def _item(field: str) -> str:
+    return f"json_extract_string(item, '$.{field}')"
+
+
+DECODE_BASKET_EVENTS_SQL = f"""
+SELECT epoch_ms(ingestion_time) AS ingest_timestamp, event_name, {_js('user_id')} AS user_id,
+       {_js('transaction_id')} AS transaction_id, {_js('cart_id')} AS cart_id,
+       CAST(pos - 1 AS INTEGER) AS item_index, {_item('item_id')} AS product_id, {_item('item_name')} AS item_name,
+       CASE WHEN json_type(item, '$.price') IN ('DOUBLE','BIGINT','UBIGINT') THEN CAST(json_extract(item, '$.price') AS DOUBLE) END AS price,
+       CASE WHEN json_type(item, '$.quantity') IN ('BIGINT','UBIGINT') THEN TRY_CAST(json_extract(item, '$.quantity') AS INTEGER) END AS quantity,
+       {_item('currency')} AS currency
+FROM (SELECT *, unnest(CAST(json_extract(eventData, '$.items') AS JSON[])) AS item,
+             generate_subscripts(CAST(json_extract(eventData, '$.items') AS JSON[]), 1) AS pos
+      FROM gtm_events
+      WHERE event_name IN ('purchase', 'abandon_cart') AND json_valid(eventData)
+        AND json_type(eventData, '$.items') = 'ARRAY')"""

@@ -44,3 +44,41 @@ def test_sales_by_date_parameter(spark, sf_dir):
     assert D.sales_by_date(spark, sf_dir, [date(1999, 1, 1)]).first()[0] is None
     flags = D.date_filter_values(spark, sf_dir, [days[0]]).where("is_selected").count()
     assert flags == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decoders_match_sql(spark, folder):
+    import os
+    from shoplake.plans import decode as X
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck_for(base)
+    assert_same_rows(X.event_view_item(spark, base), con, X.DECODE_VIEW_ITEMS_SQL)
+    assert_same_rows(X.event_add_to_cart(spark, base), con, X.DECODE_ADD_TO_CART_SQL)
+    assert_same_rows(X.basket_items(spark, base), con, X.DECODE_BASKET_EVENTS_SQL)
+
+
+def test_decode_edge_rows(spark):
+    from shoplake.plans import decode as X
+    # Made-up raw events: malformed JSON, odd items, timestamps in several forms.
+    rows = [
+        (1, "view_item", '{"user_id":"u","ga_session_id":"s","items":[{"item_id":"A"},{"item_id":"B"}]}'),
+        (2, "view_item", '{"user_id":"u","items":[]}'),
+        (3, "view_item", '{"user_id":"u","items":null}'),
+        (4, "view_item", '{"user_id":"u","items":[{"item_id":"A"'),
+        (5, "add_to_cart", '{"timestamp":"2026-08-01T03:22:20+02:00","quantity_delta":0,"cart_action":"Added "}'),
+        (6, "add_to_cart", '{"timestamp":"2026-08-01T03:22:20.5Z","price":"9.5","new_quantity":2.0}'),
+        (7, "add_to_cart", '{"timestamp":"2026-08-01 03:22:20"}'),
+        (8, "add_to_cart", '{"timestamp":"2026-13-45T99:00:00"}'),
+        (9, "add_to_cart", '{"timestamp":"2026-08-01T03:22:20"}'),
+        (10, "page_view", '{"user_id":"x"}'),
+    ]
+    raw = spark.createDataFrame(
+        [(t, "c", n, "/gtm", "POST", "", None, d) for t, n, d in rows],
+        "ingestion_time long, gtm_container_id string, event_name string, request_path string, "
+        "request_method string, query_string string, visitor_region string, eventData string")
+    views = [(r.user_id, r.ga_session_id, r.product_id) for r in X.decode_view_items(raw).orderBy("ingest_timestamp").collect()]
+    assert views == [("u", "s", "A"), ("u", None, None), ("u", None, None), (None, None, None)]
+    carts = X.decode_add_to_cart(raw).collect()
+    ts = [None if r.source_timestamp is None else r.source_timestamp.isoformat() for r in carts]
+    assert ts == ["2026-08-01T01:22:20", "2026-08-01T03:22:20.500000", None, None, "2026-08-01T03:22:20"]
+    assert carts[1].price is None and carts[1].new_quantity is None and carts[0].cart_action == "Added "
