@@ -9,10 +9,10 @@ chunk with an id that is stable across reruns: sha256 of the source path,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.keys import stable_chunk_id
-from shoplake.functions.text import word_count
+from shoplake.functions.text import trim_ws, word_count
 from shoplake.sources import read_table
 
 CHUNK_COLUMNS = ["chunk_id", "chunk_to_retrieve", "chunk_to_embed", "source_path"]
@@ -87,3 +87,89 @@ FROM (SELECT source_path, unnest(CAST(json_extract(search_document, '$.document.
       WHERE json_valid(search_document)
         AND coalesce(json_type(search_document, '$.error_status'), 'NULL') = 'NULL'
         AND json_type(search_document, '$.document.contents') = 'ARRAY')"""
+
+
+# Chunking parameters of the manual preparation: words per chunk and words
+# shared by consecutive chunks of a section.
+CHUNK_WORDS = 150
+CHUNK_OVERLAP = 10
+
+# Leading junk of a file (binary garbage before the text starts): anything up
+# to the last replacement or control character on the first line.
+_LEADING_JUNK = r"^[^\n]*[\x{FFFD}\x00-\x08\x0B\x0C\x0E-\x1F\x7F]"
+
+
+def section_chunks(manuals: DataFrame, words_per_chunk: int = CHUNK_WORDS,
+                   overlap: int = CHUNK_OVERLAP) -> DataFrame:
+    """Manual files -> one row per chunk: (source_path, title, section, window, chunk_to_retrieve, words).
+
+    A section is a block of lines separated by blank lines: a heading line,
+    the model line and the body.  The body is cut into windows of
+    ``words_per_chunk`` words, each starting ``words_per_chunk - overlap``
+    words after the previous one; the first window of a section carries the
+    heading and model lines.
+    """
+    step = words_per_chunk - overlap
+    text = F.regexp_replace(utf8_text(F.col("content")), _LEADING_JUNK, "")
+    docs = manuals.select("source_path", text.alias("text"))
+    sections = docs.select("source_path", F.posexplode(F.split("text", r"\n\s*\n")).alias("section", "block"))
+    lines = F.split(trim_ws(F.col("block")), r"\n")
+    parts = sections.select(
+        "source_path", "section", lines.alias("_lines"),
+        F.filter(F.split(F.array_join(F.slice(lines, 3, 1 << 30), " "), r"\s+"), lambda w: w != "").alias("_w"))
+    parts = parts.where(F.get("_lines", 0) != "")
+    n = F.size("_w")
+    windows = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil((n - F.lit(overlap)) / F.lit(step)).cast("int") - 1))
+    win = parts.select("source_path", "section", "_lines", "_w", F.explode(windows).alias("window"))
+    body = F.array_join(F.slice("_w", F.col("window") * step + 1, words_per_chunk), " ")
+    header = F.concat_ws("\n", F.slice("_lines", 1, 2))
+    retrieve = F.when(F.col("window") == 0, F.concat_ws("\n", header, body)).otherwise(body)
+    title = F.first(F.get(F.col("_lines"), 1), ignorenulls=True).over(
+        Window.partitionBy("source_path").orderBy("section").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.unboundedFollowing))
+    return win.select("source_path", title.alias("title"), "section", "window",
+                      trim_ws(retrieve).alias("chunk_to_retrieve"),
+                      F.slice("_w", F.col("window") * step + 1, words_per_chunk).alias("words"))
+
+
+def prepare_documents(manuals: DataFrame, words_per_chunk: int = CHUNK_WORDS,
+                      overlap: int = CHUNK_OVERLAP) -> DataFrame:
+    """Manual files -> (source_path, search_document JSON) in the prepared-document shape.
+
+    Documents without any text get error_status 'EMPTY_DOCUMENT' and no contents.
+    """
+    chunks = section_chunks(manuals, words_per_chunk, overlap).where(F.col("chunk_to_retrieve") != "")
+    numbered = chunks.withColumn("chunk_id", (F.row_number().over(
+        Window.partitionBy("source_path").orderBy("section", "window")) - 1).cast("int"))
+    entry = F.struct(
+        "chunk_id", "chunk_to_retrieve",
+        F.concat(F.coalesce(F.col("title"), F.lit("")), F.lit(" manual\n"), F.col("chunk_to_retrieve"))
+        .alias("chunk_to_embed"))
+    per_doc = numbered.groupBy("source_path").agg(F.array_sort(F.collect_list(entry)).alias("contents"))
+    docs = manuals.select("source_path").join(per_doc, "source_path", "left")
+    empty = F.col("contents").isNull()
+    doc = F.struct(
+        F.struct(F.coalesce("contents", F.array().cast(per_doc.schema["contents"].dataType)).alias("contents"))
+        .alias("document"),
+        F.when(empty, F.lit("EMPTY_DOCUMENT")).alias("error_status"))
+    return docs.select("source_path", F.to_json(doc, {"ignoreNullFields": "false"}).alias("search_document"))
+
+
+def prepare_manuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binary manuals turned into prepared search documents (chunks to retrieve and to embed)."""
+    return prepare_documents(read_table(spark, base_dir, "manuals"))
+
+
+def mocked_monthly_sales(spark: SparkSession, max_month_num: int = 12) -> DataFrame:
+    """The app prototype's fixed twelve-month sales table, months up to ``max_month_num``.
+
+    Literal rows by design: the prototype shows the page before real data
+    is connected.  It reads no table.
+    """
+    # Month number, month name and mocked sales in EUR.
+    rows = [(1, "January", 12000.0), (2, "February", 13500.0), (3, "March", 15800.0), (4, "April", 14200.0),
+            (5, "May", 16900.0), (6, "June", 18300.0), (7, "July", 17600.0), (8, "August", 19100.0),
+            (9, "September", 20400.0), (10, "October", 21800.0), (11, "November", 24500.0),
+            (12, "December", 28900.0)]
+    df = spark.createDataFrame(rows, "month_num int, month_name string, sales_eur double")
+    return df.where(F.col("month_num") <= F.lit(int(max_month_num))).orderBy("month_num")
