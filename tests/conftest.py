@@ -108,3 +108,15 @@ def assert_same_rows(df, con, sql):
                 assert a == b, (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def assert_frames_close(df, other):
+    """Two DataFrames hold the same multiset of rows (floats to 1e-9 relative)."""
+    got, want = spark_rows(df), spark_rows(other)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (g, w)
+            else:
+                assert a == b, (g, w)
