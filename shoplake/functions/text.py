@@ -50,3 +50,15 @@ def trim_ws(col: Column) -> Column:
 def like_escape(col: Column) -> Column:
     """Escape LIKE wildcards so a search text matches literally."""
     return F.regexp_replace(col, r"([\\%_])", r"\\$1")
+
+
+def first_name(full: Column) -> Column:
+    """First whitespace-separated token of a trimmed full name (NULL for blank)."""
+    parts = F.filter(F.split(trim_ws(full), r"\s+"), lambda x: x != "")
+    return F.get(parts, 0)
+
+
+def last_names(full: Column) -> Column:
+    """Remaining tokens of a trimmed full name joined by one space (NULL when there are none)."""
+    parts = F.filter(F.split(trim_ws(full), r"\s+"), lambda x: x != "")
+    return F.when(F.size(parts) > 1, F.array_join(F.slice(parts, 2, F.size(parts)), " "))

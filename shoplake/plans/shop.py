@@ -184,3 +184,91 @@ FROM e"""
 CATALOG_SEARCH_ALL_SQL = f"""WITH {STAR_CTES_SQL}
 SELECT * FROM dim_product WHERE price_eur BETWEEN (SELECT floor(min(price_eur)) FROM dim_product)
                                               AND (SELECT ceil(max(price_eur)) FROM dim_product)"""
+
+
+# ---------------------------------------------------------------------------
+# State transitions of the shop as set-based jobs.  Each takes the current
+# snapshots and the ids to act on, and returns the new snapshots (and the
+# rows written elsewhere); nothing is updated in place.
+
+
+def abandon_carts(carts: DataFrame, items: DataFrame, products: DataFrame, cart_ids: DataFrame,
+                  at: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Abandon the given active carts: status 'abandoned', items cleared.
+
+    Returns (carts, remaining items, abandon events with the cart value
+    rounded to cents).  ``cart_ids`` has a binary column ``id``.
+    """
+    target = carts.where(F.col("status") == "active").join(cart_ids.select("id"), "id", "left_semi") \
+        .select(F.col("id").alias("_t"))
+    ts = F.lit(at).cast("timestamp")
+    carts_out = carts.join(target, F.col("id") == F.col("_t"), "left").select(
+        "id", "account_id", F.when(F.col("_t").isNotNull(), F.lit("abandoned")).otherwise(F.col("status")).alias("status"),
+        "created_at", F.when(F.col("_t").isNotNull(), ts).otherwise(F.col("updated_at")).alias("updated_at"))
+    cleared = items.join(target, F.col("cart_id") == F.col("_t"), "left_semi")
+    priced = cleared.select("cart_id", "quantity", canonical_uuid("product_id").alias("product_id")) \
+        .join(products.select("product_id", "price_eur"), "product_id", "left")
+    events = priced.groupBy("cart_id").agg(
+        F.round(F.sum(F.col("price_eur") * F.col("quantity")), 2).alias("value_eur"),
+        F.count(F.lit(1)).alias("items"))
+    return carts_out, items.join(target, F.col("cart_id") == F.col("_t"), "left_anti"), events
+
+
+def delete_accounts(accounts: DataFrame, purchases: DataFrame, carts: DataFrame, items: DataFrame,
+                    account_ids: DataFrame) -> dict[str, DataFrame]:
+    """Delete accounts without purchases, with their carts and cart items.
+
+    Accounts holding purchases are protected and reported in 'refused'.
+    Inputs carry binary ids (``account_ids.id``, ``purchases.account_id``).
+    """
+    wanted = account_ids.select("id").distinct()
+    protected = wanted.join(purchases.select(F.col("account_id").alias("id")), "id", "left_semi")
+    deletable = wanted.join(protected, "id", "left_anti")
+    gone_carts = carts.join(deletable.withColumnRenamed("id", "account_id"), "account_id", "left_semi")
+    return {
+        "accounts": accounts.join(deletable, "id", "left_anti"),
+        "carts": carts.join(deletable.withColumnRenamed("id", "account_id"), "account_id", "left_anti"),
+        "cart_items": items.join(gone_carts.select(F.col("id").alias("cart_id")), "cart_id", "left_anti"),
+        "refused": protected,
+    }
+
+
+def delete_purchases(purchases: DataFrame, lines: DataFrame, purchase_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete purchases: their lines first, then the headers."""
+    ids = purchase_ids.select("id").distinct()
+    lines_out = lines.join(ids.withColumnRenamed("id", "purchase_id"), "purchase_id", "left_anti")
+    return purchases.join(ids, "id", "left_anti"), lines_out
+
+
+def catalog_sync_plan(desired: DataFrame, existing: DataFrame) -> DataFrame:
+    """Desired catalogue vs existing products matched by name: insert / update / delete / keep.
+
+    Both sides have (name, category, price_eur); an update is a difference in
+    category or price (NULL equals NULL).
+    """
+    d = desired.select("name", F.col("category").alias("_dc"), F.col("price_eur").alias("_dp"), F.lit(1).alias("_d"))
+    e = existing.select("name", F.col("category").alias("_ec"), F.col("price_eur").alias("_ep"), F.lit(1).alias("_e"))
+    j = d.join(e, "name", "full_outer")
+    action = (F.when(F.col("_e").isNull(), "insert").when(F.col("_d").isNull(), "delete")
+              .when(~F.col("_dc").eqNullSafe(F.col("_ec")) | ~F.col("_dp").eqNullSafe(F.col("_ep")), "update")
+              .otherwise("keep"))
+    return j.select("name", action.alias("action"),
+                    F.coalesce("_dc", "_ec").alias("category"), F.coalesce("_dp", "_ep").alias("price_eur"))
+
+
+def accounts_to_insert(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+    """Candidate accounts to insert: id not present yet and e-mail not taken by another account."""
+    new_ids = candidates.join(existing.select("id"), "id", "left_anti")
+    taken = existing.select(F.lower(trim_ws(F.col("email"))).alias("_mail"), F.col("id").alias("_owner"))
+    clash = new_ids.join(taken, (F.lower(trim_ws(F.col("email"))) == F.col("_mail")) & (F.col("id") != F.col("_owner")),
+                         "left_semi")
+    return new_ids.join(clash.select("id"), "id", "left_anti")
+
+
+def ga4_items(lines: DataFrame) -> DataFrame:
+    """Purchase lines -> one GA4 item array and value per purchase (value = sum of price x quantity)."""
+    item = F.struct(F.col("product_id").alias("item_id"), F.col("name_snapshot").alias("item_name"),
+                    F.col("unit_price_eur").alias("price"), F.lit("EUR").alias("currency"), "quantity")
+    return lines.groupBy("purchase_id").agg(
+        F.array_sort(F.collect_list(item)).alias("items"),
+        F.round(F.sum(F.col("unit_price_eur") * F.col("quantity")), 2).alias("value"))
