@@ -62,37 +62,50 @@ def page_path(url: Column) -> Column:
     return F.coalesce(F.nullif(F.try_parse_url(url, F.lit("PATH")), F.lit("")), F.lit(DEFAULT_PATH))
 
 
+def _splice(left: Column, right: Column) -> Column:
+    """Concatenate the members of two JSON object texts into one object text."""
+    li = F.substring(left, 2, F.length(left) - 2)
+    ri = F.substring(right, 2, F.length(right) - 2)
+    sep = F.when((F.length(li) > 0) & (F.length(ri) > 0), F.lit(",")).otherwise(F.lit(""))
+    return F.concat(F.lit("{"), li, sep, ri, F.lit("}"))
+
+
 def envelope_rows(posts: DataFrame) -> DataFrame:
     """Posts (see POST_SCHEMA) -> rows of the raw event table."""
     params = F.from_json(F.col("params"), "map<string,variant>")
     top = F.map_filter(F.coalesce(params, F.create_map().cast("map<string,variant>")),
                        lambda k, v: k != "ecommerce")
     eco = F.from_json(F.to_json(params["ecommerce"]), "map<string,variant>")
-    flat = F.map_concat(F.map_filter(F.coalesce(eco, F.create_map().cast("map<string,variant>")),
-                                     lambda k, v: ~F.array_contains(F.map_keys(top), k)), top)
-    lang = F.coalesce(F.try_variant_get(flat["language"], "$", "string"),
+    flat = F.when(params["ecommerce"].isNull(), top).otherwise(F.map_concat(
+        F.map_filter(F.coalesce(eco, F.create_map().cast("map<string,variant>")),
+                     lambda k, v: ~F.array_contains(F.map_keys(top), k)), top))
+    overlay = F.map_filter(F.col("_flat"), lambda k, v: ~k.isin(*PROTECTED_KEYS))
+    keys = F.map_keys(F.col("_overlay"))
+    lang = F.coalesce(F.try_variant_get(F.col("_flat")["language"], "$", "string"),
                       F.nullif(F.trim(F.get(F.split(_header(ACCEPT_LANGUAGE), "[,;]"), 0)), F.lit("")))
     country = F.coalesce(*[_header(h) for h in COUNTRY_HEADERS])
-    page = F.try_variant_get(flat["page_location"], "$", "string")
+    page = F.try_variant_get(F.col("_flat")["page_location"], "$", "string")
     millis = F.unix_millis(F.col("received_at"))
     natural_key = F.concat_ws("|", F.col("event_name"), F.col("params"), F.to_json(F.col("headers")),
                               millis.cast("string"))
-    envelope = F.struct(
-        F.col("event_name").alias("event_name"),
-        F.date_format(F.col("received_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
-        F.concat(millis.cast("string"), F.lit("_"), F.md5(natural_key)).alias("event_id"),
-        F.concat(F.abs(F.xxhash64(_header(UA), first_hop_ip())).cast("string"), F.lit("."),
-                 (millis / 1000).cast("long").cast("string")).alias("client_id"),
-        page.alias("page_location"), lang.alias("language"), _header(UA).alias("user_agent"),
-        first_hop_ip().alias("ip_override"), client_hints().alias("client_hints"),
-        F.when(country.isNotNull() | _header(REGION_HEADER).isNotNull(),
-               F.struct(country.alias("country"), _header(REGION_HEADER).alias("region"))).alias("event_location"),
-    )
-    env_map = F.from_json(F.to_json(envelope), "map<string,variant>")
-    overlay = F.map_filter(flat, lambda k, v: ~k.isin(*PROTECTED_KEYS))
-    kept_env = F.map_filter(env_map, lambda k, v: ~F.array_contains(F.map_keys(overlay), k))
-    payload = F.to_json(F.map_concat(kept_env, overlay))
-    return posts.select(
+    envelope_fields = {
+        "event_name": F.col("event_name"),
+        "timestamp": F.date_format(F.col("received_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
+        "event_id": F.concat(millis.cast("string"), F.lit("_"), F.md5(natural_key)),
+        "client_id": F.concat(F.abs(F.xxhash64(_header(UA), first_hop_ip())).cast("string"), F.lit("."),
+                              (millis / 1000).cast("long").cast("string")),
+        "page_location": page, "language": lang, "user_agent": _header(UA), "ip_override": first_hop_ip(),
+        "client_hints": client_hints(),
+        "event_location": F.when(country.isNotNull() | _header(REGION_HEADER).isNotNull(),
+                                 F.struct(country.alias("country"), _header(REGION_HEADER).alias("region"))),
+    }
+    # Envelope keys the overlay also sets are left out (NULL fields are not written).
+    envelope = F.struct(*[
+        (c if name in PROTECTED_KEYS else F.when(~F.array_contains(keys, F.lit(name)), c)).alias(name)
+        for name, c in envelope_fields.items()])
+    payload = _splice(F.to_json(envelope), F.to_json(F.col("_overlay")))
+    staged = posts.withColumn("_flat", flat).withColumn("_overlay", overlay)
+    return staged.select(
         millis.alias("ingestion_time"), F.col("container_id").alias("gtm_container_id"), "event_name",
         page_path(page).alias("request_path"), F.lit("POST").alias("request_method"),
         F.lit("").alias("query_string"), country.alias("visitor_region"), payload.alias("eventData"),
