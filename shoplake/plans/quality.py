@@ -32,48 +32,74 @@ def base_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def _key_counts(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """(key_name, key, n, nulls) for several key columns of one table in a single pass.
+
+    Each row is exploded into one (key name, value) pair per key and the
+    pairs are counted with partial aggregation, so the table is read once
+    however many checks use it.  NULL values are counted in ``nulls`` of a
+    row with NULL ``key``.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("key"))
+                                for k in keys]))
+    return df.select(pairs.alias("kv")).groupBy("kv.key_name", "kv.key").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Key columns counted per base table (every key used by a check below).
+TABLE_KEYS = {
+    "dim_product": ["product_id", "name"],
+    "dim_customer": ["customer_id"],
+    "fact_purchase": ["purchase_id", "customer_id", "cart_id"],
+    "fact_purchase_line": ["purchase_line_id", "purchase_id", "product_id"],
+    "event_view_item": ["product_id", "user_id"],
+    "event_add_to_cart": ["product_id", "cart_id", "user_id"],
+    "idp_product_specs": ["source_path", "model_name"],
+}
+
+
+def all_key_counts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    tables = base_tables(spark, base_dir)
+    return {t: key_counts(tables[t], keys) for t, keys in TABLE_KEYS.items()}
+
 
+def _side(counts: DataFrame, key: str) -> DataFrame:
+    return counts.where((F.col("key_name") == key) & F.col("key").isNotNull()).select("key", "n")
 
-def key_violations(df: DataFrame, key: str, name: str, nulls_count: bool = True) -> DataFrame:
+
+def key_violations(counts: DataFrame, key: str, name: str, nulls_count: bool = True) -> DataFrame:
     """Rows with a NULL key (unless ``nulls_count`` is False) plus rows beyond the first per key."""
-    extra = _key_counts(df, key).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_dup"))
-    nulls = df.agg(F.count_if(F.col(key).isNull()).alias("_null"))
-    both = extra.unionByName(nulls, allowMissingColumns=True).agg(
-        F.max("_dup").alias("_dup"), F.max("_null").alias("_null"))
-    total = F.col("_dup") + (F.col("_null") if nulls_count else F.lit(0))
-    return both.select(F.lit(name).alias("constraint_name"), total.cast("long").alias("violations"))
+    mine = counts.where(F.col("key_name") == key)
+    extra = F.when(F.col("key").isNull(), F.col("n") if nulls_count else F.lit(0)).otherwise(F.col("n") - 1)
+    return mine.agg(F.lit(name).alias("constraint_name"),
+                    F.coalesce(F.sum(extra), F.lit(0)).cast("long").alias("violations"))
 
 
 def fk_violations(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     """Child rows whose non-null key matches no parent key."""
-    keys = _key_counts(child, child_key)
-    parents = parent.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias(child_key)).distinct()
-    orphans = keys.join(parents, child_key, "left_anti")
+    orphans = _side(child, child_key).join(_side(parent, parent_key).select("key"), "key", "left_anti")
     return orphans.agg(F.lit(name).alias("constraint_name"),
-                       F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
+                       F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of the informational primary, unique and foreign keys of the base tables."""
-    t = base_tables(spark, base_dir)
+    k = all_key_counts(spark, base_dir)
     checks = [
-        key_violations(t["dim_product"], "product_id", "pk_dim_product"),
-        key_violations(t["dim_customer"], "customer_id", "pk_dim_customer"),
-        key_violations(t["fact_purchase"], "purchase_id", "pk_fact_purchase"),
-        key_violations(t["fact_purchase_line"], "purchase_line_id", "pk_fact_purchase_line"),
-        key_violations(t["idp_product_specs"], "source_path", "pk_idp_product_specs"),
-        key_violations(t["fact_purchase"], "cart_id", "uq_fact_purchase_cart_id", nulls_count=False),
-        fk_violations(t["fact_purchase"], "customer_id", t["dim_customer"], "customer_id",
+        key_violations(k["dim_product"], "product_id", "pk_dim_product"),
+        key_violations(k["dim_customer"], "customer_id", "pk_dim_customer"),
+        key_violations(k["fact_purchase"], "purchase_id", "pk_fact_purchase"),
+        key_violations(k["fact_purchase_line"], "purchase_line_id", "pk_fact_purchase_line"),
+        key_violations(k["idp_product_specs"], "source_path", "pk_idp_product_specs"),
+        key_violations(k["fact_purchase"], "cart_id", "uq_fact_purchase_cart_id", nulls_count=False),
+        fk_violations(k["fact_purchase"], "customer_id", k["dim_customer"], "customer_id",
                       "fk_fact_purchase_customer"),
-        fk_violations(t["fact_purchase_line"], "purchase_id", t["fact_purchase"], "purchase_id",
+        fk_violations(k["fact_purchase_line"], "purchase_id", k["fact_purchase"], "purchase_id",
                       "fk_fact_purchase_line_purchase"),
-        fk_violations(t["fact_purchase_line"], "product_id", t["dim_product"], "product_id",
+        fk_violations(k["fact_purchase_line"], "product_id", k["dim_product"], "product_id",
                       "fk_fact_purchase_line_product"),
-        fk_violations(t["event_view_item"], "product_id", t["dim_product"], "product_id",
+        fk_violations(k["event_view_item"], "product_id", k["dim_product"], "product_id",
                       "fk_event_view_item_product"),
-        fk_violations(t["event_add_to_cart"], "product_id", t["dim_product"], "product_id",
+        fk_violations(k["event_add_to_cart"], "product_id", k["dim_product"], "product_id",
                       "fk_event_add_to_cart_product"),
     ]
     return reduce(DataFrame.unionByName, checks)
@@ -94,15 +120,14 @@ RELATIONSHIPS = {
 
 def relationship_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unmatched left rows and repeated keys on each side of every declared relationship."""
-    t = base_tables(spark, base_dir)
+    k = all_key_counts(spark, base_dir)
     rows = []
     for name, (lt, lk, rt, rk, card) in RELATIONSHIPS.items():
-        left = _key_counts(t[lt], lk).withColumnRenamed(lk, "_k")
-        right = _key_counts(t[rt], rk).withColumnRenamed(rk, "_k")
-        unmatched = left.join(right.select("_k"), "_k", "left_anti").agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("left_unmatched"))
-        lrep = left.agg(F.count_if(F.col("_n") > 1).alias("left_repeated"))
-        rrep = right.agg(F.count_if(F.col("_n") > 1).alias("right_repeated"))
+        left, right = _side(k[lt], lk), _side(k[rt], rk)
+        unmatched = left.join(right.select("key"), "key", "left_anti").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("left_unmatched"))
+        lrep = left.agg(F.count_if(F.col("n") > 1).alias("left_repeated"))
+        rrep = right.agg(F.count_if(F.col("n") > 1).alias("right_repeated"))
         stacked = unmatched.unionByName(lrep, allowMissingColumns=True).unionByName(rrep, allowMissingColumns=True)
         rows.append(stacked.agg(
             F.lit(name).alias("relationship"), F.lit(card).alias("cardinality"),

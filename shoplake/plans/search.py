@@ -13,8 +13,6 @@ hybrid search use the blocked exact top-k operator.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.text import ascii_words, unicode_tokens
@@ -77,7 +75,7 @@ def bm25_manual_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return bm25_search(manual_chunks(spark, base_dir), read_table(spark, base_dir, "questions"))
 
 
-def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, idf_unseen: float,
+def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, idf_unseen: F.Column | float,
                  dim: int = EMBED_DIM) -> DataFrame:
     """(id, vec) signed feature-hashing TF-IDF vectors, L2-normalised; texts without tokens get none.
 
@@ -92,7 +90,8 @@ def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, id
     sign = F.when(F.pmod(F.xxhash64(F.concat(F.lit("sign:"), "token")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
     weighted = tf.join(idf.select("token", "idf"), "token", "left").select(
         id_col, F.pmod(F.xxhash64("token"), F.lit(dim)).cast("int").alias("_i"),
-        (sign * (F.lit(1.0) + F.log("tf")) * F.coalesce("idf", F.lit(idf_unseen))).alias("_w"))
+        (sign * (F.lit(1.0) + F.log("tf")) * F.coalesce(
+            F.col("idf"), idf_unseen if isinstance(idf_unseen, F.Column) else F.lit(idf_unseen))).alias("_w"))
     per_dim = weighted.groupBy(id_col, "_i").agg(F.sum("_w").alias("_w"))
     sparse = per_dim.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_w"))).alias("_m"))
     dense = sparse.select(id_col, F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
@@ -101,12 +100,16 @@ def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, id
     return dense.where(norm > 0).select(id_col, F.transform("_v", lambda x: (x / norm).cast("float")).alias("vec"))
 
 
-def corpus_idf(chunks: DataFrame) -> tuple[DataFrame, float]:
-    """(token, idf) over the chunk texts with idf = ln(1 + n / df), and the idf of an unseen token."""
-    n = chunks.select(F.count(F.lit(1))).first()[0]
+def corpus_idf(chunks: DataFrame) -> tuple[DataFrame, F.Column]:
+    """(token, idf) over the chunk texts with idf = ln(1 + n / df), and the idf of an unseen token.
+
+    n is a scalar subquery, so nothing runs until the result is used.
+    """
+    n = chunks.select(F.count(F.lit(1))).scalar()
     postings, _ = _postings(chunks)
     df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    return df.select("token", F.log(F.lit(1.0) + F.lit(n) / F.col("df")).alias("idf")), math.log(1.0 + max(n, 1))
+    return (df.select("token", F.log(F.lit(1.0) + n / F.col("df")).alias("idf")),
+            F.log(F.lit(1.0) + F.greatest(n, F.lit(1))))
 
 
 def embed_chunks(chunks: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
