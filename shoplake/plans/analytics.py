@@ -65,14 +65,13 @@ def _performance_parts(spark: SparkSession, base_dir: str):
     products = star.dim_product(spark, base_dir).select("product_id", "name", "category")
     views = decode.event_view_item(spark, base_dir).where(F.col("product_id").isNotNull())
     lines = star.fact_purchase_line(spark, base_dir)
-    # Distinct (product, session) pairs first: repeats collapse map-side.
-    sessions = views.where(F.col("ga_session_id").isNotNull()) \
-        .select("product_id", "ga_session_id").distinct() \
-        .join(products, "product_id") \
+    # One pass over the views: rows per (product, session), NULL session included.
+    pairs = views.groupBy("product_id", "ga_session_id").agg(F.count(F.lit(1)).alias("_n"))
+    sessions = pairs.where(F.col("ga_session_id").isNotNull()).join(products, "product_id") \
         .groupBy("name", "category").agg(F.count_distinct("ga_session_id").alias("views"))
+    view_rows = pairs.groupBy("product_id").agg(F.sum("_n").alias("_view_rows"))
     per_product_lines = lines.groupBy("product_id").agg(
         F.sum("quantity").alias("_units"), F.sum(line_revenue()).alias("_rev"))
-    view_rows = views.groupBy("product_id").agg(F.count(F.lit(1)).alias("_view_rows"))
     groups = products.select("name", "category").distinct()
     return products, sessions, per_product_lines, view_rows, groups
 
