@@ -72,3 +72,9 @@ LANDING_MARKER_CHECK_SQL = f"""SELECT marker, count(*) AS raw_rows,
 FROM (SELECT event_name, {_jstr('test_marker')} AS marker FROM gtm_events) WHERE marker IS NOT NULL GROUP BY marker"""
 # Event ids of the deduplicated table: exactly the distinct ids of the input.
 DEDUP_EVENT_IDS_SQL = f"SELECT DISTINCT {_jstr('event_id')} AS event_id FROM gtm_events WHERE {_jstr('event_id')} IS NOT NULL"
+
+
+def marker_count(spark: SparkSession, base_dir: str, marker: str) -> DataFrame:
+    """Raw rows whose payload text contains ``marker`` (a quick landing probe on the raw table)."""
+    return raw_events(spark, base_dir).agg(
+        F.count_if(F.col("eventData").contains(F.lit(marker))).alias("rows_with_marker"))

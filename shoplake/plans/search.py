@@ -19,6 +19,7 @@ from shoplake.functions.text import ascii_words, unicode_tokens
 from shoplake.operators.cdc import snapshot_diff
 from shoplake.operators.knn import top_k_blocked
 from shoplake.plans.manuals import manual_chunks
+from shoplake.session import materialise
 from shoplake.sources import read_table
 
 # BM25 parameters: k1 = 1.2, b = 0.75.
@@ -72,7 +73,7 @@ def bm25_search(chunks: DataFrame, questions: DataFrame, k: int = 5) -> DataFram
 
 def bm25_manual_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each question, the five manual chunks with the highest BM25 relevance."""
-    return bm25_search(manual_chunks(spark, base_dir), read_table(spark, base_dir, "questions"))
+    return bm25_search(materialise(manual_chunks(spark, base_dir)), read_table(spark, base_dir, "questions"))
 
 
 def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, idf_unseen: F.Column | float,
@@ -149,7 +150,7 @@ def vector_search(chunks: DataFrame, questions: DataFrame, k: int = 5) -> DataFr
 
 def vector_search_manuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each question, the five manual chunks nearest by embedding similarity."""
-    return vector_search(manual_chunks(spark, base_dir), read_table(spark, base_dir, "questions"))
+    return vector_search(materialise(manual_chunks(spark, base_dir)), read_table(spark, base_dir, "questions"))
 
 
 def hybrid_search(chunks: DataFrame, questions: DataFrame, k: int = 5, keyword_weight: float = 0.5) -> DataFrame:
@@ -167,7 +168,14 @@ def hybrid_search(chunks: DataFrame, questions: DataFrame, k: int = 5, keyword_w
 
 def hybrid_search_manuals(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each question, the five best manual chunks by combined keyword and vector relevance."""
-    return hybrid_search(manual_chunks(spark, base_dir), read_table(spark, base_dir, "questions"))
+    return hybrid_search(materialise(manual_chunks(spark, base_dir)), read_table(spark, base_dir, "questions"))
+
+
+def search_manuals(spark: SparkSession, base_dir: str, question: str, k: int = 5) -> DataFrame:
+    """Top-k manual passages for one question (hybrid relevance): text, source path and score."""
+    q = spark.createDataFrame([(0, question)], "question_id long, text string")
+    return hybrid_search(materialise(manual_chunks(spark, base_dir)), q, k).select(
+        "rank", "chunk_to_retrieve", "source_path", "score")
 
 
 def route(questions: DataFrame) -> DataFrame:
@@ -194,7 +202,7 @@ def question_evidence(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
     questions = read_table(spark, base_dir, "questions")
     routes = route(questions)
     manual_q = questions.join(routes.where("manuals").select("question_id"), "question_id", "left_semi")
-    passages = hybrid_search(manual_chunks(spark, base_dir), manual_q, k).select(
+    passages = hybrid_search(materialise(manual_chunks(spark, base_dir)), manual_q, k).select(
         "question_id", F.lit("passage").alias("kind"), "rank", F.col("chunk_id").alias("ref"),
         "source_path", F.col("chunk_to_retrieve").alias("text"), "score")
     words = questions.select("question_id", F.explode(F.array_distinct(ascii_words(F.col("text")))).alias("w"))

@@ -42,3 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return root
+
+
+def materialise(df):
+    """Cut the lineage of an expensive intermediate result that several stages reuse.
+
+    With a shared checkpoint folder configured (spark.checkpoint.dir) the
+    rows are written there once and read back; without one the plan is
+    returned unchanged and recomputed where used.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

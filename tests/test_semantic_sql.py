@@ -35,3 +35,33 @@ def test_sql_functions(spark, sf_dir):
                         analytics.country_revenue_purchases(spark, sf_dir))
     keys = spark.sql("SELECT canonical_uuid(X'00112233445566778899AABBCCDDEEFF') AS k, canonical_uuid(NULL) AS n").first()
     assert keys.k == "00112233-4455-6677-8899-aabbccddeeff" and keys.n is None
+
+
+def test_parameterised_sales(spark, sf_dir):
+    sql_functions.register(spark, sf_dir)
+    days = [r.purchase_day for r in dashboard.purchases_per_day(spark, sf_dir).collect() if r.purchase_day][:2]
+    got = sql_functions.sales_for_dates(spark, days).first()[0]
+    assert got == dashboard.sales_by_date(spark, sf_dir, days).first()[0]
+    assert sql_functions.sales_for_dates(spark, []).first()[0] is None
+    assert sql_functions.sales_for_dates(spark, None).first()[0] == dashboard.total_revenue(spark, sf_dir).first()[0]
+
+
+def test_marker_and_files(spark, sf_dir, scratch_dir):
+    import os
+    import pyarrow.parquet as pq
+    from shoplake.plans import raw_events
+    from shoplake.plans.datasheets import list_datasheets
+    from shoplake.sources import read_binary_files
+    assert raw_events.marker_count(spark, sf_dir, "landing-check").first()[0] >= \
+        raw_events.landing_marker_check(spark, sf_dir).groupBy().sum("raw_rows").first()[0]
+    for r in pq.read_table(os.path.join(sf_dir, "datasheets.parquet")).to_pylist()[:3]:
+        with open(os.path.join(scratch_dir, os.path.basename(r["path"])), "wb") as fh:
+            fh.write(r["content"])
+    files = read_binary_files(spark, scratch_dir)
+    assert list_datasheets(files).count() == 3
+
+
+def test_single_question_search(spark, sf_dir):
+    from shoplake.plans import search
+    rows = search.search_manuals(spark, sf_dir, "How do I replace the carbon brushes?").collect()
+    assert 0 < len(rows) <= 5 and [r.rank for r in rows] == sorted(r.rank for r in rows)
