@@ -71,21 +71,25 @@ def _splice(left: Column, right: Column) -> Column:
 
 
 def envelope_rows(posts: DataFrame) -> DataFrame:
-    """Posts (see POST_SCHEMA) -> rows of the raw event table."""
-    params = F.from_json(F.col("params"), "map<string,variant>")
-    top = F.map_filter(F.coalesce(params, F.create_map().cast("map<string,variant>")),
-                       lambda k, v: k != "ecommerce")
-    eco = F.from_json(F.to_json(params["ecommerce"]), "map<string,variant>")
-    flat = F.when(params["ecommerce"].isNull(), top).otherwise(F.map_concat(
-        F.map_filter(F.coalesce(eco, F.create_map().cast("map<string,variant>")),
-                     lambda k, v: ~F.array_contains(F.map_keys(top), k)), top))
-    overlay = F.map_filter(F.col("_flat"), lambda k, v: ~k.isin(*PROTECTED_KEYS))
-    keys = F.map_keys(F.col("_overlay"))
+    """Posts (see POST_SCHEMA) -> rows of the raw event table.
+
+    Intermediate maps are staged as columns so each is computed once per
+    row (the parameters are parsed once, not once per use).
+    """
+    empty = F.create_map().cast("map<string,variant>")
+    staged = posts.withColumn("_params", F.coalesce(F.from_json(F.col("params"), "map<string,variant>"), empty))
+    staged = staged.withColumn("_top", F.map_filter("_params", lambda k, v: k != "ecommerce")) \
+        .withColumn("_eco", F.from_json(F.to_json(F.col("_params")["ecommerce"]), "map<string,variant>"))
+    staged = staged.withColumn("_flat", F.when(F.col("_eco").isNull(), F.col("_top")).otherwise(F.map_concat(
+        F.map_filter("_eco", lambda k, v: ~F.array_contains(F.map_keys("_top"), k)), F.col("_top"))))
+    staged = staged.withColumn("_overlay", F.map_filter("_flat", lambda k, v: ~k.isin(*PROTECTED_KEYS)))
+    staged = staged.withColumn("_keys", F.map_keys("_overlay")) \
+        .withColumn("_page", F.try_variant_get(F.col("_flat")["page_location"], "$", "string")) \
+        .withColumn("_millis", F.unix_millis(F.col("received_at"))) \
+        .withColumn("_country", F.coalesce(*[_header(h) for h in COUNTRY_HEADERS]))
+    keys, page, millis, country = F.col("_keys"), F.col("_page"), F.col("_millis"), F.col("_country")
     lang = F.coalesce(F.try_variant_get(F.col("_flat")["language"], "$", "string"),
                       F.nullif(F.trim(F.get(F.split(_header(ACCEPT_LANGUAGE), "[,;]"), 0)), F.lit("")))
-    country = F.coalesce(*[_header(h) for h in COUNTRY_HEADERS])
-    page = F.try_variant_get(F.col("_flat")["page_location"], "$", "string")
-    millis = F.unix_millis(F.col("received_at"))
     natural_key = F.concat_ws("|", F.col("event_name"), F.col("params"), F.to_json(F.col("headers")),
                               millis.cast("string"))
     envelope_fields = {
@@ -104,7 +108,6 @@ def envelope_rows(posts: DataFrame) -> DataFrame:
         (c if name in PROTECTED_KEYS else F.when(~F.array_contains(keys, F.lit(name)), c)).alias(name)
         for name, c in envelope_fields.items()])
     payload = _splice(F.to_json(envelope), F.to_json(F.col("_overlay")))
-    staged = posts.withColumn("_flat", flat).withColumn("_overlay", overlay)
     return staged.select(
         millis.alias("ingestion_time"), F.col("container_id").alias("gtm_container_id"), "event_name",
         page_path(page).alias("request_path"), F.lit("POST").alias("request_method"),
