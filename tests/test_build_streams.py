@@ -57,3 +57,38 @@ def test_spec_stream_processes_each_document_once(spark, sf_dir, scratch_dir):
     table = spark.read.parquet(out)
     assert spark_rows(table.drop("logic_version")) == spark_rows(specs.product_specs(spark, sf_dir))
     assert {r.logic_version for r in table.collect()} == {"1", "2"}
+
+
+def test_chunk_copies_are_independent(spark, sf_dir, scratch_dir):
+    from shoplake.plans import manuals
+    src = manuals.write_manual_chunks(spark, sf_dir, os.path.join(scratch_dir, "chunks"))
+    copies = manuals.write_chunk_copies(spark, src, [os.path.join(scratch_dir, "copy_a"),
+                                                     os.path.join(scratch_dir, "copy_b")])
+    want = spark_rows(manuals.manual_chunks(spark, sf_dir))
+    for c in copies:
+        assert spark_rows(spark.read.parquet(c)) == want
+    # A new source version leaves the copies as they were.
+    manuals.write_manual_chunks(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"),
+                                os.path.join(scratch_dir, "chunks"))
+    assert complete_versions(spark, os.path.join(scratch_dir, "chunks")) == [1, 2]
+    assert all(spark_rows(spark.read.parquet(c)) == want for c in copies)
+
+
+def test_checkout_writes_consistent_tables(spark, sf_dir, scratch_dir):
+    from datetime import datetime
+    from shoplake.plans import shop
+    paths = shop.checkout(spark, sf_dir, os.path.join(scratch_dir, "checkout"), datetime(2026, 11, 1, 12, 0))
+    heads = spark.read.parquet(paths["purchase_headers"])
+    lines = spark.read.parquet(paths["purchase_lines"])
+    carts = spark.read.parquet(paths["carts"])
+    items = spark.read.parquet(paths["cart_items"])
+    assert heads.count() == shop.checkout_headers(spark, sf_dir).count()
+    assert lines.count() == shop.checkout_lines(spark, sf_dir).count()
+    assert lines.join(heads, "purchase_id", "left_anti").count() == 0
+    from shoplake.functions.keys import canonical_uuid
+    from pyspark.sql import functions as F
+    done = carts.where(F.col("updated_at") == F.lit(datetime(2026, 11, 1, 12, 0)))
+    assert done.where("status <> 'purchased'").count() == 0
+    assert done.select(canonical_uuid("id").alias("cart_id")).join(heads, "cart_id", "left_anti").count() == 0
+    from shoplake.sources import read_table
+    assert items.count() == read_table(spark, sf_dir, "cart_items").count() - lines.count()
