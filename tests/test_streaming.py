@@ -63,9 +63,29 @@ def test_cdc_stream_replay_is_idempotent(spark, sf_dir, scratch_dir):
     from shoplake.streaming import versions
     changes = read_table(spark, sf_dir, "lb_products_history")
     table = os.path.join(scratch_dir, "state")
-    upsert = SC._upsert(table, ["id"], [])
+    upsert = SC._upsert(table, ["id"], 8, {})
     upsert(changes, 0)
-    first = spark_rows(versions.read_latest(spark, table))
+    first = spark_rows(SC.read_state(spark, table))
     upsert(changes, 0)        # the same batch delivered again after a failure
-    assert spark_rows(versions.read_latest(spark, table)) == first
+    assert spark_rows(SC.read_state(spark, table)) == first
     assert versions.complete_versions(spark, table) == [1]
+
+
+def test_cdc_stream_rewrites_only_touched_buckets(spark, sf_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    changes = read_table(spark, sf_dir, "lb_products_history")
+    table = os.path.join(scratch_dir, "state")
+    written = {}
+    upsert = SC._upsert(table, ["id"], 16, written)
+    upsert(changes, 0)
+    full = SC.bucket_folders(spark, table)
+    one_key = changes.where(F.col("id").isNotNull()).select("id").first().id
+    later = changes.where(F.col("id") == one_key).withColumn("_sort_by", F.col("_sort_by") + 10 ** 9) \
+        .withColumn("name", F.lit("renamed")).limit(1)
+    upsert(later, 1)
+    after = SC.bucket_folders(spark, table)
+    changed = [b for b in after if after[b] != full[b]]
+    assert len(changed) == 1
+    names = {bytes(r.id): r.name for r in SC.read_state(spark, table).collect()}
+    assert names[bytes(one_key)] == "renamed"
+    assert SC.read_state(spark, table).count() == SC.merge_state(None, changes, ["id"]).count()
