@@ -30,8 +30,8 @@ def dedup_raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_deduplicated(spark: SparkSession, base_dir: str, out_path: str) -> None:
-    """Write the deduplicated raw table (replacing ``out_path``)."""
-    dedup_raw_events(spark, base_dir).write.mode("overwrite").parquet(out_path)
+    """Write the deduplicated raw table to ``out_path`` (which must not exist yet)."""
+    dedup_raw_events(spark, base_dir).write.mode("errorifexists").parquet(out_path)
 
 
 def event_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:

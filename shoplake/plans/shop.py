@@ -72,6 +72,7 @@ def checkout_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def checkout(spark: SparkSession, base_dir: str, out_dir: str, purchase_time: datetime) -> dict[str, str]:
     """Run the checkout: write headers and lines, the carts with checked-out ones marked
     'purchased' (updated_at = purchase time) and the cart items that remain.
+    ``out_dir`` must not hold these tables yet (nothing is overwritten).
 
     Purchase ids are derived from the cart id (one purchase per cart), so a
     rerun writes the same ids.  Returns the written paths.
@@ -93,7 +94,7 @@ def checkout(spark: SparkSession, base_dir: str, out_dir: str, purchase_time: da
              ("purchase_headers", "purchase_lines", "carts", "cart_items")}
     for name, df in (("purchase_headers", headers), ("purchase_lines", lines),
                      ("carts", carts_out), ("cart_items", items_out)):
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 

@@ -56,7 +56,7 @@ def bucket_folders(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Newest complete folder of every bucket of a bucketed state table."""
     latest: dict[int, str] = {}
     for number in versions.complete_versions(spark, table_dir):
-        vpath = versions.version_path(table_dir, number)
+        vpath = versions.complete_path(spark, table_dir, number)
         root, fs = _fs(spark, vpath)
         for st in fs.listStatus(root):
             name = st.getPath().getName()
@@ -86,9 +86,8 @@ def _upsert(table_dir: str, keys: Sequence[str], buckets: int, written: dict[str
             return
         prev = read_state(spark, table_dir, touched)
         merged = merge_state(prev, winners, keys) if prev is not None else winners
-        path = versions.version_path(table_dir, number)
-        merged.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite") \
-            .partitionBy(BUCKET).parquet(path)
+        path = versions.write_version(spark, merged.withColumn(BUCKET, bucket_of(keys, buckets)), table_dir,
+                                      number, partition_by=[BUCKET])
         written[path] = set(touched)
         latest = bucket_folders(spark, table_dir)
         for old, held in list(written.items()):

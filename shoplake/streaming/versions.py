@@ -3,13 +3,20 @@
 A table is a folder of version folders ``v000001``, ``v000002``, ...; a
 version is complete when Spark's job commit wrote its ``_SUCCESS`` marker.
 Readers take the highest complete version, so a writer that dies midway
-leaves the previous version in place.  Works on any Hadoop file system.
+leaves the previous version in place.  Nothing is overwritten: a version
+retried after a failed attempt is written to a new attempt folder
+(``v000002.2``), and the failed attempt is left for an operator to clear.
+Works on any Hadoop file system.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_NAME = re.compile(r"^v(\d+)(?:\.(\d+))?$")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -17,38 +24,55 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the complete versions below ``table_dir``, ascending."""
+def _attempts(spark: SparkSession, table_dir: str) -> list[tuple[int, int, str, bool]]:
+    """(version, attempt, path, complete) of every version folder."""
     root, fs = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        m = _NAME.match(st.getPath().getName())
+        if st.isDirectory() and m:
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[1:]))
+            path = f"{table_dir.rstrip('/')}/{st.getPath().getName()}"
+            out.append((int(m.group(1)), int(m.group(2) or 1), path, bool(fs.exists(marker))))
     return sorted(out)
 
 
-def version_path(table_dir: str, number: int) -> str:
-    return f"{table_dir.rstrip('/')}/v{number:06d}"
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the complete versions below ``table_dir``, ascending."""
+    return sorted({v for v, _, _, done in _attempts(spark, table_dir) if done})
+
+
+def complete_path(spark: SparkSession, table_dir: str, number: int) -> str | None:
+    """Folder of a complete attempt of version ``number`` (None if there is none)."""
+    done = [p for v, _, p, ok in _attempts(spark, table_dir) if v == number and ok]
+    return done[0] if done else None
+
+
+def version_path(table_dir: str, number: int, attempt: int = 1) -> str:
+    suffix = "" if attempt == 1 else f".{attempt}"
+    return f"{table_dir.rstrip('/')}/v{number:06d}{suffix}"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest complete version, or None for an empty table."""
     versions = complete_versions(spark, table_dir)
-    return version_path(table_dir, versions[-1]) if versions else None
+    return complete_path(spark, table_dir, versions[-1]) if versions else None
 
 
-def write_version(spark: SparkSession, df: DataFrame, table_dir: str, number: int | None = None) -> str:
-    """Write ``df`` as the next (or the given) version; returns its folder."""
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str, number: int | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next (or the given) version into a fresh folder; returns it."""
+    attempts = _attempts(spark, table_dir)
     if number is None:
-        versions = complete_versions(spark, table_dir)
-        number = (versions[-1] + 1) if versions else 1
-    path = version_path(table_dir, number)
-    df.write.mode("overwrite").parquet(path)
+        number = (max(v for v, _, _, _ in attempts) + 1) if attempts else 1
+    tried = [a for v, a, _, _ in attempts if v == number]
+    path = version_path(table_dir, number, (max(tried) + 1) if tried else 1)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -92,3 +92,20 @@ def test_checkout_writes_consistent_tables(spark, sf_dir, scratch_dir):
     assert done.select(canonical_uuid("id").alias("cart_id")).join(heads, "cart_id", "left_anti").count() == 0
     from shoplake.sources import read_table
     assert items.count() == read_table(spark, sf_dir, "cart_items").count() - lines.count()
+
+
+def test_versions_never_overwrite(spark, sf_dir, scratch_dir):
+    import pytest
+    from shoplake.streaming import versions
+    table = os.path.join(scratch_dir, "t")
+    df = spark.range(3)
+    os.makedirs(os.path.join(table, "v000001"))        # a failed attempt: no _SUCCESS marker
+    p = versions.write_version(spark, df, table, 1)
+    assert p.endswith("v000001.2") and versions.latest_version(spark, table) == p
+    assert versions.write_version(spark, df, table).endswith("v000002")
+    assert versions.complete_versions(spark, table) == [1, 2]
+    from shoplake.plans import raw_events
+    out = os.path.join(scratch_dir, "dedup")
+    raw_events.write_deduplicated(spark, sf_dir, out)
+    with pytest.raises(Exception):
+        raw_events.write_deduplicated(spark, sf_dir, out)
