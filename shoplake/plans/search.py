@@ -253,7 +253,9 @@ def manual_index_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     ``sync_index`` does the same between any two stored versions of the
     chunk table, re-embedding only what changed.
     """
-    return sync_index(None, manual_chunks(spark, base_dir).limit(0), manual_chunks(spark, base_dir))
+    chunks = manual_chunks(spark, base_dir)
+    empty = spark.createDataFrame([], chunks.schema)
+    return sync_index(None, empty, chunks)
 
 
 def knowledge_source_plan(desired: DataFrame, registered: DataFrame) -> DataFrame:
@@ -277,7 +279,7 @@ def knowledge_source_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     manuals = read_table(spark, base_dir, "manuals")
     folder = F.regexp_extract("source_path", r"^(.*)/[^/]*$", 1)
     desired = manuals.select(folder.alias("path")).distinct()
-    registered = desired.limit(0)
+    registered = spark.createDataFrame([], "path string")
     return knowledge_source_plan(desired, registered)
 
 
