@@ -89,3 +89,22 @@ def test_cdc_stream_rewrites_only_touched_buckets(spark, sf_dir, scratch_dir):
     names = {bytes(r.id): r.name for r in SC.read_state(spark, table).collect()}
     assert names[bytes(one_key)] == "renamed"
     assert SC.read_state(spark, table).count() == SC.merge_state(None, changes, ["id"]).count()
+
+
+def test_stream_dedup_matches_batch_ids(spark, sf_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    from shoplake.plans.raw_events import dedup_raw_events
+    raw = pq.read_table(os.path.join(sf_dir, "gtm_events.parquet"))
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    for i, piece in _land(raw, landing, 2):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+        q = SE.start_dedup(spark, landing, out, ckpt, delay="3650 days")
+        q.awaitTermination()
+    got = spark.read.parquet(out)
+    ids = got.select(F.from_json("eventData", "event_id string")["event_id"].alias("e")).where("e IS NOT NULL")
+    assert ids.count() == ids.distinct().count()
+    want = dedup_raw_events(spark, sf_dir)
+    want_ids = want.select(F.from_json("eventData", "event_id string")["event_id"].alias("e")).where("e IS NOT NULL")
+    assert {r.e for r in ids.collect()} == {r.e for r in want_ids.collect()}
+    assert got.count() == want.count()
