@@ -33,12 +33,11 @@ def base_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
-    """(key_name, key, n, nulls) for several key columns of one table in a single pass.
+    """(key_name, key, n) for several key columns of one table in a single pass.
 
     Each row is exploded into one (key name, value) pair per key and the
     pairs are counted with partial aggregation, so the table is read once
-    however many checks use it.  NULL values are counted in ``nulls`` of a
-    row with NULL ``key``.
+    however many checks use it.  NULL values form a row with NULL ``key``.
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("key_name"), F.col(k).cast("string").alias("key"))
                                 for k in keys]))
@@ -62,47 +61,62 @@ def all_key_counts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {t: key_counts(tables[t], keys) for t, keys in TABLE_KEYS.items()}
 
 
-def _side(counts: DataFrame, key: str) -> DataFrame:
-    return counts.where((F.col("key_name") == key) & F.col("key").isNotNull()).select("key", "n")
+def _tagged(counts: DataFrame, key: str, check: str, side: str) -> DataFrame:
+    """Per-key counts of one key column, tagged with the check and side they feed."""
+    return counts.where(F.col("key_name") == key).select(
+        F.lit(check).alias("check"), F.lit(side).alias("side"), "key", "n")
 
 
-def key_violations(counts: DataFrame, key: str, name: str, nulls_count: bool = True) -> DataFrame:
-    """Rows with a NULL key (unless ``nulls_count`` is False) plus rows beyond the first per key."""
-    mine = counts.where(F.col("key_name") == key)
-    extra = F.when(F.col("key").isNull(), F.col("n") if nulls_count else F.lit(0)).otherwise(F.col("n") - 1)
-    return mine.agg(F.lit(name).alias("constraint_name"),
-                    F.coalesce(F.sum(extra), F.lit(0)).cast("long").alias("violations"))
+def _per_check_key(parts: list[DataFrame]) -> DataFrame:
+    """(check, key, n_a, n_b): the two sides' row counts per key value of every check, in one shuffle."""
+    u = reduce(DataFrame.unionByName, parts)
+    return u.groupBy("check", "key").agg(
+        F.sum(F.when(F.col("side") == "a", F.col("n"))).alias("n_a"),
+        F.sum(F.when(F.col("side") == "b", F.col("n"))).alias("n_b"))
 
 
-def fk_violations(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    """Child rows whose non-null key matches no parent key."""
-    orphans = _side(child, child_key).join(_side(parent, parent_key).select("key"), "key", "left_anti")
-    return orphans.agg(F.lit(name).alias("constraint_name"),
-                       F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+# Key checks: name -> (table, key column, whether NULL keys count as violations).
+KEY_CHECKS = {
+    "pk_dim_product": ("dim_product", "product_id", True),
+    "pk_dim_customer": ("dim_customer", "customer_id", True),
+    "pk_fact_purchase": ("fact_purchase", "purchase_id", True),
+    "pk_fact_purchase_line": ("fact_purchase_line", "purchase_line_id", True),
+    "pk_idp_product_specs": ("idp_product_specs", "source_path", True),
+    "uq_fact_purchase_cart_id": ("fact_purchase", "cart_id", False),
+}
+# Foreign keys: name -> (child table, child key, parent table, parent key).
+FOREIGN_KEYS = {
+    "fk_fact_purchase_customer": ("fact_purchase", "customer_id", "dim_customer", "customer_id"),
+    "fk_fact_purchase_line_purchase": ("fact_purchase_line", "purchase_id", "fact_purchase", "purchase_id"),
+    "fk_fact_purchase_line_product": ("fact_purchase_line", "product_id", "dim_product", "product_id"),
+    "fk_event_view_item_product": ("event_view_item", "product_id", "dim_product", "product_id"),
+    "fk_event_add_to_cart_product": ("event_add_to_cart", "product_id", "dim_product", "product_id"),
+}
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violations of the informational primary, unique and foreign keys of the base tables."""
+    """Violations of the informational primary, unique and foreign keys of the base tables.
+
+    Key checks: NULL keys (where they count) plus rows beyond the first per
+    key.  Foreign keys: child rows with a non-null key no parent row has.
+    All checks come out of one grouping by (check, key) over the per-table
+    key counts.
+    """
     k = all_key_counts(spark, base_dir)
-    checks = [
-        key_violations(k["dim_product"], "product_id", "pk_dim_product"),
-        key_violations(k["dim_customer"], "customer_id", "pk_dim_customer"),
-        key_violations(k["fact_purchase"], "purchase_id", "pk_fact_purchase"),
-        key_violations(k["fact_purchase_line"], "purchase_line_id", "pk_fact_purchase_line"),
-        key_violations(k["idp_product_specs"], "source_path", "pk_idp_product_specs"),
-        key_violations(k["fact_purchase"], "cart_id", "uq_fact_purchase_cart_id", nulls_count=False),
-        fk_violations(k["fact_purchase"], "customer_id", k["dim_customer"], "customer_id",
-                      "fk_fact_purchase_customer"),
-        fk_violations(k["fact_purchase_line"], "purchase_id", k["fact_purchase"], "purchase_id",
-                      "fk_fact_purchase_line_purchase"),
-        fk_violations(k["fact_purchase_line"], "product_id", k["dim_product"], "product_id",
-                      "fk_fact_purchase_line_product"),
-        fk_violations(k["event_view_item"], "product_id", k["dim_product"], "product_id",
-                      "fk_event_view_item_product"),
-        fk_violations(k["event_add_to_cart"], "product_id", k["dim_product"], "product_id",
-                      "fk_event_add_to_cart_product"),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    parts = [_tagged(k[t], c, name, "a") for name, (t, c, _) in KEY_CHECKS.items()]
+    for name, (ct, ck, pt, pk) in FOREIGN_KEYS.items():
+        parts.append(_tagged(k[ct], ck, name, "a"))
+        parts.append(_tagged(k[pt], pk, name, "b"))
+    per_key = _per_check_key(parts)
+    counts_nulls = F.col("check").isin(*[n for n, (_, _, nulls) in KEY_CHECKS.items() if nulls])
+    is_fk = F.col("check").startswith("fk_")
+    violation = (F.when(is_fk, F.when(F.col("key").isNotNull() & F.col("n_b").isNull(), F.col("n_a")))
+                 .when(F.col("key").isNull(), F.when(counts_nulls, F.col("n_a")))
+                 .otherwise(F.col("n_a") - 1))
+    per_check = per_key.groupBy("check").agg(F.sum(violation).alias("_v"))
+    names = spark.createDataFrame([(n,) for n in [*KEY_CHECKS, *FOREIGN_KEYS]], "constraint_name string")
+    j = names.join(per_check, names["constraint_name"] == per_check["check"], "left")
+    return j.select("constraint_name", F.coalesce("_v", F.lit(0)).cast("long").alias("violations"))
 
 
 # Declared relationships: name -> (left table, left key, right table, right key, cardinality).
@@ -119,21 +133,27 @@ RELATIONSHIPS = {
 
 
 def relationship_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unmatched left rows and repeated keys on each side of every declared relationship."""
+    """Unmatched left rows and repeated keys on each side of every declared relationship.
+
+    Both sides' per-key counts of every relationship go through one grouping
+    by (relationship, key); NULL keys are left out.
+    """
     k = all_key_counts(spark, base_dir)
-    rows = []
-    for name, (lt, lk, rt, rk, card) in RELATIONSHIPS.items():
-        left, right = _side(k[lt], lk), _side(k[rt], rk)
-        unmatched = left.join(right.select("key"), "key", "left_anti").agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("left_unmatched"))
-        lrep = left.agg(F.count_if(F.col("n") > 1).alias("left_repeated"))
-        rrep = right.agg(F.count_if(F.col("n") > 1).alias("right_repeated"))
-        stacked = unmatched.unionByName(lrep, allowMissingColumns=True).unionByName(rrep, allowMissingColumns=True)
-        rows.append(stacked.agg(
-            F.lit(name).alias("relationship"), F.lit(card).alias("cardinality"),
-            F.max("left_unmatched").alias("left_unmatched"), F.max("left_repeated").alias("left_repeated"),
-            F.max("right_repeated").alias("right_repeated")))
-    return reduce(DataFrame.unionByName, rows)
+    parts = []
+    for name, (lt, lk, rt, rk, _) in RELATIONSHIPS.items():
+        parts.append(_tagged(k[lt], lk, name, "a"))
+        parts.append(_tagged(k[rt], rk, name, "b"))
+    per_key = _per_check_key(parts).where(F.col("key").isNotNull())
+    stats = per_key.groupBy("check").agg(
+        F.sum(F.when(F.col("n_a").isNotNull() & F.col("n_b").isNull(), F.col("n_a"))).alias("_u"),
+        F.count_if(F.col("n_a") > 1).alias("_lr"), F.count_if(F.col("n_b") > 1).alias("_rr"))
+    names = spark.createDataFrame([(n, spec[4]) for n, spec in RELATIONSHIPS.items()],
+                                  "relationship string, cardinality string")
+    j = names.join(stats, names["relationship"] == stats["check"], "left")
+    return j.select("relationship", "cardinality",
+                    F.coalesce("_u", F.lit(0)).cast("long").alias("left_unmatched"),
+                    F.coalesce("_lr", F.lit(0)).cast("long").alias("left_repeated"),
+                    F.coalesce("_rr", F.lit(0)).cast("long").alias("right_repeated"))
 
 
 # Timestamp column profiled per base table (None: the table has none).
