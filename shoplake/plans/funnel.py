@@ -326,3 +326,31 @@ WHERE rn = 1 AND quantity > 0"""
 DISTINCT_SESSIONS_EXACT_SQL = f"""WITH {EVENT_CTES_SQL}
 SELECT product_id, count(DISTINCT ga_session_id) AS sessions FROM event_view_item
 WHERE product_id IS NOT NULL GROUP BY product_id"""
+
+
+def daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day: product views, additive cart actions and purchases.
+
+    Views are dated by ingestion time, cart actions by their own timestamp
+    (rows without one are left out), purchases by creation time.  Each side
+    is counted per day before the three are joined on the day.
+    """
+    views = decode.event_view_item(spark, base_dir).groupBy(F.to_date("ingest_timestamp").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("views"))
+    adds = decode.event_add_to_cart(spark, base_dir).where(
+        F.col("cart_action").isin(*FUNNEL_ADD_ACTIONS) & F.col("source_timestamp").isNotNull()) \
+        .groupBy(F.to_date("source_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("cart_adds"))
+    purchases = star.fact_purchase(spark, base_dir).where(F.col("created_at").isNotNull()) \
+        .groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("purchases"))
+    j = views.join(adds, "day", "full_outer").join(purchases, "day", "full_outer")
+    return j.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "cart_adds", "purchases")])
+
+
+DAILY_FUNNEL_SQL = f"""WITH {STAR_CTES_SQL}, {EVENT_CTES_SQL},
+v AS (SELECT CAST(ingest_timestamp AS DATE) AS day, count(*) AS n FROM event_view_item GROUP BY 1),
+a AS (SELECT CAST(source_timestamp AS DATE) AS day, count(*) AS n FROM event_add_to_cart
+      WHERE cart_action IN {_ADDS} AND source_timestamp IS NOT NULL GROUP BY 1),
+p AS (SELECT CAST(created_at AS DATE) AS day, count(*) AS n FROM fact_purchase WHERE created_at IS NOT NULL GROUP BY 1)
+SELECT coalesce(v.day, a.day, p.day) AS day, coalesce(v.n, 0) AS views, coalesce(a.n, 0) AS cart_adds,
+       coalesce(p.n, 0) AS purchases
+FROM v FULL OUTER JOIN a ON v.day = a.day FULL OUTER JOIN p ON coalesce(v.day, a.day) = p.day"""

@@ -18,6 +18,7 @@ CASES = [
     (U.cart_actions_normalised, U.CART_ACTIONS_NORMALISED_SQL),
     (U.cart_action_from_delta, U.CART_ACTION_FROM_DELTA_SQL),
     (U.cart_state, U.CART_STATE_SQL),
+    (U.daily_funnel, U.DAILY_FUNNEL_SQL),
 ]
 
 
@@ -37,3 +38,10 @@ def test_distinct_sessions_within_bound(spark, sf_dir, exact_below):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= max(1, 0.06 * n)
+
+
+def test_daily_funnel_totals(spark, sf_dir):
+    from shoplake.plans import dashboard
+    rows = U.daily_funnel(spark, sf_dir).collect()
+    assert sum(r.views for r in rows) == dashboard.total_views(spark, sf_dir).first()[0]
+    assert sum(r.purchases for r in rows) == U.funnel_stages(spark, sf_dir).where("stage = 'purchase'").first().records
