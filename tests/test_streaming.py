@@ -108,3 +108,20 @@ def test_stream_dedup_matches_batch_ids(spark, sf_dir, scratch_dir):
     want_ids = want.select(F.from_json("eventData", "event_id string")["event_id"].alias("e")).where("e IS NOT NULL")
     assert {r.e for r in ids.collect()} == {r.e for r in want_ids.collect()}
     assert got.count() == want.count()
+
+
+def test_continuous_decode(spark, sf_dir, scratch_dir):
+    raw = pq.read_table(os.path.join(sf_dir, "gtm_events.parquet"))
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    pieces = _land(raw, landing, 2)
+    pq.write_table(pieces[0][1], os.path.join(landing, "part-0.parquet"))
+    q = SE.start_decode(spark, "event_add_to_cart", landing, out, ckpt, available_now=False,
+                        processing_time="1 second")
+    try:
+        q.processAllAvailable()
+        pq.write_table(pieces[1][1], os.path.join(landing, "part-1.parquet"))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(decode.event_add_to_cart(spark, sf_dir))
