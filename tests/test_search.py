@@ -118,3 +118,42 @@ def test_knowledge_source_plan(spark):
     registered = spark.createDataFrame([("/b",), ("/c",)], "path string")
     got = sorted((r.step_order, r.path, r.step) for r in S.knowledge_source_plan(desired, registered).collect())
     assert got == [(1, "/a", "create"), (2, "/b", "keep"), (3, "/c", "prune")]
+
+
+def test_hybrid_brute_force(spark, sf_dir):
+    import numpy as np
+    chunks = manual_chunks(spark, sf_dir)
+    qs = read_table(spark, sf_dir, "questions")
+    idf, unseen = S.corpus_idf(chunks)
+    cv = {r.chunk_id: np.asarray(r.vec, dtype=np.float64)
+          for r in S.hashed_tfidf(chunks, "chunk_id", "chunk_to_embed", idf, unseen).collect()}
+    qv = {r.question_id: np.asarray(r.vec, dtype=np.float64)
+          for r in S.hashed_tfidf(qs, "question_id", "text", idf, unseen).collect()}
+    bm = {}
+    for r in S.bm25_scores(chunks, qs).where("score > 0").collect():
+        bm.setdefault(r.question_id, {})[r.chunk_id] = r.score
+    got = {}
+    for r in S.hybrid_search(chunks, qs).collect():
+        got.setdefault(r.question_id, []).append(r.score)
+    assert set(got) == set(qv)
+    for q, v in qv.items():
+        kw = bm.get(q, {})
+        best = max(kw.values()) if kw else None
+        fused = sorted((0.5 * float(v @ c / np.linalg.norm(v) / np.linalg.norm(c))
+                        + (0.5 * kw[cid] / best if cid in kw else 0.0)) for cid, c in cv.items())[::-1]
+        assert sorted(got[q], reverse=True) == pytest.approx(fused[:5], abs=1e-5)
+
+
+def test_question_evidence_consistent(spark, sf_dir):
+    ev = S.question_evidence(spark, sf_dir)
+    routes = {r.question_id: (r.analytics, r.manuals) for r in S.route_questions(spark, sf_dir).collect()}
+    rows = ev.collect()
+    for r in rows:
+        if r.kind == "passage":
+            assert routes[r.question_id][1] and r.source_path and 1 <= r.rank <= 5
+        else:
+            assert r.kind == "dataset" and routes[r.question_id][0] and r.ref in S.DATASET_BY_WORD.values()
+    manual_qs = {q for q, (a, m) in routes.items() if m}
+    with_passages = {r.question_id for r in rows if r.kind == "passage"}
+    hybrid = {r.question_id for r in S.hybrid_search_manuals(spark, sf_dir).collect()}
+    assert with_passages == manual_qs & hybrid
