@@ -144,26 +144,30 @@ def change_log_profile(changes: DataFrame, table_name: str, keys: Sequence[str]
 
     Counts rows, null keys, null sequences, each change type, redelivered
     rows (rows minus distinct rows) and keys live in the current state.
-    Three aggregations over one scan: the counters, a distinct count and
-    the collapse.
+    Identical rows are grouped once; every counter follows from the groups
+    (copies share key, sequence and type), and the collapse for the live
+    keys runs over the distinct rows, which gives the same state.
     """
+    groups = changes.groupBy(*changes.columns).agg(F.count(F.lit(1)).alias("_copies"))
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
-    counters = changes.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(key_null).alias("null_keys"),
-        F.count_if(F.col(seq).isNull()).alias("null_sequence"),
-        F.count_if(F.col(change_type) == INSERT).alias("inserts"),
-        F.count_if(F.col(change_type) == PREIMAGE).alias("update_preimages"),
-        F.count_if(F.col(change_type) == POSTIMAGE).alias("update_postimages"),
-        F.count_if(F.col(change_type) == DELETE).alias("deletes"),
-    )
-    distinct_rows = changes.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    live = current_state(changes, keys, seq, change_type).agg(F.count(F.lit(1)).alias("live_keys"))
-    row = side_by_side(counters, distinct_rows, live)
-    return row.select(
-        F.lit(table_name).alias("table_name"), "rows", "null_keys", "null_sequence", "inserts",
-        "update_preimages", "update_postimages", "deletes",
-        (F.col("rows") - F.col("_distinct")).alias("redelivered"), "live_keys",
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0)).cast("long")
+
+    counters = groups.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
+        rows_where(key_null).alias("null_keys"),
+        rows_where(F.col(seq).isNull()).alias("null_sequence"),
+        rows_where(F.col(change_type) == INSERT).alias("inserts"),
+        rows_where(F.col(change_type) == PREIMAGE).alias("update_preimages"),
+        rows_where(F.col(change_type) == POSTIMAGE).alias("update_postimages"),
+        rows_where(F.col(change_type) == DELETE).alias("deletes"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("redelivered"),
     )
+    live = current_state(groups.drop("_copies"), keys, seq, change_type).agg(
+        F.count(F.lit(1)).alias("live_keys"))
+    row = side_by_side(counters, live)
+    return row.select(F.lit(table_name).alias("table_name"), "rows", "null_keys", "null_sequence", "inserts",
+                      "update_preimages", "update_postimages", "deletes", "redelivered", "live_keys")
