@@ -317,3 +317,27 @@ AVG_PRICE_VIEWED_VS_BOUGHT_SQL = f"""WITH {STAR_CTES_SQL}, {EVENT_CTES_SQL}
 SELECT (SELECT avg(p.price_eur) FROM event_view_item v JOIN dim_product p ON v.product_id = p.product_id)
          AS avg_viewed_price_eur,
        (SELECT avg(unit_price_eur) FROM fact_purchase_line) AS avg_bought_price_eur"""
+
+
+def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line revenue, units and distinct purchases per product category (current products only)."""
+    lines = star.fact_purchase_line(spark, base_dir)
+    per_product = lines.groupBy("product_id").agg(
+        F.sum(line_revenue()).alias("_r"), F.sum("quantity").alias("_u"))
+    products = star.dim_product(spark, base_dir).select("product_id", "category")
+    by_cat = per_product.join(products, "product_id").groupBy("category").agg(
+        F.sum("_r").alias("revenue_eur"), F.sum("_u").cast("long").alias("units"))
+    purchases = lines.where(F.col("purchase_id").isNotNull()).select("purchase_id", "product_id").distinct() \
+        .join(products, "product_id").select("category", "purchase_id").distinct() \
+        .groupBy("category").agg(F.count(F.lit(1)).alias("purchases"))
+    j = by_cat.join(purchases.withColumnRenamed("category", "_c"),
+                    by_cat["category"].eqNullSafe(F.col("_c")), "left")
+    return j.select("category", "revenue_eur", "units",
+                    F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"))
+
+
+REVENUE_BY_CATEGORY_SQL = f"""WITH {STAR_CTES_SQL}
+SELECT p.category, sum(l.quantity * l.unit_price_eur) AS revenue_eur, sum(l.quantity) AS units,
+       count(DISTINCT l.purchase_id) AS purchases
+FROM fact_purchase_line l JOIN dim_product p ON l.product_id = p.product_id
+GROUP BY p.category"""

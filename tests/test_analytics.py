@@ -18,6 +18,7 @@ CASES = [
     (A.order_kpis, A.ORDER_KPIS_SQL),
     (A.cross_sell, A.CROSS_SELL_SQL),
     (A.avg_price_viewed_vs_bought, A.AVG_PRICE_VIEWED_VS_BOUGHT_SQL),
+    (A.revenue_by_category, A.REVENUE_BY_CATEGORY_SQL),
 ]
 
 
