@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.llm.components import components
 from shoplake.llm.scratch import written
@@ -166,3 +166,17 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, rounds: i
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of every document by 4-word shingles and a similarity of 0.85."""
     return similar_groups(read_table(spark, base_dir, "documents"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of similar ones, with the columns it came with.
+
+    Documents without words are alike only if their rows are equal.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    # Equal rows share a key; the first one stays.
+    order = Window.partitionBy("_row").orderBy("_row")
+    return (keyed.join(chosen, "_row", "left_semi").withColumn("_copy", F.row_number().over(order))
+            .where("_copy = 1").select(*docs.columns))
