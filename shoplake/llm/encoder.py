@@ -36,7 +36,7 @@ _AS_CHARACTER = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(_RE
 class Encoder(dict):
     """word -> ids as unsigned 32-bit integers; a word "x" stands for " x" and "\\nx" for itself."""
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 700_000):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
