@@ -7,9 +7,10 @@ them two similar sets differ in one member at most, and so agree in two of its
 three cells.  The members in each pair of cells are a signature, and similar
 sets share one.  Candidates are then compared member by member.
 
-Equal sets are one class from the start.  Documents that share signatures are
-first compared with a few others; once their groups have formed, only pairs from
-different groups are left to compare, so large groups cause no flood of pairs.
+Equal sets are one class from the start.  Sets joined by signatures form candidate
+groups, which are compared in blocks of bounded size.  A block returns only as
+many links as it takes to connect its similar sets, so large groups cause no
+flood of pairs.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.llm.components import components
-from shoplake.llm.scratch import written
+from shoplake.llm.scratch import partitions, written
 from shoplake.llm.shingles import scrambled, shingle_sets
 from shoplake.sources import read_table
 
 #: Parts beyond the needed number, so that sets with an empty signature are rare.
 SPARE = 1
+#: Sets compared at once with as many others, and shared members counted at once.
+BLOCK, COLUMNS = 256, 8192
 
 
 def _bands(percent: int) -> np.ndarray:
@@ -100,22 +103,70 @@ def _signed(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("node", "n", "members").mapInArrow(sign, "signature long, node long, n long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    @F.arrow_udf("boolean")
-    def similar(one: pa.Array, other: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(one, other):
-            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            shared = int(np.isin(x, y, assume_unique=True).sum())
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
+def _links(numbers: list[int], members: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar sets, as few as connect all that similarities connect."""
+    n = len(members)
+    sizes = np.array(list(map(len, members)))
+    flat, owner = np.concatenate(members), np.repeat(np.arange(n), sizes)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    again = np.append(False, flat[1:] == flat[:-1])
+    code = np.cumsum(~again) - 1
+    several = np.bincount(code)[code] > 1
+    code, owner = code[several], owner[several]
+    code = np.cumsum(np.append(False, code[1:] != code[:-1])) if len(code) else code
+    shared = np.zeros((n, n), dtype=np.float32)
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        a, b = np.searchsorted(code, [low, low + COLUMNS])
+        held = np.zeros((n, min(COLUMNS, int(code[-1]) + 1 - low)), dtype=np.float32)
+        held[owner[a:b], code[a:b] - low] = 1
+        shared += held @ held.T
+    both = sizes[:, None] + sizes[None, :]
+    root, out = list(range(n)), []
+    for i, j in zip(*np.nonzero(np.triu((100 + percent) * shared.astype(np.float64) >= percent * both, 1))):
+        while root[i] != i:
+            i = root[i]
+        while root[j] != j:
+            j = root[j]
+        if i != j:
+            root[max(i, j)] = min(i, j)
+            out.append((numbers[i], numbers[j]))
+    return out
+
+
+def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within groups (node, component), compared in blocks of BLOCK sets by BLOCK sets."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, numbers, members = None, [], []
+
+        def done() -> Iterator[pa.RecordBatch]:
+            found = _links(numbers, members, percent) if len(numbers) > 1 else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
-    a, b = (sets.select(F.col("node").alias(c), F.col("members").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(a, "a").join(b, "b").where(similar("a_set", "b_set")).select("a", "b")
-
-
-def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, rounds: int = 2) -> DataFrame:
+        for batch in batches:
+            for *key, node, own in zip(*(batch.column(c).to_pylist() for c in ("component", "i", "j", "node", "members"))):
+                if key != now:
+                    yield from done()
+                    now, numbers, members = key, [], []
+                numbers.append(node)
+                members.append(np.frombuffer(own, np.uint64))
+        yield from done()
+
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # Each block meets every other once; a lone block meets itself.
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda x: F.struct(F.least(x, F.col("own")).alias("i"), F.greatest(x, F.col("own")).alias("j")))
+    met = F.when(F.col("blocks") == 1, meets).otherwise(F.filter(meets, lambda m: m.i != m.j))
+    placed = (groups.join(blocks, "component").withColumn("own", own)
+              .select("component", "node", F.explode(met).alias("m")).select("component", "node", "m.i", "m.j"))
+    keys = "component", "i", "j"
+    return (placed.join(sets.select("node", "members"), "node").repartition(partitions(groups.sparkSession), *keys)
+            .sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"))
+
+
+def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each document.
 
     Documents link when their sets of shingles of ``words`` words have a
@@ -130,34 +181,10 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85, rounds: i
     own = all_sets.select(F.col("doc_id").alias("node"), "n", "key", "members")
     sets = written(own.join(classes, ["key", "node"], "left_semi").dropDuplicates(["key"]), "sets")
     signed = written(_signed(sets, percent), "signatures")
-    common = signed.groupBy("signature").agg(F.count("*").alias("many")).where("many > 1")
-    groups = written(signed.join(common.select("signature"), "signature"), "candidates")
-    links, named = None, None
-    for again in range(rounds + 1):
-        if named is not None:
-            grouped = groups.drop("component").join(named.select("node", "component"), "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-            mixed = grouped.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-            groups = written(grouped.join(mixed.select("signature"), "signature"), "candidates")
-        else:
-            groups = groups.withColumn("component", F.col("node"))
-        if again < rounds:
-            # Each document meets the leaders of two of its signatures.
-            lead = groups.groupBy("signature").agg(F.min(F.struct(F.xxhash64("node", "signature", F.lit(again)), "node", "n", "component")).alias("to"))
-            met = (groups.join(lead, "signature").where(F.col("component") != F.col("to.component"))
-                   .where((100 * F.least("n", "to.n") >= percent * F.greatest("n", "to.n")))
-                   .groupBy("node").agg(F.min(F.struct(F.xxhash64("to.node", F.lit(again)), "to.node")).alias("p"),
-                                        F.max(F.struct(F.xxhash64("to.node", F.lit(again)), "to.node")).alias("q")))
-            pairs = met.select("node", F.explode(F.array("p.node", "q.node")).alias("other"))
-        else:
-            left, right = groups.alias("l"), groups.alias("r")
-            pairs = left.join(right, (F.col("l.signature") == F.col("r.signature")) & (F.col("l.component") < F.col("r.component"))
-                              & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))).select(
-                                  F.col("l.node").alias("node"), F.col("r.node").alias("other"))
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        new = written(_linked(pairs, sets, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        named = components(links)
+    # Sets that share a signature, directly or through others, are candidates of one group.
+    first = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("many")).where("many > 1")
+    candidates = components(signed.join(first, "signature").select(F.col("node").alias("a"), "b"))
+    named = components(_compared(candidates, sets, percent))
     found = classes.join(named, "node", "left").select("key", F.coalesce("component", "node").alias("component_id"))
     rows = all_sets.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("key")).alias("key"))
     return rows.join(found, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
