@@ -61,46 +61,60 @@ def signatures(members: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarr
     return np.concatenate(found)
 
 
+def _named_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(row, node, members) of each text; equal sets have one node."""
+    for row, members in shingle_sets(batch.column("text"), words):
+        yield row, int(scrambled(scrambled(members + np.uint64(5)).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0]), members
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n, key, members) of each document; equal sets have equal keys."""
+    """(doc_id, n_shingles, node) of each document; the node is null for texts without words."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column("doc_id").to_pylist(), []
-            for i, s in shingle_sets(batch.column("text"), words):
-                key = np.array([s.sum(dtype=np.uint64), scrambled(s + np.uint64(5)).sum(dtype=np.uint64)]).tobytes()
-                rows.append((ids[i], len(s), key, s.tobytes()))
-                if len(rows) == 2000:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
-
-    def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                                          names=["doc_id", "n", "key", "members"])
+            found = [(len(members), node if len(members) else None) for _, node, members in _named_sets(batch, words)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*found))],
+                                                 names=["doc_id", "n_shingles", "node"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n long, key binary, members binary")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long")
 
 
-def _signed(sets: DataFrame, percent: int) -> DataFrame:
-    """(signature, node, n) for each signature of each set."""
+def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(signature, node) for each signature of each document's set."""
     bands = _bands(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes = batch.column("node").to_numpy(), batch.column("n").to_numpy()
-            found, at, held = [], 0, 0
-            for i, members in enumerate(batch.column("members")):
-                found.append(signatures(np.frombuffer(members.as_buffer(), np.uint64), bands, percent))
-                held += len(found[-1])
-                if held > 200_000 or i == len(nodes) - 1:
-                    counts = list(map(len, found))
+            found, nodes = [], []
+            for row, node, members in _named_sets(batch, words):
+                if len(members):
+                    found.append(signatures(members, bands, percent))
+                    nodes.append(node)
+                if nodes and (len(nodes) == 500 or row == len(batch) - 1):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes[at:i + 1], counts)),
-                         pa.array(np.repeat(sizes[at:i + 1], counts))], names=["signature", "node", "n"])
-                    found, at, held = [], i + 1, 0
+                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, list(map(len, found))))],
+                        names=["signature", "node"])
+                    found, nodes = [], []
+
+    return docs.select("text").mapInArrow(sign, "signature long, node long")
+
+
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """(node, members) of each set, once per task."""
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            nodes, sets = [], []
+            for row, node, members in _named_sets(batch, words):
+                if node not in seen and len(members):
+                    seen.add(node)
+                    nodes.append(node)
+                    sets.append(members.tobytes())
+                if nodes and (len(nodes) == 500 or row == len(batch) - 1):
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], names=["node", "members"])
+                    nodes, sets = [], []
 
-    return sets.select("node", "n", "members").mapInArrow(sign, "signature long, node long, n long")
+    return docs.select("text").mapInArrow(take, "node long, members binary")
 
 
 def _links(numbers: list[int], members: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -149,6 +163,8 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if key != now:
                     yield from done()
                     now, numbers, members = key, [], []
+                if numbers and node == numbers[-1]:
+                    continue  # a copy from another task
                 numbers.append(node)
                 members.append(np.frombuffer(own, np.uint64))
         yield from done()
@@ -162,8 +178,8 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     placed = (groups.join(blocks, "component").withColumn("own", own)
               .select("component", "node", F.explode(met).alias("m")).select("component", "node", "m.i", "m.j"))
     keys = "component", "i", "j"
-    return (placed.join(sets.select("node", "members"), "node").repartition(partitions(groups.sparkSession), *keys)
-            .sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long"))
+    return (placed.join(sets, "node").repartition(partitions(groups.sparkSession), *keys)
+            .sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -175,19 +191,15 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     alone.  ``doc_id`` names a document: rows that repeat one are returned each,
     and a null doc_id has a null component.  Other columns are ignored.
     """
-    all_sets = written(_described(docs, words), "shingles")
-    classes = all_sets.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("node"))
-    # One set of each class goes on; its document's other rows, if any, are dropped with the rest.
-    own = all_sets.select(F.col("doc_id").alias("node"), "n", "key", "members")
-    sets = written(own.join(classes, ["key", "node"], "left_semi").dropDuplicates(["key"]), "sets")
-    signed = written(_signed(sets, percent), "signatures")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    described = written(_described(docs, words), "shingles")
     # Sets that share a signature, directly or through others, are candidates of one group.
-    first = signed.groupBy("signature").agg(F.min("node").alias("b"), F.count("*").alias("many")).where("many > 1")
-    candidates = components(signed.join(first, "signature").select(F.col("node").alias("a"), "b"))
-    named = components(_compared(candidates, sets, percent))
-    found = classes.join(named, "node", "left").select("key", F.coalesce("component", "node").alias("component_id"))
-    rows = all_sets.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("key")).alias("key"))
-    return rows.join(found, "key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    least = F.min("node").over(Window.partitionBy("signature"))
+    candidates = components(_signed(docs, words, percent).select(F.col("node").alias("a"), least.alias("b")))
+    named = components(_compared(candidates, _sets(docs, words), percent))
+    grouped = described.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(firsts, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
