@@ -29,7 +29,7 @@ from shoplake.sources import read_table
 #: Parts beyond the needed number, so that sets with an empty signature are rare.
 SPARE = 1
 #: Sets compared at once with as many others, and shared members counted at once.
-BLOCK, COLUMNS = 256, 8192
+BLOCK, COLUMNS = 1024, 8192
 
 
 def _bands(percent: int) -> np.ndarray:
@@ -40,14 +40,16 @@ def _bands(percent: int) -> np.ndarray:
     return np.array(tops)
 
 
-def signatures(members: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one sorted set of 64-bit hashes, for its own band of sizes and the next."""
-    found = []
+def signatures(members: np.ndarray, bands: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(signatures, their bands) of one sorted set of 64-bit hashes, for its own band of sizes and the next."""
+    found, groups = [], []
     own = int(np.searchsorted(bands, len(members)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(members))])
     for band in (own, own + 1):
         differing = 2 * int(bands[band]) * (100 - percent) // (100 + percent)
-        parts = differing // 2 + 1 + (SPARE if differing > 1 else 0)
+        if not differing:
+            continue  # only equal sets are similar
+        parts = differing // 2 + 1 + (SPARE if differing > 15 else 0)
         # The cells are equal stretches of the hash range, and so of the sorted members.
         cuts = (np.arange(1, 3 * parts, dtype=np.float64) * (2.0 ** 64 / (3 * parts))).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(members, cuts), [len(members)]])
@@ -58,7 +60,8 @@ def signatures(members: np.ndarray, bands: np.ndarray, percent: int) -> np.ndarr
         signed = scrambled(pairs + scrambled(names + np.uint64(1)))
         # Similar sets agree in more than SPARE parts, so empty pairs count only for sets with more of them.
         found.append(signed.ravel() if empty.any(1).sum() > parts - 1 - differing // 2 else signed[~empty])
-    return np.concatenate(found)
+        groups.append(np.full(len(found[-1]), band))
+    return (np.concatenate(found), np.concatenate(groups)) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
 def _named_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -80,23 +83,25 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(signature, node) for each signature of each document's set."""
+    """(signature, node, band) for each signature of each document's set."""
     bands = _bands(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, nodes = [], []
+            found, of, nodes = [], [], []
             for row, node, members in _named_sets(batch, words):
-                if len(members):
-                    found.append(signatures(members, bands, percent))
+                signed, own = signatures(members, bands, percent) if len(members) else ((), ())
+                if len(signed):
+                    found.append(signed)
+                    of.append(own)
                     nodes.append(node)
                 if nodes and (len(nodes) == 500 or row == len(batch) - 1):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, list(map(len, found))))],
-                        names=["signature", "node"])
-                    found, nodes = [], []
+                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, list(map(len, found)))),
+                         pa.array(np.concatenate(of).astype(np.int32))], names=["signature", "node", "band"])
+                    found, of, nodes = [], [], []
 
-    return docs.select("text").mapInArrow(sign, "signature long, node long")
+    return docs.select("text").mapInArrow(sign, "signature long, node long, band int")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -193,9 +198,10 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = written(_described(docs, words), "shingles")
-    # Sets that share a signature, directly or through others, are candidates of one group.
-    least = F.min("node").over(Window.partitionBy("signature"))
-    candidates = components(_signed(docs, words, percent).select(F.col("node").alias("a"), least.alias("b")))
+    # Sets that share a signature, directly or through others of their band, are candidates of one group.
+    own = F.struct("band", "node")
+    least = F.min(own).over(Window.partitionBy("signature"))
+    candidates = components(_signed(docs, words, percent).select(own.alias("a"), least.alias("b"))).select("node.node", "component")
     named = components(_compared(candidates, _sets(docs, words), percent))
     grouped = described.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
