@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 
+# The 32 digits of an id, and where the dashes go.
+_UUID_DIGITS = "^(.{8})(.{4})(.{4})(.{4})(.{12})$"
+_UUID_TEXT = "$1-$2-$3-$4-$5"
+
+
 def canonical_uuid(col: Column | str) -> Column:
     """16-byte binary UUID -> lowercase 8-4-4-4-12 text; NULL stays NULL.
 
@@ -13,12 +18,7 @@ def canonical_uuid(col: Column | str) -> Column:
     click events carry this text, so it is the join key between the two.
     """
     c = F.col(col) if isinstance(col, str) else col
-    h = F.lower(F.hex(c))
-    text = F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-        F.substring(h, 17, 4), F.substring(h, 21, 12),
-    )
-    return F.when(c.isNotNull(), text)
+    return F.regexp_replace(F.lower(F.hex(c)), _UUID_DIGITS, _UUID_TEXT)
 
 
 def stable_chunk_id(path: Column, local_id: Column) -> Column:
@@ -28,13 +28,5 @@ def stable_chunk_id(path: Column, local_id: Column) -> Column:
 
 def register_sql_functions(spark) -> None:
     """Register canonical_uuid as a temporary SQL function (inlined by Catalyst)."""
-    spark.sql(
-        """
-        CREATE OR REPLACE TEMPORARY FUNCTION canonical_uuid(id BINARY)
-        RETURNS STRING
-        RETURN CASE WHEN id IS NULL THEN NULL ELSE concat_ws('-',
-            substr(lower(hex(id)), 1, 8), substr(lower(hex(id)), 9, 4),
-            substr(lower(hex(id)), 13, 4), substr(lower(hex(id)), 17, 4),
-            substr(lower(hex(id)), 21, 12)) END
-        """
-    )
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION canonical_uuid(id BINARY) RETURNS STRING
+                  RETURN regexp_replace(lower(hex(id)), '{_UUID_DIGITS}', '{_UUID_TEXT}')""")

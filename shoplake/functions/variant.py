@@ -14,6 +14,17 @@ _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _INT_MAX = 2147483647
 
 
+def strict_json(text: Column | str, schema: str) -> Column:
+    """The one JSON object that ``text`` holds; NULL for anything else, such as text after it.
+
+    As the element of an array the object must end where the text ends.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{schema}>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(F.size(found) == 1, F.get(found, 0))
+
+
 def field(v: Column, name: str) -> Column:
     """The field as VARIANT, unwrapping a {"value": x} object."""
     raw = F.try_variant_get(v, f"$.{name}", "variant")

@@ -11,7 +11,7 @@ computed from per-product aggregates instead of the multiplied rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.operators.combine import side_by_side
 from shoplake.operators.ranking import global_rank, top_k_with_ties
@@ -21,13 +21,19 @@ from shoplake.plans.decode import EVENT_CTES_SQL
 from shoplake.plans.star import STAR_CTES_SQL
 
 
+def exact_sum(money: Column | str, kind: str = "double") -> Column:
+    """Sum of money that does not depend on the order of addition, so ranks can be joined on it."""
+    value = F.col(money) if isinstance(money, str) else money
+    return F.sum(value.cast("decimal(28,6)")).cast(kind)
+
+
 def _name_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """(name, units_sold, revenue_eur) per non-null product name over joined lines."""
     per_product = star.fact_purchase_line(spark, base_dir).groupBy("product_id").agg(
-        F.sum("quantity").alias("_u"), F.sum(line_revenue()).alias("_r"))
+        F.sum("quantity").alias("_u"), exact_sum(line_revenue(), "decimal(38,6)").alias("_r"))
     named = per_product.join(star.dim_product(spark, base_dir).select("product_id", "name"), "product_id")
     return named.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.sum("_u").cast("long").alias("units_sold"), F.sum("_r").alias("revenue_eur"))
+        F.sum("_u").cast("long").alias("units_sold"), F.sum("_r").cast("double").alias("revenue_eur"))
 
 
 def top5_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +130,7 @@ def country_revenue_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spend and purchases per customer with a spend rank (distributed ranking)."""
     per_customer = star.fact_purchase(spark, base_dir).where(F.col("customer_id").isNotNull()) \
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_eur").alias("spend_eur"))
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"), exact_sum("total_eur").alias("spend_eur"))
     with_country = per_customer.join(
         star.dim_customer(spark, base_dir).select("customer_id", "country"), "customer_id", "left")
     ranked = global_rank(with_country, "spend_eur", out="spend_rank")
@@ -196,28 +202,26 @@ def order_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def cross_sell(spark: SparkSession, base_dir: str, hot_size: int = 1000, salt_buckets: int = 16) -> DataFrame:
+def cross_sell(spark: SparkSession, base_dir: str, slice_size: int = 1000) -> DataFrame:
     """Pairs of products bought together, with the number of purchases holding both.
 
     The pairs of one purchase are its result rows, so they are produced, but
-    never all in one task: purchases with more than ``hot_size`` distinct
-    products have their left side split into ``salt_buckets`` salted
-    slices (the right side is replicated per slice), spreading the
-    quadratic pair generation of a giant basket over several tasks.
+    never all in one task: the left side of a purchase is split into slices of
+    about ``slice_size`` products (the right side is replicated per slice),
+    spreading the quadratic pair generation of a giant basket over several tasks.
     """
     lines = star.fact_purchase_line(spark, base_dir)
     items = lines.where(F.col("purchase_id").isNotNull() & F.col("product_id").isNotNull()) \
         .select("purchase_id", "product_id").distinct()
     sizes = items.groupBy("purchase_id").agg(F.count(F.lit(1)).alias("_n"))
     sized = items.join(sizes, "purchase_id")
-    hot = F.col("_n") > hot_size
+    slices = F.ceil(F.col("_n") / slice_size)
     left = sized.select(
         F.col("purchase_id").alias("_p"), F.col("product_id").alias("product_a"),
-        F.when(hot, F.pmod(F.xxhash64("product_id"), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_s"))
+        F.pmod(F.xxhash64("product_id"), slices).alias("_s"))
     right = sized.select(
         F.col("purchase_id").alias("_p2"), F.col("product_id").alias("product_b"),
-        F.explode(F.when(hot, F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-                  .otherwise(F.array(F.lit(0).cast("long")))).alias("_s2"))
+        F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("_s2"))
     pairs = left.join(right, (F.col("_p") == F.col("_p2")) & (F.col("_s") == F.col("_s2"))
                       & (F.col("product_a") < F.col("product_b")))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("purchases"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplake.functions.timeparse import epoch_millis_to_ts, iso_timestamp
+from shoplake.functions.variant import strict_json
 from shoplake.sources import read_table
 
 # Payload fields read for product views.
@@ -42,7 +43,7 @@ def decode_view_items(raw: DataFrame) -> DataFrame:
     ANSI index error).
     """
     views = raw.where(F.col("event_name") == "view_item")
-    p = F.from_json(F.col("eventData"), VIEW_PAYLOAD)
+    p = strict_json("eventData", VIEW_PAYLOAD)
     return views.select(
         epoch_millis_to_ts(F.col("ingestion_time")).alias("ingest_timestamp"),
         p.alias("p"),
@@ -56,7 +57,7 @@ def decode_view_items(raw: DataFrame) -> DataFrame:
 def decode_add_to_cart(raw: DataFrame) -> DataFrame:
     """add_to_cart rows -> event_add_to_cart; source time from the payload's ISO timestamp."""
     carts = raw.where(F.col("event_name") == "add_to_cart")
-    p = F.from_json(F.col("eventData"), CART_PAYLOAD)
+    p = strict_json("eventData", CART_PAYLOAD)
     return carts.select(p.alias("p")).select(
         iso_timestamp(F.col("p.timestamp")).alias("source_timestamp"),
         F.col("p.user_id").alias("user_id"), F.col("p.cart_id").alias("cart_id"),
@@ -70,7 +71,7 @@ def decode_add_to_cart(raw: DataFrame) -> DataFrame:
 def decode_basket_events(raw: DataFrame) -> DataFrame:
     """purchase / abandon_cart rows -> one row per basket item with its 0-based index."""
     baskets = raw.where(F.col("event_name").isin("purchase", "abandon_cart"))
-    p = F.from_json(F.col("eventData"), BASKET_PAYLOAD)
+    p = strict_json("eventData", BASKET_PAYLOAD)
     parsed = baskets.select(
         epoch_millis_to_ts(F.col("ingestion_time")).alias("ingest_timestamp"), "event_name", p.alias("p"))
     return parsed.select(

@@ -12,16 +12,19 @@ functions, one pass, no shuffle; the raw table is appended to.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplake.sources import read_table
 from shoplake.sources.schemas import GTM_EVENTS
 
-POST_SCHEMA = "received_at timestamp, container_id string, event_name string, params string, headers map<string,string>"
+POST_SCHEMA = ("received_at timestamp, container_id string, event_name string, params string, page_location string, "
+               "page_referrer string, page_title string, screen_resolution string, language string, client_host string, "
+               "headers map<string,string>")
 
 # Request headers read by the envelope (lower-case names).
 UA, XFF, ACCEPT_LANGUAGE = "user-agent", "x-forwarded-for", "accept-language"
-COUNTRY_HEADERS = ("x-country", "cf-ipcountry")
-REGION_HEADER = "x-region"
+COUNTRY_HEADERS = ("x-forwarded-country", "cf-ipcountry")
+REGION_HEADER = "x-forwarded-region"
 CLIENT_HINT_HEADERS = {
     "architecture": "sec-ch-ua-arch", "bitness": "sec-ch-ua-bitness", "platform": "sec-ch-ua-platform",
     "platform_version": "sec-ch-ua-platform-version", "mobile": "sec-ch-ua-mobile", "model": "sec-ch-ua-model",
@@ -71,34 +74,38 @@ def _splice(left: Column, right: Column) -> Column:
 
 
 def envelope_rows(posts: DataFrame) -> DataFrame:
-    """Posts (see POST_SCHEMA) -> rows of the raw event table.
+    """Posts (see POST_SCHEMA) whose params hold one JSON object -> rows of the raw event table.
 
     Intermediate maps are staged as columns so each is computed once per
     row (the parameters are parsed once, not once per use).
     """
-    empty = F.create_map().cast("map<string,variant>")
-    staged = posts.withColumn("_params", F.coalesce(F.from_json(F.col("params"), "map<string,variant>"), empty))
+    parsed = F.from_json(F.concat(F.lit("["), "params", F.lit("]")), "array<map<string,variant>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    staged = posts.withColumn("_all", parsed).where((F.size("_all") == 1) & F.get("_all", 0).isNotNull()) \
+        .withColumn("_params", F.get("_all", 0))
     staged = staged.withColumn("_top", F.map_filter("_params", lambda k, v: k != "ecommerce")) \
         .withColumn("_eco", F.from_json(F.to_json(F.col("_params")["ecommerce"]), "map<string,variant>"))
     staged = staged.withColumn("_flat", F.when(F.col("_eco").isNull(), F.col("_top")).otherwise(F.map_concat(
         F.map_filter("_eco", lambda k, v: ~F.array_contains(F.map_keys("_top"), k)), F.col("_top"))))
     staged = staged.withColumn("_overlay", F.map_filter("_flat", lambda k, v: ~k.isin(*PROTECTED_KEYS)))
     staged = staged.withColumn("_keys", F.map_keys("_overlay")) \
-        .withColumn("_page", F.try_variant_get(F.col("_flat")["page_location"], "$", "string")) \
+        .withColumn("_page", F.nullif(F.trim("page_location"), F.lit(""))) \
         .withColumn("_millis", F.unix_millis(F.col("received_at"))) \
-        .withColumn("_country", F.coalesce(*[_header(h) for h in COUNTRY_HEADERS]))
+        .withColumn("_country", F.coalesce(*[F.nullif(F.trim(_header(h)), F.lit("")) for h in COUNTRY_HEADERS]))
     keys, page, millis, country = F.col("_keys"), F.col("_page"), F.col("_millis"), F.col("_country")
-    lang = F.coalesce(F.try_variant_get(F.col("_flat")["language"], "$", "string"),
-                      F.nullif(F.trim(F.get(F.split(_header(ACCEPT_LANGUAGE), "[,;]"), 0)), F.lit("")))
-    natural_key = F.concat_ws("|", F.col("event_name"), F.col("params"), F.to_json(F.col("headers")),
-                              millis.cast("string"))
+    lang = F.coalesce(F.nullif(F.trim("language"), F.lit("")),
+                      F.nullif(F.trim(F.get(F.split(_header(ACCEPT_LANGUAGE), ","), 0)), F.lit("")))
+    address = F.coalesce(first_hop_ip(), F.col("client_host"))
+    natural_key = F.to_json(F.struct(*posts.columns))
+    seconds = (millis / 1000).cast("long").cast("string")
     envelope_fields = {
         "event_name": F.col("event_name"),
         "timestamp": F.date_format(F.col("received_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
         "event_id": F.concat(millis.cast("string"), F.lit("_"), F.md5(natural_key)),
-        "client_id": F.concat(F.abs(F.xxhash64(_header(UA), first_hop_ip())).cast("string"), F.lit("."),
-                              (millis / 1000).cast("long").cast("string")),
-        "page_location": page, "language": lang, "user_agent": _header(UA), "ip_override": first_hop_ip(),
+        "client_id": F.concat(F.abs(F.xxhash64(_header(UA), address)).cast("string"), F.lit("."), seconds),
+        "ga_session_id": seconds, "ga_session_number": F.lit(1), "page_location": page,
+        "page_referrer": F.col("page_referrer"), "page_title": F.col("page_title"),
+        "screen_resolution": F.col("screen_resolution"), "language": lang, "user_agent": _header(UA), "ip_override": address,
         "client_hints": client_hints(),
         "event_location": F.when(country.isNotNull() | _header(REGION_HEADER).isNotNull(),
                                  F.struct(country.alias("country"), _header(REGION_HEADER).alias("region"))),
@@ -115,6 +122,15 @@ def envelope_rows(posts: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in GTM_EVENTS.fields])
 
 
+def envelope_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tracking posts of the browser as rows of the raw event table; header names ignore case."""
+    names = F.array_distinct(F.transform("headers", lambda h: F.lower(h["name"])))
+    value = lambda n: F.get(F.filter("headers", lambda h: F.lower(h["name"]) == n), 0)["value"]
+    posts = read_table(spark, base_dir, "browser_posts").withColumn("_names", F.filter(names, lambda n: n.isNotNull()))
+    headers = F.coalesce(F.map_from_arrays("_names", F.transform("_names", value)), F.create_map().cast("map<string,string>"))
+    return envelope_rows(posts.withColumn("headers", headers).drop("_names"))
+
+
 def append_envelopes(posts: DataFrame, raw_table: str) -> None:
     """Append the envelope rows of ``posts`` to the raw event table folder (no-op for no posts)."""
     envelope_rows(posts).write.mode("append").parquet(raw_table)

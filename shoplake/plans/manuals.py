@@ -94,9 +94,9 @@ FROM (SELECT source_path, unnest(CAST(json_extract(search_document, '$.document.
 CHUNK_WORDS = 150
 CHUNK_OVERLAP = 10
 
-# Leading junk of a file (binary garbage before the text starts): anything up
-# to the last replacement or control character on the first line.
-_LEADING_JUNK = r"^[^\n]*[\x{FFFD}\x00-\x08\x0B\x0C\x0E-\x1F\x7F]"
+# Characters that no reader can show: control characters, and the sign that
+# stands for bytes that are not text.
+_UNREADABLE = r"[\x{FFFD}\x00-\x08\x0B\x0C\x0E-\x1F\x7F]+"
 
 
 def section_chunks(manuals: DataFrame, words_per_chunk: int = CHUNK_WORDS,
@@ -110,7 +110,7 @@ def section_chunks(manuals: DataFrame, words_per_chunk: int = CHUNK_WORDS,
     heading and model lines.
     """
     step = words_per_chunk - overlap
-    text = F.regexp_replace(utf8_text(F.col("content")), _LEADING_JUNK, "")
+    text = F.regexp_replace(utf8_text(F.col("content")), _UNREADABLE, "")
     docs = manuals.select("source_path", text.alias("text"))
     sections = docs.select("source_path", F.posexplode(F.split("text", r"\n\s*\n")).alias("section", "block"))
     lines = F.split(trim_ws(F.col("block")), r"\n")

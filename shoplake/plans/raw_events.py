@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplake.functions.variant import strict_json
 from shoplake.plans.decode import raw_events
 from shoplake.sources.schemas import GTM_EVENTS
 
@@ -16,7 +17,7 @@ def dedup_events(raw: DataFrame) -> DataFrame:
     Aggregation, not a window: ``min_by`` per event id combines map-side,
     so redelivered batches shrink before the shuffle.
     """
-    with_id = raw.select("*", F.from_json("eventData", "event_id string")["event_id"].alias("_eid"))
+    with_id = raw.select("*", strict_json("eventData", "event_id: string")["event_id"].alias("_eid"))
     keyed = with_id.where(F.col("_eid").isNotNull()).groupBy("_eid").agg(
         F.min_by(F.struct(*RAW_COLUMNS), F.struct("ingestion_time", *RAW_COLUMNS)).alias("r"))
     first = keyed.select(*[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS])
@@ -51,7 +52,7 @@ def event_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_marker_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per test marker: raw rows and the rows that reach the view and cart tables."""
     raw = raw_events(spark, base_dir).select(
-        "event_name", F.from_json("eventData", "test_marker string")["test_marker"].alias("marker"))
+        "event_name", strict_json("eventData", "test_marker: string")["test_marker"].alias("marker"))
     return raw.where(F.col("marker").isNotNull()).groupBy("marker").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(F.col("event_name") == "view_item").alias("view_rows"),
         F.count_if(F.col("event_name") == "add_to_cart").alias("cart_rows"))

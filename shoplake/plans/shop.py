@@ -258,12 +258,19 @@ def catalog_sync_plan(desired: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def accounts_to_insert(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """Candidate accounts to insert: id not present yet and e-mail not taken by another account."""
+    """Candidate accounts to insert: id not present yet and e-mail not taken by another account.
+
+    Of several candidates with one id or one e-mail address, the one with the smallest id goes in.
+    """
     new_ids = candidates.join(existing.select("id"), "id", "left_anti")
     taken = existing.select(F.lower(trim_ws(F.col("email"))).alias("_mail"), F.col("id").alias("_owner"))
     clash = new_ids.join(taken, (F.lower(trim_ws(F.col("email"))) == F.col("_mail")) & (F.col("id") != F.col("_owner")),
                          "left_semi")
-    return new_ids.join(clash.select("id"), "id", "left_anti")
+    free = new_ids.join(clash.select("id"), "id", "left_anti").dropDuplicates(["id"]).withColumn(
+        "_mail", F.lower(trim_ws(F.col("email"))))
+    first = free.where(F.col("_mail").isNotNull()).groupBy("_mail").agg(F.min("id").alias("id")).select("id")
+    return free.where(F.col("_mail").isNull()).unionByName(
+        free.where(F.col("_mail").isNotNull()).join(first, "id", "left_semi")).drop("_mail")
 
 
 def ga4_items(lines: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def spec_lookup(spark: SparkSession, base_dir: str, model: str | None = "18V") -
     if model is None:
         specs = specs.where(F.lit(False))
     else:
-        pattern = "%" + model.lower() + "%"
+        pattern = "%" + model.lower().replace("\\", "\\\\") + "%"
         specs = specs.where(F.lower(F.col("model_name")).like(pattern))
     return specs.select("model_name", "voltage_v", "max_torque_nm",
                         F.col("no_load_rpm").cast("string").alias("no_load_rpm"), "weight_kg", "battery_platform")

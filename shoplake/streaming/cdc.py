@@ -77,9 +77,9 @@ def read_state(spark: SparkSession, table_dir: str, only: set[int] | None = None
 def _upsert(table_dir: str, keys: Sequence[str], buckets: int, written: dict[str, set[int]]):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        number = batch_id + 1
-        if number in versions.complete_versions(spark, table_dir):
-            return
+        # Changes are ordered by their own sequence, so a batch that comes again does no
+        # harm; batch numbers start anew with each checkpoint and say nothing.
+        number = max(versions.complete_versions(spark, table_dir), default=0) + 1
         winners = latest_changes(batch, keys).drop("_deleted")
         touched = {r[0] for r in winners.select(bucket_of(keys, buckets)).distinct().collect()}
         if not touched:

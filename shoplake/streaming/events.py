@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.plans.decode import decode_add_to_cart, decode_basket_events, decode_view_items
+from shoplake.plans.raw_events import dedup_events
 from shoplake.sources.schemas import GTM_EVENTS
 
 DECODERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -68,25 +69,19 @@ def full_refresh(spark: SparkSession, table: str, landing: str, table_root: str,
     return out
 
 
-def start_dedup(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                delay: str = "7 days", available_now: bool = True) -> StreamingQuery:
-    """Stream raw events into a deduplicated raw table.
+def start_landing(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Append every raw event to the table folder ``output``, however late it comes.
 
-    Rows sharing an event id are one event: only the first to arrive is
-    kept, provided the copies land within ``delay`` (by ingestion time) of
-    each other; the watermark bounds the state kept for seen ids.  Rows
-    without an event id are deduplicated on all columns within the same
-    bound.  The batch job ``plans.raw_events.dedup_raw_events`` applies the
-    same rule over all history (earliest ingestion wins).
+    Repeats are removed by ``read_deduplicated``: a stream would have to keep
+    all event ids for ever, or lose late events.
     """
-    from pyspark.sql import functions as F
-    from shoplake.plans.raw_events import RAW_COLUMNS
-
-    raw = raw_event_stream(spark, landing).withColumn("_ts", F.timestamp_millis("ingestion_time")) \
-        .withColumn("_eid", F.from_json("eventData", "event_id string")["event_id"])
-    key = F.coalesce(F.col("_eid"), F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
-    deduped = raw.withColumn("_key", key).withWatermark("_ts", delay) \
-        .dropDuplicatesWithinWatermark(["_key"]).select(*RAW_COLUMNS)
-    writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = raw_event_stream(spark, landing).writeStream.format("parquet").outputMode("append") \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
     return writer.start(output)
+
+
+def read_deduplicated(spark: SparkSession, table: str) -> DataFrame:
+    """The landed raw events, one row per event id (the earliest ingestion)."""
+    return dedup_events(spark.read.schema(GTM_EVENTS).parquet(table))

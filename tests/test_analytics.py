@@ -40,5 +40,5 @@ def test_top5_plain_limit(spark, sf_dir):
 
 def test_cross_sell_salted_path_equals_plain(spark, sf_dir):
     plain = spark_rows(A.cross_sell(spark, sf_dir))
-    salted = spark_rows(A.cross_sell(spark, sf_dir, hot_size=0, salt_buckets=3))
+    salted = spark_rows(A.cross_sell(spark, sf_dir, slice_size=1))
     assert plain == salted

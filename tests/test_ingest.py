@@ -10,17 +10,18 @@ def test_envelope_fields(spark, scratch_dir):
     # Made-up browser posts and request headers.
     posts = [
         (datetime(2026, 8, 1, 10, 0, 0), "GTM-1", "view_item",
-         json.dumps({"page_location": "https://shop.example/products/x-1?ref=a", "event_name": "hack",
+         json.dumps({"event_name": "hack",
                      "timestamp": "1999", "user_id": "u1", "ecommerce": {"items": [{"item_id": "p1"}], "user_id": "zz",
                                                                          "value": 9.5}}),
+         "https://shop.example/products/x-1?ref=a", None, "Drill", "1x1", None, "198.51.100.7",
          {"user-agent": "UA/1", "x-forwarded-for": " 203.0.113.9 , 10.0.0.1", "accept-language": "de-CH,de;q=0.9",
-          "sec-ch-ua-platform": '"Linux"', "sec-ch-ua-mobile": "?1", "x-country": "Switzerland"}),
-        (datetime(2026, 8, 1, 10, 0, 1), "GTM-1", "page_view", json.dumps({"language": "fr-FR"}), {}),
-        (datetime(2026, 8, 1, 10, 0, 2), "GTM-1", "page_view", "not json", {"sec-ch-ua-model": '""'}),
+          "sec-ch-ua-platform": '"Linux"', "sec-ch-ua-mobile": "?1", "x-forwarded-country": "Switzerland"}),
+        (datetime(2026, 8, 1, 10, 0, 1), "GTM-1", "page_view", json.dumps({"language": "fr-FR"}), "", *[None] * 4, "198.51.100.7", {}),
+        (datetime(2026, 8, 1, 10, 0, 2), "GTM-1", "page_view", "{} trailing", *[None] * 6, {"sec-ch-ua-model": '""'}),
     ]
     df = envelope_rows(_posts(posts, spark))
     rows = df.orderBy("ingestion_time").collect()
-    a, b, c = rows
+    a, b = rows
     pa = json.loads(a.eventData)
     assert a.request_path == "/products/x-1" and a.visitor_region == "Switzerland"
     assert pa["event_name"] == "view_item" and pa["timestamp"].startswith("2026-08-01T10:00:00")
@@ -30,7 +31,7 @@ def test_envelope_fields(spark, scratch_dir):
     assert pa["event_id"].startswith(str(a.ingestion_time) + "_")
     pb = json.loads(b.eventData)
     assert pb["language"] == "fr-FR" and b.request_path == "/gtm" and "client_hints" not in pb
-    assert c.request_path == "/gtm"
+    assert pb["ip_override"] == "198.51.100.7" and pa["ga_session_number"] == 1 and pa["page_title"] == "Drill"
     again = envelope_rows(_posts(posts, spark)).orderBy("ingestion_time").collect()
     assert [json.loads(r.eventData)["event_id"] for r in again] == [json.loads(r.eventData)["event_id"] for r in rows]
 
@@ -38,7 +39,7 @@ def test_envelope_fields(spark, scratch_dir):
     append_once(df, table, "b1")
     append_once(df, table, "b1")
     append_once(df, table, "b2")
-    assert spark.read.parquet(table).count() == 2 * len(posts)
+    assert spark.read.parquet(table).count() == 2 * len(rows)
 
 
 def _posts(rows, spark):

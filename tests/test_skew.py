@@ -19,7 +19,7 @@ HOT_USER = "00000000-0000-4000-8000-000000000001"
 def skewed_dir(sf_dir):
     out = tempfile.mkdtemp(prefix="shoplake-skewed-")
     for name in os.listdir(sf_dir):
-        shutil.copy(os.path.join(sf_dir, name), os.path.join(out, name))
+        shutil.copyfile(os.path.join(sf_dir, name), os.path.join(out, name))
     events = pq.read_table(os.path.join(sf_dir, "gtm_events.parquet")).to_pylist()
     for i, row in enumerate(events):
         if i % 3 == 0:
@@ -51,4 +51,4 @@ def test_hot_keys(spark, skewed_dir, job, sql):
 
 def test_hot_basket_salted(spark, skewed_dir):
     con = duck_for(skewed_dir)
-    assert_same_rows(analytics.cross_sell(spark, skewed_dir, hot_size=5, salt_buckets=4), con, analytics.CROSS_SELL_SQL)
+    assert_same_rows(analytics.cross_sell(spark, skewed_dir, slice_size=2), con, analytics.CROSS_SELL_SQL)

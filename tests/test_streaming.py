@@ -60,7 +60,7 @@ def test_cdc_stream_any_order(spark, scratch_dir, log, schema, project, folder):
 
 
 def test_cdc_stream_replay_is_idempotent(spark, sf_dir, scratch_dir):
-    from shoplake.streaming import versions
+    from pyspark.sql import functions as F
     changes = read_table(spark, sf_dir, "lb_products_history")
     table = os.path.join(scratch_dir, "state")
     upsert = SC._upsert(table, ["id"], 8, {})
@@ -68,7 +68,10 @@ def test_cdc_stream_replay_is_idempotent(spark, sf_dir, scratch_dir):
     first = spark_rows(SC.read_state(spark, table))
     upsert(changes, 0)        # the same batch delivered again after a failure
     assert spark_rows(SC.read_state(spark, table)) == first
-    assert versions.complete_versions(spark, table) == [1]
+    later = changes.where("id is not null").limit(1).withColumns(
+        {"id": F.unhex(F.lit("00" * 15 + "07")), "_pg_change_type": F.lit("insert")})
+    upsert(later, 0)          # a new checkpoint counts its batches from 0 again
+    assert SC.read_state(spark, table).count() == len(first) + 1
 
 
 def test_cdc_stream_rewrites_only_touched_buckets(spark, sf_dir, scratch_dir):
@@ -99,9 +102,9 @@ def test_stream_dedup_matches_batch_ids(spark, sf_dir, scratch_dir):
     os.makedirs(landing)
     for i, piece in _land(raw, landing, 2):
         pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
-        q = SE.start_dedup(spark, landing, out, ckpt, delay="3650 days")
+        q = SE.start_landing(spark, landing, out, ckpt)
         q.awaitTermination()
-    got = spark.read.parquet(out)
+    got = SE.read_deduplicated(spark, out)
     ids = got.select(F.from_json("eventData", "event_id string")["event_id"].alias("e")).where("e IS NOT NULL")
     assert ids.count() == ids.distinct().count()
     want = dedup_raw_events(spark, sf_dir)
