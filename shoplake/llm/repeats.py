@@ -218,10 +218,17 @@ def unrepeated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def text_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with their repeated passages taken out of ``text``; characters cut in half go too."""
+    """``docs`` with their repeated passages taken out of ``text``; characters cut in half go too.
+
+    A column n_chars follows the text.
+    """
     @F.arrow_udf("string")
     def readable(kept: pa.Array) -> pa.Array:
         return pa.array([v.as_buffer().to_pybytes().decode("utf-8", "ignore") for v in kept], pa.string())
 
     kept = remove_repeats(docs)
-    return kept.withColumn("text", F.when(F.col("n_removed") > 0, readable("kept")).otherwise(F.col("text"))).select(*docs.columns)
+    changed = F.col("n_removed") > 0
+    kept = kept.withColumn("text", F.when(changed, readable("kept")).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
