@@ -11,11 +11,16 @@ Equal sets are one class from the start.  Sets joined by signatures form candida
 groups, which are compared in blocks of bounded size.  A block returns only as
 many links as it takes to connect its similar sets, so large groups cause no
 flood of pairs.
+
+Short texts with a common line form long chains of candidates.  So groups are first
+compared by outlines: each member flips one of a few bits per member, and two sets
+never differ in fewer members than their outlines do in bits.  This splits the
+chains without losing a pair, and only what is left is compared member by member.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +35,32 @@ from shoplake.sources import read_table
 SPARE = 1
 #: Sets compared at once with as many others, and shared members counted at once.
 BLOCK, COLUMNS = 1024, 8192
+#: Growth of set sizes from band to band; near this value the signatures are fewest.
+WIDTH = 1.7
 
 
-def _bands(percent: int) -> np.ndarray:
-    """The largest set size of each band; sizes of similar sets lie in the same or successive bands."""
+def _bands() -> np.ndarray:
+    """The largest set size of each band."""
     tops = [1]
     while tops[-1] < 1 << 40:
-        tops.append(max(tops[-1] + 1, (tops[-1] + 1) * 100 // percent))
+        tops.append(max(tops[-1] + 1, int(tops[-1] * WIDTH)))
     return np.array(tops)
 
 
+def _own_bands(size: int, bands: np.ndarray, percent: int) -> list[int]:
+    """The band of a set of this size, and each lower one that holds sizes similar to it."""
+    own = int(np.searchsorted(bands, size))
+    return [b for b in range(own, -1, -1) if b == own or size * percent <= int(bands[b]) * 100]
+
+
 def signatures(members: np.ndarray, bands: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(signatures, their bands) of one sorted set of 64-bit hashes, for its own band of sizes and the next."""
+    """(signatures, their bands) of one sorted set of 64-bit hashes."""
     found, groups = [], []
-    own = int(np.searchsorted(bands, len(members)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scrambled(members))])
-    for band in (own, own + 1):
-        differing = 2 * int(bands[band]) * (100 - percent) // (100 + percent)
+    for band in _own_bands(len(members), bands, percent):
+        # The smaller of two similar sets is of this band, the larger at most as large as similarity allows.
+        top = int(bands[band])
+        differing = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         if not differing:
             continue  # only equal sets are similar
         parts = differing // 2 + 1 + (SPARE if differing > 15 else 0)
@@ -84,7 +98,7 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(signature, node, band) for each signature of each document's set."""
-    bands = _bands(percent)
+    bands = _bands()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +118,31 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "signature long, node long, band int")
 
 
+def _outlines(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, band, content) of each set in each of its bands: its size, then its outline of 2 to 4 bits per member."""
+    bands = _bands()
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            found = []
+            for _, node, members in _named_sets(batch, words):
+                if node in seen or not len(members):
+                    continue
+                seen.add(node)
+                for band in _own_bands(len(members), bands, percent):
+                    bits = max(64, 1 << int(2 * bands[band] - 1).bit_length())
+                    flips = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                    found.append((node, band, np.int64(len(members)).tobytes() + np.packbits(flips.astype(np.uint8)).tobytes()))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.binary()))],
+                                                 names=["node", "band", "content"])
+
+    return docs.select("text").mapInArrow(outline, "node long, band int, content binary")
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, members) of each set, once per task."""
+    """(node, content) of each set, once per task: its members."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -116,14 +153,41 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
                     nodes.append(node)
                     sets.append(members.tobytes())
                 if nodes and (len(nodes) == 500 or row == len(batch) - 1):
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], names=["node", "members"])
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], names=["node", "content"])
                     nodes, sets = [], []
 
-    return docs.select("text").mapInArrow(take, "node long, members binary")
+    return docs.select("text").mapInArrow(take, "node long, content binary")
+
+
+def _links(numbers: list[int], alike: np.ndarray) -> list[tuple[int, int]]:
+    """As few links as connect all that the pairs in the upper half of ``alike`` connect."""
+    root, out = list(range(len(numbers))), []
+    for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(alike, 1)))):
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        while root[j] != j:
+            root[j] = j = root[root[j]]
+        if i != j:
+            root[max(i, j)] = min(i, j)
+            out.append((numbers[i], numbers[j]))
+    return out
+
+
+def _maybe_similar(contents: list[bytes], percent: int) -> np.ndarray:
+    """Which outlines of one band differ in no more bits than similar sets may in members."""
+    held = np.frombuffer(b"".join(contents), np.uint8).reshape(len(contents), -1)
+    sizes = np.ascontiguousarray(held[:, :8]).view(np.int64).ravel()
+    agree = np.zeros((len(held), len(held)), dtype=np.float32)
+    for low in range(8, held.shape[1], COLUMNS // 8):
+        signs = np.unpackbits(held[:, low:low + COLUMNS // 8], axis=1).astype(np.float32) * 2 - 1
+        agree += signs @ signs.T
+    differing = (8 * (held.shape[1] - 8) - agree.astype(np.float64)) / 2
+    return (100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes[None, :])
 
 
-def _links(numbers: list[int], members: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between similar sets, as few as connect all that similarities connect."""
+def _similar(contents: list[bytes], percent: int) -> np.ndarray:
+    """Which sets are similar."""
+    members = [np.frombuffer(c, np.uint64) for c in contents]
     n = len(members)
     sizes = np.array(list(map(len, members)))
     flat, owner = np.concatenate(members), np.repeat(np.arange(n), sizes)
@@ -140,38 +204,31 @@ def _links(numbers: list[int], members: list[np.ndarray], percent: int) -> list[
         held = np.zeros((n, min(COLUMNS, int(code[-1]) + 1 - low)), dtype=np.float32)
         held[owner[a:b], code[a:b] - low] = 1
         shared += held @ held.T
-    both = sizes[:, None] + sizes[None, :]
-    root, out = list(range(n)), []
-    for i, j in zip(*np.nonzero(np.triu((100 + percent) * shared.astype(np.float64) >= percent * both, 1))):
-        while root[i] != i:
-            i = root[i]
-        while root[j] != j:
-            j = root[j]
-        if i != j:
-            root[max(i, j)] = min(i, j)
-            out.append((numbers[i], numbers[j]))
-    return out
+    return (100 + percent) * shared.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+
 
+def _compared(groups: DataFrame, sets: DataFrame, alike: Callable[[list[bytes], int], np.ndarray], percent: int) -> DataFrame:
+    """Links (a, b) within groups (component, node, ...), compared in blocks of BLOCK sets by BLOCK sets.
 
-def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within groups (node, component), compared in blocks of BLOCK sets by BLOCK sets."""
+    ``sets`` holds the content that ``alike`` compares, by node and what else both have.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, numbers, members = None, [], []
+        now, numbers, contents = None, [], []
 
         def done() -> Iterator[pa.RecordBatch]:
-            found = _links(numbers, members, percent) if len(numbers) > 1 else []
+            found = _links(numbers, alike(contents, percent)) if len(numbers) > 1 else []
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
         for batch in batches:
-            for *key, node, own in zip(*(batch.column(c).to_pylist() for c in ("component", "i", "j", "node", "members"))):
+            for *key, node, own in zip(*(batch.column(c).to_pylist() for c in ("component", "i", "j", "node", "content"))):
                 if key != now:
                     yield from done()
-                    now, numbers, members = key, [], []
+                    now, numbers, contents = key, [], []
                 if numbers and node == numbers[-1]:
                     continue  # a copy from another task
                 numbers.append(node)
-                members.append(np.frombuffer(own, np.uint64))
+                contents.append(own)
         yield from done()
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -181,9 +238,9 @@ def _compared(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                         lambda x: F.struct(F.least(x, F.col("own")).alias("i"), F.greatest(x, F.col("own")).alias("j")))
     met = F.when(F.col("blocks") == 1, meets).otherwise(F.filter(meets, lambda m: m.i != m.j))
     placed = (groups.join(blocks, "component").withColumn("own", own)
-              .select("component", "node", F.explode(met).alias("m")).select("component", "node", "m.i", "m.j"))
+              .select(*groups.columns, F.explode(met).alias("m")).select(*groups.columns, "m.i", "m.j"))
     keys = "component", "i", "j"
-    return (placed.join(sets, "node").repartition(partitions(groups.sparkSession), *keys)
+    return (placed.join(sets, [c for c in groups.columns if c in sets.columns]).repartition(partitions(groups.sparkSession), *keys)
             .sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long"))
 
 
@@ -201,8 +258,9 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     # Sets that share a signature, directly or through others of their band, are candidates of one group.
     own = F.struct("band", "node")
     least = F.min(own).over(Window.partitionBy("signature"))
-    candidates = components(_signed(docs, words, percent).select(own.alias("a"), least.alias("b"))).select("node.node", "component")
-    named = components(_compared(candidates, _sets(docs, words), percent))
+    candidates = components(_signed(docs, words, percent).select(own.alias("a"), least.alias("b"))).select("component", "node.band", "node.node")
+    candidates = components(_compared(candidates, _outlines(docs, words, percent), _maybe_similar, percent))
+    named = components(_compared(candidates, _sets(docs, words), _similar, percent))
     grouped = described.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(firsts, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
