@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.sources import read_table
 
 #: Hashed trigrams, hashed categories, and bytes of text whose features are counted at once.
-TRIGRAMS, CATEGORIES, SLICE_BYTES = 512, 64, 4 << 20
+TRIGRAMS, CATEGORIES, SLICE_BYTES = 512, 64, 1 << 20
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:

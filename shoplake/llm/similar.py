@@ -34,7 +34,7 @@ from shoplake.sources import read_table
 #: Parts beyond the needed number, so that sets with an empty signature are rare.
 SPARE = 1
 #: Sets compared at once with as many others, and shared members counted at once.
-BLOCK, COLUMNS = 1024, 8192
+BLOCK, COLUMNS = 1024, 2048
 #: Growth of set sizes from band to band; near this value the signatures are fewest.
 WIDTH = 1.7
 
@@ -160,29 +160,36 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _links(numbers: list[int], alike: np.ndarray) -> list[tuple[int, int]]:
-    """As few links as connect all that the pairs in the upper half of ``alike`` connect."""
-    root, out = list(range(len(numbers))), []
-    for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(alike, 1)))):
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        while root[j] != j:
-            root[j] = j = root[root[j]]
-        if i != j:
-            root[max(i, j)] = min(i, j)
-            out.append((numbers[i], numbers[j]))
+    """As few links as connect all that the pairs in ``alike`` connect."""
+    left, out = np.ones(len(numbers), dtype=bool), []
+    for i, number in enumerate(numbers):
+        edge = np.array([i] if left[i] else [], dtype=np.int64)
+        left[i] = False
+        while len(edge):
+            edge = np.flatnonzero(alike[edge].any(0) & left)
+            left[edge] = False
+            out += [(number, numbers[j]) for j in edge.tolist()]
     return out
 
 
+def _by_rows(test: Callable[[slice], np.ndarray], n: int) -> np.ndarray:
+    """The rows of a table of truth values, computed a few at a time."""
+    return np.concatenate([test(slice(a, a + 128)) for a in range(0, n, 128)])
+
+
 def _maybe_similar(contents: list[bytes], percent: int) -> np.ndarray:
     """Which outlines of one band differ in no more bits than similar sets may in members."""
     held = np.frombuffer(b"".join(contents), np.uint8).reshape(len(contents), -1)
     sizes = np.ascontiguousarray(held[:, :8]).view(np.int64).ravel()
     agree = np.zeros((len(held), len(held)), dtype=np.float32)
     for low in range(8, held.shape[1], COLUMNS // 8):
-        signs = np.unpackbits(held[:, low:low + COLUMNS // 8], axis=1).astype(np.float32) * 2 - 1
+        signs = np.unpackbits(held[:, low:low + COLUMNS // 8], axis=1).astype(np.float32)
+        signs -= np.float32(0.5)
         agree += signs @ signs.T
-    differing = (8 * (held.shape[1] - 8) - agree.astype(np.float64)) / 2
-    return (100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+    # Two bits give a quarter where they agree and its negative where they differ.
+    bits = 8 * (held.shape[1] - 8)
+    return _by_rows(lambda r: (100 + percent) * (bits / 2 - 2 * agree[r].astype(np.float64))
+                    <= (100 - percent) * (sizes[r, None] + sizes), len(held))
 
 
 def _similar(contents: list[bytes], percent: int) -> np.ndarray:
@@ -204,7 +211,7 @@ def _similar(contents: list[bytes], percent: int) -> np.ndarray:
         held = np.zeros((n, min(COLUMNS, int(code[-1]) + 1 - low)), dtype=np.float32)
         held[owner[a:b], code[a:b] - low] = 1
         shared += held @ held.T
-    return (100 + percent) * shared.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+    return _by_rows(lambda r: (100 + percent) * shared[r].astype(np.float64) >= percent * (sizes[r, None] + sizes), n)
 
 
 def _compared(groups: DataFrame, sets: DataFrame, alike: Callable[[list[bytes], int], np.ndarray], percent: int) -> DataFrame:
