@@ -25,6 +25,13 @@ def strict_json(text: Column | str, schema: str) -> Column:
     return F.when(F.size(found) == 1, F.get(found, 0))
 
 
+def strict_variant(text: Column | str) -> Column:
+    """The one JSON value that ``text`` holds as VARIANT; NULL for anything else, such as text after it."""
+    c = F.col(text) if isinstance(text, str) else text
+    found = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(F.try_variant_get(found, "$[1]", "variant").isNull(), F.try_variant_get(found, "$[0]", "variant"))
+
+
 def field(v: Column, name: str) -> Column:
     """The field as VARIANT, unwrapping a {"value": x} object."""
     raw = F.try_variant_get(v, f"$.{name}", "variant")

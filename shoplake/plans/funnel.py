@@ -193,22 +193,18 @@ def cart_action_from_delta(spark: SparkSession, base_dir: str) -> DataFrame:
         .alias("derived_action"), F.abs(F.col("quantity_delta")).alias("moved_quantity"))
 
 
-def distinct_sessions_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01,
-                             exact_below: int = 200) -> DataFrame:
-    """Approximate distinct sessions per product (HyperLogLog++), exact for small products.
+def distinct_sessions_approx(spark: SparkSession, base_dir: str, log_entries: int = 15) -> DataFrame:
+    """Approximate distinct sessions per product, by one theta sketch each.
 
-    The sketch needs no shuffle of (product, session) pairs.  Products whose
-    estimate is at most ``exact_below`` are recounted exactly from their
-    distinct pairs - a bounded amount of data - so small counts are exact.
+    A sketch keeps up to 2 ** ``log_entries`` hashed sessions, so counts below that
+    are exact; above, the standard error is about 0.6% at the default.  The events
+    are read once, and only sketches are shuffled.
     """
     views = decode.event_view_item(spark, base_dir).where(F.col("product_id").isNotNull())
-    est = views.groupBy("product_id").agg(F.approx_count_distinct("ga_session_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select("product_id")
-    exact = views.where(F.col("ga_session_id").isNotNull()).join(small, "product_id", "left_semi") \
-        .select("product_id", "ga_session_id").distinct() \
-        .groupBy("product_id").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "product_id", "left").select(
-        "product_id", F.coalesce("_exact", "_est").cast("long").alias("sessions_approx"))
+    session = F.when(F.col("ga_session_id").isNotNull(), F.xxhash64("ga_session_id"))
+    return views.groupBy("product_id").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(session, log_entries)), F.lit(0)).cast("long")
+        .alias("sessions_approx"))
 
 
 def cart_state(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.keys import stable_chunk_id
 from shoplake.functions.text import trim_ws, word_count
+from shoplake.functions.variant import strict_variant
 from shoplake.sources import read_table
 
 CHUNK_COLUMNS = ["chunk_id", "chunk_to_retrieve", "chunk_to_embed", "source_path"]
@@ -26,7 +27,7 @@ def preparation_failed(doc: F.Column) -> F.Column:
 
 def chunks_from_prepared(prepared: DataFrame) -> DataFrame:
     """prepared_manuals rows -> manual_chunks rows (failed documents give none)."""
-    doc = F.try_parse_json(F.col("search_document"))
+    doc = strict_variant("search_document")
     ok = prepared.select("source_path", doc.alias("doc")).where(~preparation_failed(F.col("doc")))
     contents = F.try_variant_get(F.col("doc"), "$.document.contents", "array<variant>")
     exploded = ok.select("source_path", F.explode(contents).alias("c"))

@@ -27,17 +27,14 @@ def test_funnel_matches_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_for(sf_dir), sql)
 
 
-@pytest.mark.parametrize("exact_below", [200, 0])
-def test_distinct_sessions_within_bound(spark, sf_dir, exact_below):
+@pytest.mark.parametrize("log_entries,error", [(15, 0), (9, 0.12)])
+def test_distinct_sessions_within_bound(spark, sf_dir, log_entries, error):
     exact = dict(duck_rows(duck_for(sf_dir), U.DISTINCT_SESSIONS_EXACT_SQL))
     got = {r.product_id: r.sessions_approx
-           for r in U.distinct_sessions_approx(spark, sf_dir, exact_below=exact_below).collect()}
+           for r in U.distinct_sessions_approx(spark, sf_dir, log_entries=log_entries).collect()}
     assert set(got) == set(exact)
     for k, n in exact.items():
-        if exact_below and n <= 100:
-            assert got[k] == n
-        else:
-            assert abs(got[k] - n) <= max(1, 0.06 * n)
+        assert abs(got[k] - n) <= (error * n if n > 1 << log_entries else 0)
 
 
 def test_daily_funnel_totals(spark, sf_dir):

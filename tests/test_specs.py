@@ -47,3 +47,11 @@ def test_spec_lookup_parameters(spark, sf_dir):
     everything = S.product_specs(spark, sf_dir).where("model_name IS NOT NULL").count()
     assert S.spec_lookup(spark, sf_dir, "").count() == everything
     assert S.spec_lookup(spark, sf_dir, "kdl_18v").count() >= S.spec_lookup(spark, sf_dir, "kdl 18v").count()
+
+
+def test_text_after_json_is_invalid(spark):
+    from shoplake.functions.variant import strict_variant
+    texts = ['{"a": 1}', '{"a": 1} tail', '{"a": 1}, {"a": 2}', '{"a": 1', "", None, "[1, 2]"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i for r in rows.where(strict_variant("t").isNotNull()).collect()}
+    assert got == {0, 6}
