@@ -1,17 +1,18 @@
 """Mixing rates that bring a corpus to target weights of its domains.
 
 A document may belong to several domains in part.  A word classifier fitted on
-labelled rows gives its membership in each.  Projected gradient descent then
-finds a rate for each document, none negative, so that the expected words of
-each domain, summed over all documents, match the targets.  All steps are column
-expressions and aggregates; the driver holds only a weight per hashed word and
-a few numbers per domain.
+labelled rows gives its membership in each.  Projected gradient steps, scaled by
+the words that the domains share, then find a rate for each document, none
+negative, so that the expected words of each domain, summed over all documents,
+match the targets.  All steps are column expressions and aggregates; the driver
+holds only a weight per hashed word and a number per two domains.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.llm.scratch import written
@@ -55,40 +56,55 @@ def _log_chance(buckets: str, weights: list[float]) -> Column:
     return F.aggregate(buckets, F.lit(0.0), lambda total, b: total + F.element_at(_constant(weights), b))
 
 
-def fit_rates(docs: DataFrame, targets: list[float], steps: int = 60, close: float = 0.002) -> list[list[float]]:
-    """Gradient steps after which the rates of ``docs`` (_words, _shares) match the targets.
+def _shared_words(docs: DataFrame, rates: np.ndarray) -> np.ndarray:
+    """The words that each two domains share, over the documents whose rate is not 0."""
+    rows = (docs.where((F.col("_words") > 0) & (rate(rates) > 0))
+            .select("_words", "_shares", F.posexplode("_shares").alias("a", "own")).where("own > 1e-12")
+            .select("_words", "a", "own", F.posexplode("_shares").alias("b", "other")).where("other > 1e-12")
+            .groupBy("a", "b").agg(F.sum(F.col("_words") * F.col("own") * F.col("other"))).collect())
+    out = np.zeros((len(rates), len(rates)))
+    for a, b, words in rows:
+        out[a, b] = words
+    return out
 
-    Minimises the squared distance between the domains' expected words and
-    ``targets`` shares of all words.  Each step is one aggregate over all
-    documents.  It ends when no domain is off by more than ``close`` of all words.
+
+def fit_rates(docs: DataFrame, targets: list[float], close: float = 0.001, passes: int = 100) -> np.ndarray:
+    """A rate per domain with which the rates of ``docs`` (_words, _shares) match the targets.
+
+    ``targets`` are shares of all words.  Of all rates that match them, these
+    change the documents least.  Each pass is one aggregate over all documents.
+    It ends when each domain is within ``close`` of its own target; one whose
+    target is 0 may keep as many words as the smallest other one may be off.
+    Raises ValueError if the documents cannot be mixed to the targets.
     """
-    k = len(targets)
-    shares = [F.element_at("_shares", i + 1) for i in range(k)]
-    sums = docs.agg(F.sum("_words"), *(F.sum(F.col("_words") * a * b) for a in shares for b in shares)).first()
-    total = float(sums[0] or 0)
-    if not total:
-        return []
-    # No eigenvalue of the matrix of shared words is over its largest row sum.
-    pace = total / max(sum(sums[1 + i * k:1 + (i + 1) * k]) for i in range(k))
-    done: list[list[float]] = []
-    for _ in range(steps):
-        now = docs.agg(*(F.sum(F.col("_words") * rate(done) * s) for s in shares)).first()
-        off = [now[i] / total - targets[i] for i in range(k)]
-        if max(map(abs, off)) < close:
-            break
-        done.append([pace * x for x in off])
-    return done
-
-
-def rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the gradient steps, from 1 on and never below 0."""
-    if not steps:
-        return F.lit(1.0)
-    k = len(steps[0])
-    grad = lambda at: sum((F.element_at("_shares", i + 1) * F.element_at(_constant([x for s in steps for x in s]), at * k + i + 1)
-                           for i in range(k)), F.lit(0.0))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), F.lit(1.0),
-                       lambda r, at: F.greatest(F.lit(0.0), r - grad(at)))
+    trial, rates, least, size, gain = np.ones(len(targets)), None, np.inf, 1.0, 0.0
+    for _ in range(passes):
+        shared = _shared_words(docs, trial)
+        if rates is None:
+            total, scale = shared.sum(), np.diag(shared.diagonal())
+            if not total:
+                return trial
+            wanted = np.array(targets) * total
+            allowed = close * np.where(wanted > 0, wanted, wanted[wanted > 0].min(initial=total))
+        # The targets are met where this convex function of the rates is least; its slope is the words that are off.
+        height = trial @ shared @ trial / 2 - trial @ wanted
+        if rates is None or height <= least - 1e-4 * size * gain + 1e-13 * abs(least):
+            rates, least, size, off = trial, height, 1.0, wanted - shared @ trial
+            if (np.abs(off) <= allowed).all():
+                return rates
+            step = np.linalg.lstsq(shared + 1e-9 * scale, off, rcond=None)[0]
+            gain = off @ step
+        else:
+            size /= 2
+        trial = rates + size * step
+    raise ValueError(f"the documents cannot be mixed to the targets {targets}: the nearest mix has "
+                     f"{((wanted - off) / total).tolist()} of the words")
+
+
+def rate(rates: np.ndarray) -> Column:
+    """A document's rate: that of its domains by its share in each, never below 0."""
+    parts = F.zip_with("_shares", _constant([float(r) for r in rates]), lambda share, r: share * r)
+    return F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
 
 
 def mix(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None, text: str = "text") -> DataFrame:
@@ -119,9 +135,9 @@ def mix(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None
         sums = scored.agg(*(F.sum(F.col("_words") * F.element_at("_shares", i + 1)) for i in range(len(names)))).first()
         targets = {n: math.sqrt(s or 0) for n, s in zip(names, sums)}
     total = sum(targets.get(n, 0) for n in names) or 1
-    steps = fit_rates(scored, [targets.get(n, 0) / total for n in names])
+    rates = fit_rates(scored, [targets.get(n, 0) / total for n in names])
     spread = F.pmod(key, F.lit(1 << 30)) / float(1 << 30)
-    return (scored.withColumn("mix_rate", rate(steps))
+    return (scored.withColumn("mix_rate", rate(rates))
             .withColumns({"mix_copies": F.floor(F.col("mix_rate") + spread).cast("int"),
                           "mix_domains": F.map_from_arrays(F.array(*map(F.lit, names)), F.col("_shares"))})
             .drop("_words", "_shares"))

@@ -183,6 +183,17 @@ def test_mixing_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixing_meets_the_targets_of_rare_domains(spark):
+    words, wanted = [98000.0, 1500.0, 400.0, 100.0], [0.8, 0.1, 0.07, 0.03]
+    data = spark.createDataFrame([(w, [0.97 if i == j else 0.01 for j in range(4)]) for i, w in enumerate(words)],
+                                 "_words double, _shares array<double>")
+    rates = mixing.rate(mixing.fit_rates(data, wanted))
+    got = data.agg(*(F.sum(F.col("_words") * rates * F.col("_shares")[i]) for i in range(4))).first()
+    assert [x / 100000 for x in got] == pytest.approx(wanted, rel=0.01)
+    with pytest.raises(ValueError, match="cannot be mixed"):
+        mixing.fit_rates(data, [0.999, 0.001, 0.0, 0.0], passes=20)
+
+
 def test_quality_on_held_out_rows(spark, docs):
     rng = random.Random(1)
     # Made-up good and bad texts.
