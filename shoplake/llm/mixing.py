@@ -36,19 +36,29 @@ def _constant(values: list[float]) -> Column:
 
 
 def word_weights(labelled: DataFrame, domain: str, text: str = "text", sampled: int = 10000) -> dict[str, list[float]]:
-    """domain -> log chance of each hashed word, fitted on about ``sampled`` rows with a domain.
+    """domain -> log chance of each hashed word, for every domain that any row with words names.
 
-    The sample is drawn by a hash of the text.  The number of domains must be small.
+    Fitted on about ``sampled`` rows, as many of each domain, or all it has.
+    They are drawn by a hash of the text; the text with a domain's smallest hash
+    is always drawn.  The fewer words a domain has, the more its chances lean on
+    those of all domains.  The number of domains must be small.
     """
-    known = labelled.where(F.col(domain).isNotNull())
-    chance = sampled / max(1, known.count())
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
-    rows = (known.where(draw < chance).select(F.col(domain).cast("string").alias("domain"), F.explode(_words(text)).alias("word"))
+    known = (labelled.where(F.col(domain).isNotNull() & (F.length(F.trim(text)) > 0))
+             .select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text"), draw.alias("draw")))
+    found = sorted(tuple(r) for r in known.groupBy("domain").agg(F.count("*"), F.min("draw")).collect())
+    if not found:
+        return {}
+    chances = _constant([max(sampled / len(found) / n, least) for _, n, least in found])
+    chance = F.element_at(chances, F.array_position(F.array(*(F.lit(d) for d, *_ in found)), F.col("domain")).cast("int"))
+    rows = (known.where(F.col("draw") <= chance).select("domain", F.explode(_words("text")).alias("word"))
             .groupBy("domain", _bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("n")).collect())
-    counts: dict[str, list[float]] = {}
-    for d, bucket, n in sorted(tuple(r) for r in rows):
-        counts.setdefault(d, [0.5] * BUCKETS)[bucket - 1] += n
-    return {d: [math.log(n / sum(c)) for n in c] for d, c in counts.items()}
+    counts = {d: np.zeros(BUCKETS) for d, *_ in found}
+    for d, bucket, n in rows:
+        counts[d][bucket - 1] = n
+    common = sum(c / c.sum() for c in counts.values()) / len(counts) + 1e-6
+    smooth = [c + BUCKETS / 2 * common / common.sum() for c in counts.values()]
+    return {d: np.log(c / c.sum()).tolist() for d, c in zip(counts, smooth)}
 
 
 def _log_chance(buckets: str, weights: list[float]) -> Column:
@@ -110,8 +120,8 @@ def rate(rates: np.ndarray) -> Column:
 def mix(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None, text: str = "text") -> DataFrame:
     """``docs`` with ``mix_domains`` (domain -> share), ``mix_rate`` and ``mix_copies``.
 
-    ``targets`` are the domains' weights in the mix; without them each domain
-    gets the square root of its share of words, which lifts the rare ones.  A
+    ``targets`` are the domains' weights in the mix, and one for a domain that no
+    row with words names raises ValueError; without them each domain gets the square root of its share of words, which lifts the rare ones.  A
     rate is the expected number of copies; ``mix_copies`` rounds it up or down by
     a hash of the row, so that the sums stay true.  Nulls in ``domain`` are no
     labels; such rows get their memberships from the text.  Null and empty texts
@@ -119,6 +129,8 @@ def mix(docs: DataFrame, domain: str = "lang", targets: dict[str, float] | None
     all rates are 1.  All rows and columns are kept.
     """
     weights = word_weights(docs, domain, text)
+    if missing := sorted(set(targets or ()) - set(weights)):
+        raise ValueError(f"no document with words names the domains {missing} in {domain}")
     if not weights:
         return docs.withColumns({"mix_domains": F.lit(None).cast("map<string,double>"), "mix_rate": F.lit(1.0), "mix_copies": F.lit(1)})
     names = list(weights)

@@ -194,6 +194,18 @@ def test_mixing_meets_the_targets_of_rare_domains(spark):
         mixing.fit_rates(data, [0.999, 0.001, 0.0, 0.0], passes=20)
 
 
+def test_mixing_knows_domains_of_few_rows(spark):
+    few = F.col("id") == 77
+    data = spark.range(30000).select(
+        F.col("id").alias("doc_id"), F.when(few, "de").otherwise("en").alias("lang"),
+        F.when(few, "ja nein und oder " * 5).otherwise(F.concat(F.lit("yes no and or " * 5), "id")).alias("text"))
+    assert list(mixing.word_weights(data, "lang", sampled=100)) == ["de", "en"]
+    got = {r.doc_id: r for r in mixing.mix(data).where("doc_id in (77, 78)").collect()}
+    assert got[77].mix_domains["de"] > 0.9 and got[78].mix_domains["en"] > 0.9 and got[77].mix_rate > 10
+    with pytest.raises(ValueError, match="fr"):
+        mixing.mix(data, targets={"en": 0.9, "fr": 0.1})
+
+
 def test_quality_on_held_out_rows(spark, docs):
     rng = random.Random(1)
     # Made-up good and bad texts.
