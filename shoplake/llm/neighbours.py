@@ -62,6 +62,7 @@ class Tree:
         self.ids, self.vectors = ids, vectors
         self.least = np.array([low[rows].min(0) for rows in self.leaves])
         self.most = np.array([low[rows].max(0) for rows in self.leaves])
+        self.longest = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
 
     def nearest(self, own_id: int, query: np.ndarray, k: int, limit: float) -> tuple[np.ndarray, np.ndarray, int]:
         """(ids, distances, vectors verified) of the k nearest found, ties to smaller ids."""
@@ -72,6 +73,9 @@ class Tree:
         boxes = np.append(boxes[order], np.inf)
         ids, found, seen, opened = np.empty(0, np.int64), np.empty(0), 0, 0
         waiting, gaps = np.empty(0, np.int64), np.empty(0)
+        # Equal vectors may be projected this far apart, since products of matrices round differently.
+        rounding = 4 * len(query) * np.finfo(float).eps * np.linalg.norm(self.projection) * max(self.longest, np.linalg.norm(query))
+        last = 0.0
         while opened < len(order) or len(waiting):
             # Open leaves until the next projected neighbours are known to be the nearest.
             to = min(len(order), 2 * opened + 4)
@@ -83,10 +87,12 @@ class Tree:
             waiting, gaps = waiting[near], gaps[near]
             ready, at = int(np.searchsorted(gaps, boxes[opened], "right")), 0
             while at < ready:
-                if len(found) == k and gaps[at] > limit * found[-1] ** 2:
+                # Never between copies of one vector: the smaller ids may be among the rest.
+                if len(found) == k and np.sqrt(gaps[at]) > max(np.sqrt(limit) * found[-1], last) + rounding:
                     return ids, found, seen
                 rows = waiting[at:min(at + STEP, ready)]
                 at += len(rows)
+                last = np.sqrt(gaps[at - 1])
                 seen += len(rows)
                 gap = self.vectors[rows] - query
                 ids = np.append(ids, self.ids[rows])

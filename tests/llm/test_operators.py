@@ -149,6 +149,15 @@ def test_neighbours(spark):
     assert got[600] == list(range(601, 611))
 
 
+def test_neighbours_among_many_copies(spark):
+    rng = np.random.default_rng(3)
+    copy, far = rng.normal(size=64).tolist(), rng.normal(size=64) * 9
+    rows = [(i, copy) for i in rng.permutation(700).tolist()] + [(1000, far.tolist())]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    got = neighbours.nearest_neighbours(data.where("vec_id in (0, 350, 1000)"), data).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 11)) + list(range(10)) + list(range(10))
+
+
 def test_shards_are_even_and_gapless(spark, empty):
     data = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 5).otherwise(F.xxhash64("id")).alias("key"),
                                     (F.col("id") % 90 + 1).alias("size"))
