@@ -16,32 +16,27 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from shoplake.llm.scratch import partitions, written
 from shoplake.sources import read_table
 
-#: Characters of a paragraph's first piece; each further cut lies four times as far.
-FIRST_PIECE = 32
+#: Characters of a piece, under 63; the last piece of a paragraph may be shorter.
+PIECE = 48
 #: Cells of each of the three tables in a stored fingerprint.
 STORED_CELLS = 8
 
 
 def digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs; null counts as an empty text.
+    """The distinct digests of the pieces of a text's paragraphs; null counts as an empty text.
 
-    The last six bits hold the binary logarithm of the piece's length.
+    A change so touches only the rest of its paragraph, and never the pieces
+    before it.  The last six bits hold the piece's length plus one.
     """
-    def pieces(line: Column) -> Column:
-        last = F.ceil(F.log(4.0, F.greatest(F.length(line), F.lit(FIRST_PIECE)) / FIRST_PIECE)).cast("int")
-        return F.transform(F.sequence(F.lit(0), last), lambda k: piece(line, k))
-
-    def piece(line: Column, k: Column) -> Column:
-        start = F.when(k == 0, 0).otherwise((FIRST_PIECE * F.pow(F.lit(4.0), k - 1)).cast("int"))
-        part = F.substring(line, start + 1, (FIRST_PIECE * F.pow(F.lit(4.0), k)).cast("int") - start)
-        size = F.ceil(F.log2(F.length(part) + F.lit(1.0))).cast("long")
-        return F.xxhash64(part).bitwiseAND(F.lit(-64)).bitwiseOR(size)
-
-    return F.array_distinct(F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), pieces)))
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"[^\\n]{{1,{PIECE}}}"), F.lit(0))
+    # A text without any letter has one empty piece.
+    return F.array_distinct(F.transform(
+        F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit(""))),
+        lambda part: F.xxhash64(part).bitwiseAND(F.lit(-64)).bitwiseOR((F.length(part) + 1).cast("long"))))
 
 
 def _weight(digest: Column) -> Column:
-    return F.pow(F.lit(2.0), digest.bitwiseAND(F.lit(63)))
+    return digest.bitwiseAND(F.lit(63))
 
 
 def _weights(found: str) -> Column:
@@ -99,14 +94,17 @@ def differences(pairs: DataFrame, room: float, rounds: int = 9) -> DataFrame:
     for again in range(rounds):
         table, digest, n = again % 3, F.col("digest"), F.col("n")
         alone = (F.col("table") == table) & (F.abs("n") == 1) & (F.col("check") == _check(digest))
-        # A digest found alone is noted as table 3 and taken out of the other tables.
-        found = F.array(_entry(3, digest, n, digest), *(
+        # The weight of a digest found alone goes to the one cell of table 3; the other tables lose the digest.
+        none = F.lit(0).cast("long")
+        noted = F.struct(F.lit(3).alias("table"), none.alias("place"), _weight(digest).alias("n"),
+                         none.alias("digest"), none.alias("check"))
+        found = F.array(noted, *(
             _entry(t, _place(digest, t, F.col("cells")), -n, digest) for t in range(3) if t != table))
         same = F.array(F.struct("table", "place", "n", "digest", "check"))
         sketch = _summed(sketch.select("id", "cells", F.explode(F.when(alone, found).otherwise(same)).alias("at")))
-    noted = F.col("table") == 3
-    return sketch.groupBy("id").agg(F.sum(F.when(noted, _weight(F.col("digest"))).otherwise(0.0)).alias("differing"),
-                                    F.count_if(~noted).alias("stuck"))
+    weighed = F.col("table") == 3
+    return sketch.groupBy("id").agg(F.sum(F.when(weighed, F.col("n")).otherwise(0)).cast("double").alias("differing"),
+                                    F.count_if(~weighed).alias("stuck"))
 
 
 def likeness(pairs: DataFrame) -> DataFrame:

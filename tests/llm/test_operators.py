@@ -176,6 +176,16 @@ def test_likeness_is_that_of_the_digests(spark):
     assert got == {1: pytest.approx(1 / 3), 2: 1.0, 3: 0.0}
 
 
+def test_likeness_of_half_a_long_paragraph(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join(rng.choice(WORDS) + str(rng.random()) for _ in range(700))
+    rows = [(i, a, a[:len(a) // 2] + text()[:len(a) // 2]) for i, a in enumerate([text(), text()[:250], "é" * 20 + text()[:400]])]
+    pairs = spark.createDataFrame(rows + [(3, None, ""), (4, "\n", "x")], "id long, a string, b string").select(
+        "id", fingerprints.digests(F.col("a")).alias("mine"), fingerprints.digests(F.col("b")).alias("theirs"))
+    got = {r.id: r.near for r in fingerprints.likeness(pairs).collect()}
+    assert got[0] == pytest.approx(1 / 3, abs=0.01) and min(got[1], got[2]) > 0.2 and (got[3], got[4]) == (1, 0)
+
+
 def test_next_text_in_order_of_ids(docs, empty):
     got = fingerprints.with_next_text(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
     texts = [r[1] or "" for r in rows()[:15]]
