@@ -12,8 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,34 +32,58 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Signs that may hide any letter, or stand between letters.
 HIDES, BETWEEN = "*#%?", ".-_*/,'~"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Letters that the language model may have besides; single letters decoded together, and how many of them twice.
+OTHERS, WINDOW, OVERLAP = 60, 200, 100
 #: Log chance of changing a letter, of dropping a sign or a repeated letter; weight of toxic words in the model.
 CHANGED, DROPPED, PRIOR = -1.0, -0.5, 0.3
 
 _EDGE = re.compile(r"^[^\w@$€£*!(|+]+|[^\w@$*!+]+$|([*#$%&!@+~=_.\-])\1+$")
 _SIGNS = re.compile(r"[^\W\d_][^\w\s]*[\d*#%?@$!|+(€£.\-_/,'~]+[^\W\d_]|^[\d@$!|+(€£*][^\W\d_]|[^\W\d_][\d@$!|+(€£*]$|([^\W\d_])\1\1")
+_TWICE, _LONG_RUN = re.compile(r"([^\W\d_])\1"), re.compile(r"(.)\1{3,}", re.DOTALL)
 
 
-def trigram_counts(texts: pa.Array) -> np.ndarray:
-    """Counts of 27 x 27 x 27 successive characters: a to z, and all others as a word's border."""
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8) if len(texts) else np.empty(0, np.uint8)
-    code = np.zeros(256, dtype=np.int64)
-    code[97:123] = code[65:91] = np.arange(1, 27)
-    x = np.concatenate([[0, 0], code[data], [0, 0]])
-    return np.bincount(x[:-2] * 729 + x[1:-1] * 27 + x[2:], minlength=19683)
+def folded(word: str) -> str:
+    """A word without accents."""
+    return word if word.isascii() else "".join(c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c))
 
 
-def corpus_trigrams(docs: DataFrame) -> np.ndarray:
-    """Character trigrams of all texts; the driver gets their 19,683 sums."""
+def alphabet(lexicon: Iterable[str]) -> str:
+    """a to z and the most frequent other letters of the words, without accents."""
+    others = Counter(c for w in lexicon for c in folded(w) if c not in LETTERS and c.isalpha())
+    return LETTERS + "".join(sorted(sorted(others, key=lambda c: (-others[c], c))[:OTHERS]))
+
+
+def codes(letters: str) -> np.ndarray:
+    """The number of each character's letter, from 1; 0 for all others, which are a word's border."""
+    out = np.zeros(0x110000, dtype=np.int64)
+    for i, c in enumerate(letters):
+        out[[ord(c), ord(c.upper()[0])]] = i + 1
+    for c in map(chr, [*range(0xC0, 0x530), *range(0x1E00, 0x2000)]):
+        if c.isalpha() and folded(c) != c:
+            out[ord(c)] = out[ord(folded(c)[0])]
+    return out
+
+
+def trigram_counts(text: str, code: np.ndarray, n: int) -> np.ndarray:
+    """Counts of n x n x n successive letters, by their codes."""
+    x = np.concatenate([[0, 0], code[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)], [0, 0]])
+    return np.bincount((x[:-2] * n + x[1:-1]) * n + x[2:], minlength=n ** 3)
+
+
+def corpus_trigrams(docs: DataFrame, letters: str = LETTERS) -> np.ndarray:
+    """Trigrams of these letters in all texts; the driver gets their sums."""
+    n = len(letters) + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(19683, dtype=np.int64)
+        total, code = np.zeros(n ** 3, dtype=np.int64), codes(letters)
         for batch in batches:
             for _, texts in slices(batch.column("text")):
-                total += trigram_counts(pc.binary_join(pa.array([texts.to_pylist()]), " "))
+                total += trigram_counts(" ".join(t or "" for t in texts.to_pylist()), code, n)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["gram", "n"])
 
     sums = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    out = np.zeros(19683)
+    out = np.zeros(n ** 3)
     for r in sums.collect():
         out[r[0]] = r[1]
     return out
@@ -72,13 +99,23 @@ class Restorer(dict):
 
     def __init__(self, counts: np.ndarray, lexicon: dict[str, float], remembered: int = 500_000):
         super().__init__()
-        own = np.zeros(19683)
-        for word in lexicon:
-            x = [0, 0, *(ord(c) - 96 if c in LETTERS else 0 for c in word), 0]
+        self.letters = alphabet(lexicon)
+        self.codes = {c: i + 1 for i, c in enumerate(self.letters)}
+        n = len(self.letters) + 1
+        own = np.zeros((n, n, n))
+        # Toxicity without accents, and the words by their letters without repeats.
+        self.folded: dict[str, float] = {}
+        self.single: dict[str, list[str]] = {}
+        for word, p in lexicon.items():
+            bare = folded(word)
+            x = [0, 0, *(self.codes.get(c, 0) for c in bare), 0]
             for a, b, c in zip(x, x[1:], x[2:]):
-                own[a * 729 + b * 27 + c] += 1
-        model = sum(part * (m.reshape(27, 27, 27) + 1e-3) / (m.reshape(27, 27, 27) + 1e-3).sum(2, keepdims=True)
-                    for part, m in ((1 - PRIOR, counts), (PRIOR, own)))
+                own[a, b, c] += 1
+            self.folded[bare] = max(p, self.folded.get(bare, 0.0))
+            self.single.setdefault("".join(c for c, _ in groupby(bare)), []).append(bare)
+        self.longest = max(map(len, self.folded), default=0)
+        model = sum(part * (m + 1e-3) / (m + 1e-3).sum(2, keepdims=True)
+                    for part, m in ((1 - PRIOR, counts.reshape(n, n, n)), (PRIOR, own)))
         self.log = np.log(model).tolist()
         self.lexicon, self.remembered = lexicon, remembered
 
@@ -86,34 +123,49 @@ class Restorer(dict):
         """The likeliest letters behind a disguised word."""
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for at, c in enumerate(word):
-            letters = STANDS_FOR.get(c) or (LETTERS if c in HIDES else c if c in LETTERS else "")
-            cost = 0.0 if c in LETTERS else CHANGED
+            letters = STANDS_FOR.get(c) or (self.letters if c in HIDES else c if c.isalpha() else "")
+            cost = 0.0 if c.isalpha() else CHANGED
             skip = DROPPED if c in BETWEEN or c in HIDES or at and c == word[at - 1] else None if letters else 0.0
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, said) in best.items():
                 if skip is not None and score + skip > ahead.get((a, b), (-1e9,))[0]:
                     ahead[a, b] = score + skip, said
                 for letter in letters:
-                    n = ord(letter) - 96
+                    n = self.codes.get(letter, 0)
                     new = score + cost + self.log[a][b][n]
                     if new > ahead.get((b, n), (-1e9,))[0]:
                         ahead[b, n] = new, said + letter
             best = ahead
         return max((score + self.log[a][b][0], said) for (a, b), (score, said) in best.items())[1]
 
+    def disguised(self, word: str) -> float:
+        """Toxicity of the word behind signs and repeated letters."""
+        word = _LONG_RUN.sub(r"\1\1\1", folded(word))
+        # Letters and their stand-ins can only be dropped as repeats, so a word with too many is none of the lexicon.
+        kept = sum((c.isalpha() or c in STANDS_FOR) and c != before for before, c in zip(" " + word, word))
+        return self.folded.get(self.decode(word), 0.0) if kept <= self.longest else 0.0
+
+    def repeated(self, word: str) -> float:
+        """Toxicity of the word that this one is with some letters repeated."""
+        runs = [(c, len(list(same))) for c, same in groupby(folded(word))]
+        return max((self.folded[w] for w in self.single.get("".join(c for c, _ in runs), ())
+                    if all(n >= len(list(same)) for (_, n), (_, same) in zip(runs, groupby(w)))), default=0.0)
+
     def __missing__(self, word: str) -> float:
         bare = plain(word)
         found = self.lexicon.get(bare, 0.0)
-        # Longer strings of signs are keys and numbers, not words.
-        if not found and len(bare) <= 40 and _SIGNS.search(lowered := word.lower()):
-            found = max(self.lexicon.get(self.decode(w), 0.0) for w in {bare, lowered.strip(".,;:?\"'")})
+        if not found and _TWICE.search(bare):
+            found = self.repeated(bare)
+        if not found and _SIGNS.search(lowered := word.lower()):
+            found = max(map(self.disguised, {bare, lowered.strip(".,;:?\"'")}))
         self[word] = found
         return found
 
     def spaced(self, letters: str) -> float:
-        """Toxicity of the worst word in a run of single letters."""
-        said = self.decode(letters.lower()) if len(letters) <= 200 else letters.lower()
-        return max((p for w, p in self.lexicon.items() if w in said), default=0.0)
+        """Toxicity of the worst word in a run of single letters; long runs are decoded in windows that overlap."""
+        letters = _LONG_RUN.sub(r"\1\1\1", folded(letters.lower()))
+        said = " ".join(self.decode(letters[i:i + WINDOW]) for i in range(0, max(1, len(letters) - OVERLAP), WINDOW - OVERLAP))
+        return max((p for w, p in self.folded.items() if w in said), default=0.0)
 
     def scores(self, texts: pa.Array, base: float) -> np.ndarray:
         """Chance that each text is toxic: each toxic word alone may make it so."""
@@ -178,7 +230,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     without toxic words; so do all texts if no labels are given.
     """
     lexicon, share = toxic_words(docs, labels)
-    counts = corpus_trigrams(docs)
+    counts = corpus_trigrams(docs, alphabet(lexicon))
     base = min(share / 2, 0.1)
     memory: list[Restorer] = []
 

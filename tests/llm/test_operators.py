@@ -246,3 +246,13 @@ def test_disguised_words():
     import pyarrow as pa
     scores = restorer.scores(pa.array(["you d i m w i t", "a a a a a", "", "wet stone"], pa.large_string()), 0.05)
     assert scores[0] > 0.8 and scores[1:] == pytest.approx(0.05)
+
+
+def test_words_disguised_at_length():
+    # Made-up insults, as the operator would learn them.
+    lexicon = {"blockhead": 0.9, "dimwit": 0.9, "blödmann": 0.9, "дурень": 0.9}
+    restorer = toxicity.Restorer(np.ones((len(toxicity.alphabet(lexicon)) + 1) ** 3), lexicon)
+    for word in ("dimw" + "i" * 60 + "t", "ddiimmwwiitt", "d" + "." * 50 + "1mwit", "bl0ckh" + "3" * 50 + "ad", "blödm4nn", "bl*dmann", "дур*нь"):
+        assert restorer[word] == 0.9, word
+    assert restorer["dimit"] == restorer["oak" * 40 + "!a"] == restorer["wood"] == 0
+    assert restorer.spaced("thesawcutsoldoak" * 20 + "d1mw1t" + "wetstone" * 20) == 0.9
