@@ -8,28 +8,41 @@ holds a decimal number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _INT_MAX = 2147483647
+#: The mark that follows a whole JSON value.
+END = 7
+
+
+def marked(text: Column | str) -> Column:
+    """An array of what ``text`` holds and the mark {"_end": END}."""
+    return F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit(f',{{"_end":{END}}}]'))
 
 
 def strict_json(text: Column | str, schema: str) -> Column:
     """The one JSON object that ``text`` holds; NULL for anything else, such as text after it.
 
-    As the element of an array the object must end where the text ends.
+    The object is read as the first element of an array and a mark as the second;
+    the mark is only found there if the object ends where the text ends.  The
+    result has the mark's field ``_end`` besides those of ``schema``.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<struct<{schema}>>",
+    found = F.from_json(marked(text), f"array<struct<{schema}, _end: int>>",
                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    return F.when((F.size(found) == 2) & (F.get(found, 1)["_end"] == END), F.get(found, 0))
 
 
 def strict_variant(text: Column | str) -> Column:
     """The one JSON value that ``text`` holds as VARIANT; NULL for anything else, such as text after it."""
-    c = F.col(text) if isinstance(text, str) else text
-    found = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    return F.when(F.try_variant_get(found, "$[1]", "variant").isNull(), F.try_variant_get(found, "$[0]", "variant"))
+    found = F.try_parse_json(marked(text))
+    ended = (F.try_variant_get(found, "$[1]._end", "int") == END) & F.try_variant_get(found, "$[2]", "variant").isNull()
+    return F.when(ended, F.try_variant_get(found, "$[0]", "variant"))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT take JSON objects that repeat a key, which are valid; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def field(v: Column, name: str) -> Column:

@@ -1,9 +1,8 @@
 """The build job: materialise the star schema and the chunk table.
 
-Each table is written as a new version folder below ``out_dir/<table>``;
-readers take the newest complete version, so a failed build leaves the
-previous tables readable.  ``tables`` selects a subset (a targeted
-refresh); the other tables are left untouched.
+Each build goes into a folder of its own, so a failed one leaves the tables of
+the last readable, and nothing is overwritten.  ``tables`` selects a subset (a
+targeted refresh).
 """
 
 from __future__ import annotations
@@ -14,15 +13,17 @@ from pyspark.sql import SparkSession
 
 from shoplake.plans import quality
 from shoplake.plans.manuals import manual_chunks
-from shoplake.streaming.versions import write_version
 
 
 def build(spark: SparkSession, base_dir: str, out_dir: str, tables: Iterable[str] | None = None) -> dict[str, str]:
-    """Write the selected base tables (all by default); returns table -> written version folder."""
+    """Write the selected base tables (all by default) below the new folder ``out_dir``; returns table -> path."""
     frames = dict(quality.base_tables(spark, base_dir))
     frames["manual_chunks"] = manual_chunks(spark, base_dir)
     wanted = list(tables) if tables is not None else list(frames)
     unknown = [t for t in wanted if t not in frames]
     if unknown:
         raise ValueError(f"unknown tables: {', '.join(unknown)}")
-    return {t: write_version(spark, frames[t], f"{out_dir.rstrip('/')}/{t}") for t in wanted}
+    paths = {t: f"{out_dir.rstrip('/')}/{t}" for t in wanted}
+    for t, path in paths.items():
+        frames[t].write.mode("errorifexists").parquet(path)
+    return paths

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from shoplake.functions.text import trim_ws
 from shoplake.plans.manuals import utf8_text
 from shoplake.sources import read_table
 
@@ -107,6 +108,40 @@ def extract_specs_from_datasheets(spark: SparkSession, base_dir: str) -> DataFra
     return extract_from_elements(parse_datasheets(spark, base_dir))
 
 
+#: A parsed datasheet: its models, each with the lines that follow its name.
+PARSED_SCHEMA = "path string, parser_version string, models array<struct<model_name: string, text: string>>"
+
+_SPACE = r"[ \t]*"
+
+
+def _printed(word: str, unit: str) -> F.Column:
+    """The number before ``unit`` in the first line that has it and the word; NULL without one."""
+    found = F.regexp_extract("text", rf"(?m)^(?=.*(?i:{word})).*?{_NUM}{_SPACE}(?:{unit})", 1)
+    return F.nullif(F.regexp_replace(found, ",", "."), F.lit("")).cast("double")
+
+
+def parse_models(files: DataFrame) -> DataFrame:
+    """Datasheet files -> one parsed document each (PARSED_SCHEMA).
+
+    A line "Model: NAME" opens a model, which runs to the next one or the end.
+    Bytes that are not text are skipped.
+    """
+    text = F.regexp_replace(F.translate(utf8_text(F.col("content")), "\ufffd", ""), r"\r\n?", "\n")
+    blocks = F.slice(F.split(text, r"(?m)^Model:"), 2, 1 << 30)
+    model = lambda b: F.struct(trim_ws(F.substring_index(b, "\n", 1)).alias("model_name"), b.alias("text"))
+    return files.select("path", F.lit(PARSER_VERSION).alias("parser_version"), F.transform(blocks, model).alias("models"))
+
+
+def printed_specs(parsed: DataFrame) -> DataFrame:
+    """Parsed documents (PARSED_SCHEMA) -> one row of typed specifications per model."""
+    platform = trim_ws(F.regexp_extract("text", r"(?m)^(?:Battery platform|System|Power source):(.*)$", 1))
+    return parsed.select(F.col("path").alias("source_path"), F.inline("models")).select(
+        "source_path", "model_name", _printed("voltage", r"V\b").alias("voltage_v"), _printed("torque", r"Nm\b").alias("max_torque_nm"),
+        _printed("speed", r"rpm\b|min-1|/min\b").cast("int").alias("no_load_rpm"),
+        _printed("chuck", r"mm\b").alias("chuck_capacity_mm"), _printed("weight", r"kg\b").alias("weight_kg"),
+        F.nullif(platform, F.lit("")).alias("battery_platform"))
+
+
 DATASHEET_LISTING_SQL = """
 SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name, length, octet_length(content) AS content_bytes,
        timezone('UTC', modification_time) AS modification_time FROM datasheets"""

@@ -31,6 +31,12 @@ BASKET_PAYLOAD = (
     "item_name: string, price: double, quantity: int, currency: string>>"
 )
 
+# Top-level texts of page views, and of sign-ups, account selections and deletions.
+PAGE_FIELDS = ["user_id", "ga_session_id", "page_path", "page_title", "page_location", "page_referrer"]
+ACCOUNT_EVENTS = ["sign_up", "account_selected", "account_deleted"]
+ACCOUNT_FIELDS = ["user_id", "account_id", "selection_source", "method", "email", "name_surname", "domain", "first_name",
+                  "surname", "city", "country"]
+
 CART_COLUMNS = ["source_timestamp", "user_id", "cart_id", "product_id", "item_name", "price",
                 "previous_quantity", "new_quantity", "quantity_delta", "cart_action", "currency"]
 
@@ -86,6 +92,23 @@ def decode_basket_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def _texts(raw: DataFrame, names: list[str], *columns: str) -> DataFrame:
+    """The ingest time, ``columns`` and the payload's texts of these names, one row per raw row."""
+    payload = strict_json("eventData", ", ".join(f"{n} string" for n in names))
+    return raw.select(epoch_millis_to_ts(F.col("ingestion_time")).alias("ingest_timestamp"), *columns, payload.alias("p")).select(
+        "ingest_timestamp", *columns, *[F.col(f"p.{n}").alias(n) for n in names])
+
+
+def decode_page_views(raw: DataFrame) -> DataFrame:
+    """page_view rows -> one typed row each; texts are taken as they are."""
+    return _texts(raw.where(F.col("event_name") == "page_view"), PAGE_FIELDS)
+
+
+def decode_account_events(raw: DataFrame) -> DataFrame:
+    """Sign-ups, account selections and account deletions -> one typed row each."""
+    return _texts(raw.where(F.col("event_name").isin(ACCOUNT_EVENTS)), ACCOUNT_FIELDS, "event_name")
+
+
 def raw_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw click-event table with its declared schema."""
     return read_table(spark, base_dir, "gtm_events")
@@ -106,6 +129,16 @@ def basket_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_basket_events(raw_events(spark, base_dir))
 
 
+def page_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded page views (batch form of the streaming table)."""
+    return decode_page_views(raw_events(spark, base_dir))
+
+
+def account_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded account events (batch form of the streaming table)."""
+    return decode_account_events(raw_events(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the decoders, over gtm_events.  JSON
 # typing mirrors the decoders: strings take any JSON scalar's text, doubles
@@ -157,6 +190,19 @@ DECODE_VIEW_ITEMS_SQL = EVENT_VIEW_ITEM_SQL
 DECODE_ADD_TO_CART_SQL = EVENT_ADD_TO_CART_SQL
 
 
+def _texts_sql(names: list[str]) -> str:
+    return ", ".join(f"{_js(n)} AS {n}" for n in names)
+
+
+DECODE_PAGE_VIEWS_SQL = f"""
+SELECT epoch_ms(ingestion_time) AS ingest_timestamp, {_texts_sql(PAGE_FIELDS)}
+FROM gtm_events WHERE event_name = 'page_view'"""
+
+DECODE_ACCOUNT_EVENTS_SQL = f"""
+SELECT epoch_ms(ingestion_time) AS ingest_timestamp, event_name, {_texts_sql(ACCOUNT_FIELDS)}
+FROM gtm_events WHERE event_name IN ('sign_up', 'account_selected', 'account_deleted')"""
+
+
 def _item(field: str) -> str:
     return f"json_extract_string(item, '$.{field}')"
 

@@ -3,8 +3,8 @@
 A post carries the event name, the event parameters as a JSON object
 (GA4-style, possibly with an ``ecommerce`` object) and the request headers
 as a map with lower-case names.  The job builds the 8-column raw envelope
-row and the payload: the parameters flattened (``ecommerce`` keys merged
-under the top level, top-level keys win), overlaid on envelope keys derived
+row and the payload: the parameters, with the keys of ``ecommerce`` also at the top
+level (where top-level keys win), overlaid on envelope keys derived
 from the headers (the parameters win on a clash, except that they may not
 set event_name or timestamp).  Everything is expressed with map and JSON
 functions, one pass, no shuffle; the raw table is appended to.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplake.functions.variant import END, marked
 from shoplake.sources import read_table
 from shoplake.sources.schemas import GTM_EVENTS
 
@@ -79,11 +80,12 @@ def envelope_rows(posts: DataFrame) -> DataFrame:
     Intermediate maps are staged as columns so each is computed once per
     row (the parameters are parsed once, not once per use).
     """
-    parsed = F.from_json(F.concat(F.lit("["), "params", F.lit("]")), "array<map<string,variant>>",
+    parsed = F.from_json(marked("params"), "array<map<string,variant>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    staged = posts.withColumn("_all", parsed).where((F.size("_all") == 1) & F.get("_all", 0).isNotNull()) \
+    staged = posts.withColumn("_all", parsed).where(
+        (F.size("_all") == 2) & F.get("_all", 0).isNotNull() & (F.try_variant_get(F.get("_all", 1)["_end"], "$", "int") == END)) \
         .withColumn("_params", F.get("_all", 0))
-    staged = staged.withColumn("_top", F.map_filter("_params", lambda k, v: k != "ecommerce")) \
+    staged = staged.withColumn("_top", F.col("_params")) \
         .withColumn("_eco", F.from_json(F.to_json(F.col("_params")["ecommerce"]), "map<string,variant>"))
     staged = staged.withColumn("_flat", F.when(F.col("_eco").isNull(), F.col("_top")).otherwise(F.map_concat(
         F.map_filter("_eco", lambda k, v: ~F.array_contains(F.map_keys("_top"), k)), F.col("_top"))))
@@ -96,6 +98,9 @@ def envelope_rows(posts: DataFrame) -> DataFrame:
     lang = F.coalesce(F.nullif(F.trim("language"), F.lit("")),
                       F.nullif(F.trim(F.get(F.split(_header(ACCEPT_LANGUAGE), ","), 0)), F.lit("")))
     address = F.coalesce(first_hop_ip(), F.col("client_host"))
+    # A location in the parameters replaces that of the headers.
+    region = F.when(F.array_contains(keys, F.lit("event_location")), F.try_variant_get(
+        F.col("_overlay")["event_location"], "$.country", "string")).otherwise(country)
     natural_key = F.to_json(F.struct(*posts.columns))
     seconds = (millis / 1000).cast("long").cast("string")
     envelope_fields = {
@@ -118,7 +123,7 @@ def envelope_rows(posts: DataFrame) -> DataFrame:
     return staged.select(
         millis.alias("ingestion_time"), F.col("container_id").alias("gtm_container_id"), "event_name",
         page_path(page).alias("request_path"), F.lit("POST").alias("request_method"),
-        F.lit("").alias("query_string"), country.alias("visitor_region"), payload.alias("eventData"),
+        F.lit("").alias("query_string"), region.alias("visitor_region"), payload.alias("eventData"),
     ).select(*[F.col(f.name).cast(f.dataType) for f in GTM_EVENTS.fields])
 
 

@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.keys import stable_chunk_id
 from shoplake.functions.text import trim_ws, word_count
-from shoplake.functions.variant import strict_variant
+from shoplake.functions.variant import allow_repeated_keys, strict_variant
+from shoplake.operators.cdc import current_state, snapshot_diff
+from shoplake.session import new_folder
 from shoplake.sources import read_table
 
 CHUNK_COLUMNS = ["chunk_id", "chunk_to_retrieve", "chunk_to_embed", "source_path"]
+#: A change of the published chunk table, with the number of the version that brought it.
+CHUNK_FEED = "chunk_id string, chunk_to_retrieve string, chunk_to_embed string, source_path string, change_type string, version long"
 
 
 def preparation_failed(doc: F.Column) -> F.Column:
@@ -27,6 +31,7 @@ def preparation_failed(doc: F.Column) -> F.Column:
 
 def chunks_from_prepared(prepared: DataFrame) -> DataFrame:
     """prepared_manuals rows -> manual_chunks rows (failed documents give none)."""
+    allow_repeated_keys(prepared.sparkSession)
     doc = strict_variant("search_document")
     ok = prepared.select("source_path", doc.alias("doc")).where(~preparation_failed(F.col("doc")))
     contents = F.try_variant_get(F.col("doc"), "$.document.contents", "array<variant>")
@@ -45,26 +50,58 @@ def manual_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     return chunks_from_prepared(read_table(spark, base_dir, "prepared_manuals"))
 
 
-def write_manual_chunks(spark: SparkSession, base_dir: str, table_dir: str) -> str:
-    """Replace the chunk table at ``table_dir`` (a new version folder; readers see whole versions).
+def publish_chunks(chunks: DataFrame, table: str) -> None:
+    """Make ``chunks`` the next version of the chunk table in folder ``table``.
 
-    Returns the folder of the written version.  The change feed between two
-    versions is :func:`shoplake.plans.search.chunk_changes`.
+    The table is its own change feed: each version appends the rows that turn the
+    one before into it (see CHUNK_FEED), and readers keep the latest of each chunk.
+    A stream over the folder follows the changes.  Equal versions append nothing.
     """
-    from shoplake.streaming.versions import write_version
-    return write_version(spark, manual_chunks(spark, base_dir), table_dir)
+    spark = chunks.sparkSession
+    feed = chunk_feed(spark, table)
+    version = (feed.agg(F.max("version")).first()[0] or 0) + 1
+    changes = snapshot_diff(published_chunks(spark, table), chunks, CHUNK_COLUMNS[:1], CHUNK_COLUMNS[1:])
+    changes.withColumn("version", F.lit(version).cast("long")).select(feed.columns).write.mode("append").parquet(table)
 
 
-def clone_manual_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows an independent copy of the chunk table holds (equal to manual_chunks)."""
-    return manual_chunks(spark, base_dir)
+def chunk_feed(spark: SparkSession, table: str) -> DataFrame:
+    """All changes of a published chunk table; none if it was never published."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], CHUNK_FEED)
+    return spark.read.schema(CHUNK_FEED).parquet(table)
+
+
+def published_chunks(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of a published chunk table."""
+    return current_state(chunk_feed(spark, table), CHUNK_COLUMNS[:1], "version", "change_type").select(CHUNK_COLUMNS)
+
+
+def follow_chunks(spark: SparkSession, table: str) -> DataFrame:
+    """The changes of a published chunk table as a stream."""
+    return spark.readStream.schema(CHUNK_FEED).parquet(table)
 
 
-def write_chunk_copies(spark: SparkSession, source_version: str, copy_dirs: list[str]) -> list[str]:
-    """Deep-copy a chunk table version into independent tables, one version folder each."""
-    from shoplake.streaming.versions import write_version
-    rows = spark.read.parquet(source_version)
-    return [write_version(spark, rows, d) for d in copy_dirs]
+def manual_chunk_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the previous and the current preparation, and return the changes between them."""
+    table = new_folder(spark, "manual-chunks")
+    for prepared in ("prepared_manuals_previous", "prepared_manuals"):
+        publish_chunks(chunks_from_prepared(read_table(spark, base_dir, prepared)), table)
+    return chunk_feed(spark, table).where("version = 2").select("chunk_id", "change_type", *CHUNK_COLUMNS[1:])
+
+
+def clone_chunks(spark: SparkSession, table: str, copies: list[str]) -> None:
+    """Publish the newest version of ``table`` in each folder of ``copies``, which from then on have feeds of their own."""
+    for copy in copies:
+        publish_chunks(published_chunks(spark, table), copy)
+
+
+def clone_manual_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the chunk table, copy it twice, and return the rows of the last copy."""
+    table, *copies = (new_folder(spark, name) for name in ("manual-chunks", "copy-a", "copy-b"))
+    publish_chunks(manual_chunks(spark, base_dir), table)
+    clone_chunks(spark, table, copies)
+    return published_chunks(spark, copies[-1])
 
 
 def utf8_text(content: F.Column) -> F.Column:

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplake.functions.variant import strict_variant
+from shoplake.functions.variant import allow_repeated_keys, strict_variant
 from shoplake.plans import decode, star
 from shoplake.plans.decode import EVENT_CTES_SQL
 from shoplake.plans.manuals import MANUAL_CHUNKS_SQL, manual_chunks, preparation_failed
@@ -182,6 +182,7 @@ def document_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     spec_docs = ext.agg(F.count(F.lit(1)).alias("documents"),
                         F.count_if(F.col("error_status").isNotNull()).alias("failed"))
     spec_rows = product_specs(spark, base_dir).agg(F.count(F.lit(1)).alias("produced"))
+    allow_repeated_keys(spark)
     doc = strict_variant("search_document")
     man_docs = prep.agg(F.count(F.lit(1)).alias("documents"), F.count_if(preparation_failed(doc)).alias("failed"))
     man_rows = manual_chunks(spark, base_dir).agg(F.count(F.lit(1)).alias("produced"))

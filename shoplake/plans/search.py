@@ -5,7 +5,7 @@ Keyword search is an inverted-index join: question tokens join chunk
 postings on the token, scores are summed per (question, chunk) and the
 best five kept per question with a window partitioned by question.
 
-Embeddings are signed feature-hashing TF-IDF vectors (a fixed number of
+Embeddings are signed feature-hashing vectors (a fixed number of
 dimensions, L2-normalised), computed with Spark expressions only, so any
 chunk or question is embedded the same way on any executor.  Vector and
 hybrid search use the blocked exact top-k operator.
@@ -13,12 +13,13 @@ hybrid search use the blocked exact top-k operator.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.text import ascii_words, unicode_tokens
-from shoplake.operators.cdc import snapshot_diff
 from shoplake.operators.knn import top_k_blocked
-from shoplake.plans.manuals import manual_chunks
+from shoplake.plans.manuals import CHUNK_COLUMNS, chunks_from_prepared, manual_chunks
 from shoplake.session import materialise
 from shoplake.sources import read_table
 
@@ -32,11 +33,6 @@ MANUAL_WORDS = ["how", "safety", "maintain", "maintenance", "error", "repair", "
 EMBED_DIM = 256
 
 
-def _chunk_ids(chunks: DataFrame) -> DataFrame:
-    """Numeric surrogate (xxhash64 of chunk_id) for the vector operator; chunk_id stays the key."""
-    return chunks.withColumn("_cid", F.xxhash64("chunk_id"))
-
-
 def _postings(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(chunk_id, token, tf) postings and (chunk_id, dl) lengths of the chunk texts."""
     toks = chunks.select("chunk_id", F.explode(unicode_tokens(F.coalesce("chunk_to_embed", F.lit("")))).alias("token"))
@@ -76,23 +72,25 @@ def bm25_manual_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return bm25_search(materialise(manual_chunks(spark, base_dir)), read_table(spark, base_dir, "questions"))
 
 
-def hashed_tfidf(docs: DataFrame, id_col: str, text_col: str, idf: DataFrame, idf_unseen: F.Column | float,
-                 dim: int = EMBED_DIM) -> DataFrame:
-    """(id, vec) signed feature-hashing TF-IDF vectors, L2-normalised; texts without tokens get none.
+def hashed_vectors(docs: DataFrame, id_col: str, text_col: str, dim: int = EMBED_DIM, idf: DataFrame | None = None,
+                   idf_unseen: F.Column | float = 1.0) -> DataFrame:
+    """(id, vec) signed feature-hashing vectors, L2-normalised; texts without tokens get none.
 
-    A token adds sign(token) * (1 + ln tf) * idf(token) to dimension
-    hash(token) mod dim; ``idf`` is (token, idf) of the corpus and tokens
-    it lacks weigh ``idf_unseen``.  Per document at most ``dim`` entries are
+    A token adds sign(token) * (1 + ln tf) to dimension hash(token) mod dim, so a
+    vector depends on its own text alone.  With ``idf`` (token, idf) each token also
+    counts by its weight, and tokens without one by ``idf_unseen``.  Per document at most ``dim`` entries are
     gathered, so the vector build never holds more than one document's
     dimensions at a time.
     """
     toks = docs.select(id_col, F.explode(unicode_tokens(F.col(text_col))).alias("token"))
     tf = toks.groupBy(id_col, "token").agg(F.count(F.lit(1)).alias("tf"))
     sign = F.when(F.pmod(F.xxhash64(F.concat(F.lit("sign:"), "token")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    weighted = tf.join(idf.select("token", "idf"), "token", "left").select(
-        id_col, F.pmod(F.xxhash64("token"), F.lit(dim)).cast("int").alias("_i"),
-        (sign * (F.lit(1.0) + F.log("tf")) * F.coalesce(
-            F.col("idf"), idf_unseen if isinstance(idf_unseen, F.Column) else F.lit(idf_unseen))).alias("_w"))
+    weight = F.lit(1.0)
+    if idf is not None:
+        tf = tf.join(idf.select("token", "idf"), "token", "left")
+        weight = F.coalesce(F.col("idf"), idf_unseen if isinstance(idf_unseen, F.Column) else F.lit(idf_unseen))
+    weighted = tf.select(id_col, F.pmod(F.xxhash64("token"), F.lit(dim)).cast("int").alias("_i"),
+                         (sign * (F.lit(1.0) + F.log("tf")) * weight).alias("_w"))
     per_dim = weighted.groupBy(id_col, "_i").agg(F.sum("_w").alias("_w"))
     sparse = per_dim.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_w"))).alias("_m"))
     dense = sparse.select(id_col, F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
@@ -114,9 +112,8 @@ def corpus_idf(chunks: DataFrame) -> tuple[DataFrame, F.Column]:
 
 
 def embed_chunks(chunks: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
-    """(chunk_id, vec) embeddings of the chunks' embedding texts."""
-    idf, unseen = corpus_idf(chunks)
-    return hashed_tfidf(chunks, "chunk_id", "chunk_to_embed", idf, unseen, dim)
+    """(chunk_id, vec) embeddings of the chunks' embedding texts, each independent of all other chunks."""
+    return hashed_vectors(chunks, "chunk_id", "chunk_to_embed", dim)
 
 
 def embed_manual_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +124,9 @@ def embed_manual_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
 def _vector_candidates(chunks: DataFrame, questions: DataFrame, k: int, bonus: DataFrame | None,
                        sim_weight: float, bonus_weight: float) -> DataFrame:
     idf, unseen = corpus_idf(chunks)
-    cvec = hashed_tfidf(chunks, "chunk_id", "chunk_to_embed", idf, unseen)
-    qvec = hashed_tfidf(questions, "question_id", "text", idf, unseen)
+    # How rare a word is among the chunks counts on the side of the question.
+    cvec = embed_chunks(chunks)
+    qvec = hashed_vectors(questions, "question_id", "text", idf=idf, idf_unseen=unseen)
     corpus = cvec.select(F.xxhash64("chunk_id").alias("id"), "vec")
     queries = qvec.select(F.col("question_id").alias("id"), "vec")
     b = None
@@ -143,7 +141,7 @@ def _vector_candidates(chunks: DataFrame, questions: DataFrame, k: int, bonus: D
 
 
 def vector_search(chunks: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k chunks per question by cosine similarity of hashed TF-IDF embeddings."""
+    """Top-k chunks per question by cosine similarity of hashed embeddings."""
     top = _vector_candidates(chunks, questions, k, None, 1.0, 0.0)
     return top.select("question_id", "chunk_id", "source_path", F.col("similarity").alias("score"), "rank")
 
@@ -191,29 +189,13 @@ def route_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     return route(read_table(spark, base_dir, "questions"))
 
 
-def question_evidence(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Evidence per question: its route, the top manual passages (for manual-routed
-    questions) and the analytics datasets it points at (for analytics-routed ones).
-
-    One row per (question, evidence item): kind 'passage' rows carry the
-    chunk text and source path from hybrid search; kind 'dataset' rows name
-    the analytics dataset whose keyword the question contains.
-    """
+def passage_evidence(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The best manual passages for each question routed to the manuals, with source path and score."""
     questions = read_table(spark, base_dir, "questions")
-    routes = route(questions)
-    manual_q = questions.join(routes.where("manuals").select("question_id"), "question_id", "left_semi")
-    passages = hybrid_search(materialise(manual_chunks(spark, base_dir)), manual_q, k).select(
+    asked = questions.join(route(questions).where("manuals").select("question_id"), "question_id", "left_semi")
+    return hybrid_search(materialise(manual_chunks(spark, base_dir)), asked, k).select(
         "question_id", F.lit("passage").alias("kind"), "rank", F.col("chunk_id").alias("ref"),
         "source_path", F.col("chunk_to_retrieve").alias("text"), "score")
-    words = questions.select("question_id", F.explode(F.array_distinct(ascii_words(F.col("text")))).alias("w"))
-    datasets = spark.createDataFrame(list(DATASET_BY_WORD.items()), "w string, dataset string")
-    analytic = words.join(routes.where("analytics").select("question_id"), "question_id", "left_semi") \
-        .join(F.broadcast(datasets), "w").select("question_id", "dataset").distinct()
-    rank = F.row_number().over(Window.partitionBy("question_id").orderBy("dataset")).cast("int")
-    refs = analytic.select("question_id", F.lit("dataset").alias("kind"), rank.alias("rank"),
-                           F.col("dataset").alias("ref"), F.lit(None).cast("string").alias("source_path"),
-                           F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("score"))
-    return passages.unionByName(refs)
 
 
 # Analytics dataset answering questions that contain each routing word.
@@ -224,64 +206,77 @@ DATASET_BY_WORD = {
 }
 
 
-def chunk_changes(old_chunks: DataFrame, new_chunks: DataFrame) -> DataFrame:
-    """Change feed between two versions of the chunk table (insert/update/delete by chunk_id)."""
-    return snapshot_diff(old_chunks, new_chunks, ["chunk_id"], ["chunk_to_retrieve", "chunk_to_embed", "source_path"])
+def index_chunks(chunks: DataFrame) -> DataFrame:
+    """A vector index built afresh: the chunks with their ``embedding``, null for those without words."""
+    return chunks.select(CHUNK_COLUMNS).join(embed_chunks(chunks).withColumnRenamed("vec", "embedding"), "chunk_id", "left")
 
 
-def sync_index(old_index: DataFrame | None, old_chunks: DataFrame, new_chunks: DataFrame) -> DataFrame:
-    """New vector index from the old one and the chunk change feed.
+def sync_index(index: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``index`` (see index_chunks) brought to ``chunks``, with ``embedded_now``.
 
-    Only inserted and updated chunks are embedded again; deleted chunks
-    leave; unchanged chunks keep their vectors.  (IDF weights come from the
-    new corpus.)
+    Only chunks that the index lacks, or holds with another text to embed, are
+    embedded; others keep their vector and take over what else has changed.
+    Chunks that are gone leave the index.
     """
-    changes = chunk_changes(old_chunks, new_chunks)
-    touched = changes.where(F.col("change_type").isin("insert", "update_postimage")).select("chunk_id")
-    gone = changes.where(F.col("change_type").isin("delete", "update_preimage")).select("chunk_id")
-    fresh = embed_chunks(new_chunks.join(touched, "chunk_id", "left_semi")) if old_index is not None \
-        else embed_chunks(new_chunks)
-    if old_index is None:
-        return fresh.select("chunk_id", "vec")
-    kept = old_index.join(gone, "chunk_id", "left_anti").join(touched, "chunk_id", "left_anti")
-    return kept.select("chunk_id", "vec").unionByName(fresh.select("chunk_id", "vec"))
+    old = index.select("chunk_id", F.struct(F.col("chunk_to_embed").alias("text"), "embedding").alias("_old"))
+    found = chunks.select(CHUNK_COLUMNS).join(old, "chunk_id", "left")
+    same = F.col("_old").isNotNull() & F.col("_old.text").eqNullSafe(F.col("chunk_to_embed"))
+    kept = found.where(same).select(*CHUNK_COLUMNS, F.col("_old.embedding").alias("embedding"), F.lit(False).alias("embedded_now"))
+    return kept.unionByName(index_chunks(found.where(~same)).withColumn("embedded_now", F.lit(True)))
 
 
 def manual_index_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The vector index after syncing the current chunk table into an empty index.
-
-    ``sync_index`` does the same between any two stored versions of the
-    chunk table, re-embedding only what changed.
-    """
-    chunks = manual_chunks(spark, base_dir)
-    empty = spark.createDataFrame([], chunks.schema)
-    return sync_index(None, empty, chunks)
+    """The search index over the previous preparation of the manuals, synced to the current one."""
+    index = materialise(index_chunks(chunks_from_prepared(read_table(spark, base_dir, "prepared_manuals_previous"))))
+    return sync_index(index, materialise(manual_chunks(spark, base_dir))).select(
+        "chunk_id", "chunk_to_retrieve", "source_path", "embedding", "embedded_now")
 
 
 def knowledge_source_plan(desired: DataFrame, registered: DataFrame) -> DataFrame:
-    """Reconcile desired document sources with registered ones by path.
+    """What to do with each registered source and each desired folder.
 
-    Steps: 'create' for desired paths not registered, 'keep' for paths in
-    both, 'prune' for registered paths no longer desired.  ``step_order``
-    puts creations before prunings so the assistant never loses all sources.
+    ``desired`` has distinct paths, ``registered`` (source_id, path).  A source is
+    kept if its path is desired and deleted otherwise; a desired path that no source
+    has is created.  Null paths are sources of another kind and left alone.
     """
-    d = desired.select("path").distinct().withColumn("_want", F.lit(True))
-    r = registered.select("path").distinct().withColumn("_have", F.lit(True))
-    j = d.join(r, "path", "full_outer")
-    step = F.when(F.col("_have").isNull(), "create").when(F.col("_want").isNull(), "prune").otherwise("keep")
-    order = F.when(step == "create", 1).when(step == "keep", 2).otherwise(3)
-    return j.select("path", step.alias("step"), order.alias("step_order"))
+    sources = registered.where(F.col("path").isNotNull()).withColumn("_have", F.lit(True))
+    both = desired.withColumn("_want", F.lit(True)).join(sources, "path", "full_outer")
+    action = F.when(F.col("_have").isNull(), "create").when(F.col("_want").isNull(), "delete").otherwise("keep")
+    return both.select("source_id", "path", action.alias("action"))
 
 
 def knowledge_source_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sources to create, keep and prune for a first registration: desired = the folders
-    holding manuals now, registered = none yet (so every folder is created)."""
-    manuals = read_table(spark, base_dir, "manuals")
-    folder = F.regexp_extract("source_path", r"^(.*)/[^/]*$", 1)
-    desired = manuals.select(folder.alias("path")).distinct()
-    registered = spark.createDataFrame([], "path string")
-    return knowledge_source_plan(desired, registered)
+    """The plan that leaves exactly the folders of the current manuals registered."""
+    folder = F.regexp_extract("source_path", "^(?s)(.*/)?", 1)
+    desired = read_table(spark, base_dir, "manuals").select(folder.alias("path")).distinct()
+    return knowledge_source_plan(desired, read_table(spark, base_dir, "registered_sources"))
+
 
+def carry_out_source_plan(plan: DataFrame, create: Callable[[str], None], index: Callable[[str], None],
+                          delete: Callable[[str], None]) -> None:
+    """Apply a source plan: create what is missing, index all desired folders again, and only then delete.
+
+    So the assistant never lacks a source.  ``create`` and ``index`` take a folder,
+    ``delete`` a source id.  The plan has one row per source, which the service that
+    holds them lists as well.
+    """
+    steps = {"create": [], "keep": [], "delete": []}
+    for row in plan.orderBy("path", "source_id").toLocalIterator():
+        steps[row.action].append(row)
+    for row in steps["create"]:
+        create(row.path)
+    for path in sorted({row.path for row in steps["create"] + steps["keep"]}):
+        index(path)
+    for row in steps["delete"]:
+        delete(row.source_id)
+
+
+KNOWLEDGE_SOURCE_SYNC_SQL = """
+WITH want AS (SELECT DISTINCT regexp_extract(source_path, '^(.*/)?', 1) AS path FROM manuals)
+SELECT source_id, path, CASE WHEN path IN (SELECT path FROM want) THEN 'keep' ELSE 'delete' END AS action
+FROM registered_sources WHERE path IS NOT NULL
+UNION ALL
+SELECT NULL, path, 'create' FROM want WHERE path NOT IN (SELECT path FROM registered_sources WHERE path IS NOT NULL)"""
 
 ROUTE_QUESTIONS_SQL = f"""
 SELECT question_id,

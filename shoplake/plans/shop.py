@@ -241,38 +241,6 @@ def delete_purchases(purchases: DataFrame, lines: DataFrame, purchase_ids: DataF
     return purchases.join(ids, "id", "left_anti"), lines_out
 
 
-def catalog_sync_plan(desired: DataFrame, existing: DataFrame) -> DataFrame:
-    """Desired catalogue vs existing products matched by name: insert / update / delete / keep.
-
-    Both sides have (name, category, price_eur); an update is a difference in
-    category or price (NULL equals NULL).
-    """
-    d = desired.select("name", F.col("category").alias("_dc"), F.col("price_eur").alias("_dp"), F.lit(1).alias("_d"))
-    e = existing.select("name", F.col("category").alias("_ec"), F.col("price_eur").alias("_ep"), F.lit(1).alias("_e"))
-    j = d.join(e, "name", "full_outer")
-    action = (F.when(F.col("_e").isNull(), "insert").when(F.col("_d").isNull(), "delete")
-              .when(~F.col("_dc").eqNullSafe(F.col("_ec")) | ~F.col("_dp").eqNullSafe(F.col("_ep")), "update")
-              .otherwise("keep"))
-    return j.select("name", action.alias("action"),
-                    F.coalesce("_dc", "_ec").alias("category"), F.coalesce("_dp", "_ep").alias("price_eur"))
-
-
-def accounts_to_insert(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """Candidate accounts to insert: id not present yet and e-mail not taken by another account.
-
-    Of several candidates with one id or one e-mail address, the one with the smallest id goes in.
-    """
-    new_ids = candidates.join(existing.select("id"), "id", "left_anti")
-    taken = existing.select(F.lower(trim_ws(F.col("email"))).alias("_mail"), F.col("id").alias("_owner"))
-    clash = new_ids.join(taken, (F.lower(trim_ws(F.col("email"))) == F.col("_mail")) & (F.col("id") != F.col("_owner")),
-                         "left_semi")
-    free = new_ids.join(clash.select("id"), "id", "left_anti").dropDuplicates(["id"]).withColumn(
-        "_mail", F.lower(trim_ws(F.col("email"))))
-    first = free.where(F.col("_mail").isNotNull()).groupBy("_mail").agg(F.min("id").alias("id")).select("id")
-    return free.where(F.col("_mail").isNull()).unionByName(
-        free.where(F.col("_mail").isNotNull()).join(first, "id", "left_semi")).drop("_mail")
-
-
 def ga4_items(lines: DataFrame) -> DataFrame:
     """Purchase lines -> one GA4 item array and value per purchase (value = sum of price x quantity)."""
     item = F.struct(F.col("product_id").alias("item_id"), F.col("name_snapshot").alias("item_name"),

@@ -19,6 +19,7 @@ SPEC_COLUMNS = ["source_path", "model_name", "voltage_v", "max_torque_nm", "no_l
 
 def specs_from_extractions(extractions: DataFrame) -> DataFrame:
     """spec_extractions rows -> idp_product_specs rows (one per extracted model)."""
+    V.allow_repeated_keys(extractions.sparkSession)
     ok = extractions.where(F.col("error_status").isNull())
     doc = V.strict_variant("response")
     specs = F.try_variant_get(doc, "$.response.specs", "array<variant>")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from
 # runtime sizes (a join side is broadcast only after its measured size is
@@ -50,13 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def materialise(df):
-    """Cut the lineage of an expensive intermediate result that several stages reuse.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder for tables of one run, below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write the rows of an intermediate result that several stages reuse, and read them back.
 
-    With a shared checkpoint folder configured (spark.checkpoint.dir) the
-    rows are written there once and read back; without one the plan is
-    returned unchanged and recomputed where used.
+    They are written below the shared checkpoint folder, so a lost executor
+    costs no recomputation.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    path = new_folder(spark, "rows")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -78,6 +78,17 @@ QUESTIONS = _struct(
     ("question_id", LongType()), ("asked_at", TimestampType()),
     ("user_id", StringType()), ("text", StringType()),
 )
+REGISTERED_SOURCES = _struct(
+    ("source_id", StringType()), ("path", StringType()), ("registered_at", TimestampType()),
+)
+
+# The products and accounts that the shop should have; a record holds one of the two.
+SHOP_SEED = _struct(
+    ("seed_no", LongType()),
+    ("product", _struct(*[(f.name, f.dataType) for f in LB_PRODUCTS_HISTORY.fields if f.name in (
+        "name", "description", "price_eur", "image_url", "long_description")])),
+    ("account", _struct(*[(f.name, f.dataType) for f in LB_ACCOUNTS_HISTORY.fields if not f.name.startswith("_")])),
+)
 EMBEDDINGS = _struct(
     ("vec_id", LongType()), ("embedding", ArrayType(FloatType())), ("label", IntegerType()),
 )
@@ -94,6 +105,9 @@ BY_NAME = {
     "spec_extractions": SPEC_EXTRACTIONS,
     "manuals": MANUALS,
     "prepared_manuals": PREPARED_MANUALS,
+    "prepared_manuals_previous": PREPARED_MANUALS,
+    "registered_sources": REGISTERED_SOURCES,
+    "shop_seed": SHOP_SEED,
     "questions": QUESTIONS,
     "embeddings": EMBEDDINGS,
 }

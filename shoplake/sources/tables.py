@@ -23,3 +23,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a raw table as a stream: each of its files once, whenever it arrives."""
+    # As a pattern, the path may be one file as well as a folder.
+    return spark.readStream.schema(BY_NAME[name]).parquet(table_path(base_dir, f"{{{name}}}"))

@@ -1,135 +1,54 @@
-"""Streaming SCD type 1: change logs upserted into current-state tables.
-
-Each micro-batch of change rows is reduced to its winning change per key
-(the same aggregation as the batch collapse) and merged with the stored
-state by highest sequence.  The stored state keeps delete winners as
-tombstones, so a late, older row can never revive a deleted key, and an
-insert with a higher sequence after a delete brings it back.  Reading the
-current table filters tombstones out.
-
-The state is split into buckets by a hash of the key.  A micro-batch
-rewrites only the buckets its keys fall into: it reads their newest
-versions, merges, and writes version ``batch_id + 1`` holding just those
-buckets (one partitioned write).  Readers take, per bucket, the newest
-complete version.  Cost per batch therefore follows the touched part of the
-state, not its whole size.  A replayed batch whose version is already
-complete is skipped, so a restart after a failure gives the same rows.
-Versions written earlier in the same run are removed once every bucket they
-hold has a newer version.
+"""Streaming SCD type 1: change logs followed into current-state tables.
+
+Each micro-batch of change rows is reduced to its winning change per key (the same
+aggregation as the batch collapse) and appended to a Parquet table.  Readers keep the
+latest change of each key.  Deletes stay in the table, so a late, older row can never
+revive a deleted key.  A batch that comes again after a failure appends the same
+changes once more, which alters nothing that readers see.  Now and then ``compact``
+writes the latest changes to a new table, which the next run continues.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoplake.operators.cdc import CHANGE_TYPE, DELETE, latest_changes
-from shoplake.streaming import versions
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def merge_state(state: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch of change rows into stored state rows (winning change per key, tombstones kept)."""
-    winners = latest_changes(batch, keys).drop("_deleted")
-    if state is None:
-        return winners
-    both = state.unionByName(winners)
-    return latest_changes(both, keys).drop("_deleted")
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def bucket_folders(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """Newest complete folder of every bucket of a bucketed state table."""
-    latest: dict[int, str] = {}
-    for number in versions.complete_versions(spark, table_dir):
-        vpath = versions.complete_path(spark, table_dir, number)
-        root, fs = _fs(spark, vpath)
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(f"{BUCKET}="):
-                latest[int(name.split("=", 1)[1])] = f"{vpath}/{name}"
-    return latest
-
-
-def read_state(spark: SparkSession, table_dir: str, only: set[int] | None = None) -> DataFrame | None:
-    """State rows (tombstones included) of all buckets, or of the buckets in ``only``."""
-    folders = bucket_folders(spark, table_dir)
-    paths = [p for b, p in sorted(folders.items()) if only is None or b in only]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths)
-
-
-def _upsert(table_dir: str, keys: Sequence[str], buckets: int, written: dict[str, set[int]]):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Changes are ordered by their own sequence, so a batch that comes again does no
-        # harm; batch numbers start anew with each checkpoint and say nothing.
-        number = max(versions.complete_versions(spark, table_dir), default=0) + 1
-        winners = latest_changes(batch, keys).drop("_deleted")
-        touched = {r[0] for r in winners.select(bucket_of(keys, buckets)).distinct().collect()}
-        if not touched:
-            return
-        prev = read_state(spark, table_dir, touched)
-        merged = merge_state(prev, winners, keys) if prev is not None else winners
-        path = versions.write_version(spark, merged.withColumn(BUCKET, bucket_of(keys, buckets)), table_dir,
-                                      number, partition_by=[BUCKET])
-        written[path] = set(touched)
-        latest = bucket_folders(spark, table_dir)
-        for old, held in list(written.items()):
-            if old != path and all(not latest[b].startswith(old + "/") for b in held):
-                p, fs = _fs(spark, old)
-                fs.delete(p, True)
-                del written[old]
-    return run
+from shoplake.operators.cdc import current_state, latest_changes
 
 
 def start_cdc(spark: SparkSession, log_dir: str, schema: StructType, table_dir: str, checkpoint: str,
               keys: Sequence[str] = ("id",), available_now: bool = True,
-              max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Start the stream upserting change log ``log_dir`` into the state table at ``table_dir``.
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream that follows change log ``log_dir`` into the table at ``table_dir``."""
+    def append(batch: DataFrame, _: int) -> None:
+        latest_changes(batch, keys).drop("_deleted").write.mode("append").parquet(table_dir)
 
-    ``buckets`` must stay the same for the life of a state table.
-    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    changes = reader.parquet(log_dir)
-    written: dict[str, set[int]] = {}
-    writer = changes.writeStream.foreachBatch(_upsert(table_dir, keys, buckets, written)) \
-        .option("checkpointLocation", checkpoint)
+    writer = reader.parquet(log_dir).writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 seconds")
     return writer.start()
 
 
 def run_cdc(spark: SparkSession, log_dir: str, schema: StructType, table_dir: str, checkpoint: str,
-            keys: Sequence[str] = ("id",), max_files_per_trigger: int | None = None,
-            buckets: int = DEFAULT_BUCKETS) -> None:
+            keys: Sequence[str] = ("id",), max_files_per_trigger: int | None = None) -> None:
     """Triggered run: apply every change that landed since the last run, then stop."""
-    q = start_cdc(spark, log_dir, schema, table_dir, checkpoint, keys, True, max_files_per_trigger, buckets)
+    q = start_cdc(spark, log_dir, schema, table_dir, checkpoint, keys, True, max_files_per_trigger)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
-def read_current(spark: SparkSession, table_dir: str, project: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """The current-state table: newest state of every bucket without tombstones, projected."""
-    state = read_state(spark, table_dir)
-    if state is None:
-        return None
-    live = state.where(F.col(CHANGE_TYPE).isNull() | (F.col(CHANGE_TYPE) != DELETE))
-    return project(live)
+def read_current(spark: SparkSession, table_dir: str, project: Callable[[DataFrame], DataFrame],
+                 keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The current-state table: the latest change of every key that is not deleted, projected."""
+    return project(current_state(spark.read.parquet(table_dir), keys))
+
+
+def compact(spark: SparkSession, table_dir: str, new_dir: str, keys: Sequence[str] = ("id",)) -> None:
+    """Write the latest change of every key, deletes included, to a new table folder."""
+    latest_changes(spark.read.parquet(table_dir), keys).drop("_deleted").write.parquet(new_dir)

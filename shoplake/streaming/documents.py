@@ -10,11 +10,13 @@ documents - a full refresh into a new version folder does.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.plans.datasheets import list_datasheets
+from shoplake.plans.datasheets import PARSED_SCHEMA, list_datasheets, parse_models, printed_specs
 from shoplake.plans.specs import specs_from_extractions
+from shoplake.session import new_folder
+from shoplake.sources import stream_table
 from shoplake.sources.schemas import SPEC_EXTRACTIONS
 
 SPEC_LOGIC_VERSION = "1"
@@ -53,6 +55,36 @@ def start_spec_extraction(spark: SparkSession, landing: str, output: str, checkp
         .trigger(availableNow=True).start(output)
 
 
+def start_parsing(files: DataFrame, root: str) -> StreamingQuery:
+    """Stream datasheet files into the table of parsed documents below ``root``."""
+    return parse_models(files).writeStream.format("parquet").option("checkpointLocation", f"{root}/parsed-checkpoint") \
+        .trigger(availableNow=True).start(f"{root}/parsed")
+
+
+def start_printed_specs(spark: SparkSession, root: str) -> StreamingQuery:
+    """Stream the parsed documents below ``root`` into the table of typed specifications beside them."""
+    parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{root}/parsed")
+    return printed_specs(parsed).writeStream.format("parquet").option("checkpointLocation", f"{root}/specs-checkpoint") \
+        .trigger(availableNow=True).start(f"{root}/specs")
+
+
+def update_printed_specs(files: DataFrame, root: str) -> DataFrame:
+    """Carry all new files of the stream ``files`` through to specifications; returns the whole table.
+
+    Each file is parsed once, also over restarts, and its parsed form is extracted
+    once.  With a ``root`` not used before, everything is parsed and extracted again.
+    """
+    spark = files.sparkSession
+    run(start_parsing(files, root))
+    run(start_printed_specs(spark, root))
+    return spark.read.parquet(f"{root}/specs")
+
+
+def datasheet_specs_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The specifications printed in all datasheets, read as a stream from its beginning."""
+    return update_printed_specs(stream_table(spark, base_dir, "datasheets"), new_folder(spark, "datasheets"))
+
+
 def run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.plans.decode import decode_add_to_cart, decode_basket_events, decode_view_items
+from shoplake.plans.decode import (decode_account_events, decode_add_to_cart, decode_basket_events, decode_page_views,
+                                   decode_view_items)
 from shoplake.plans.raw_events import dedup_events
 from shoplake.sources.schemas import GTM_EVENTS
 
@@ -23,6 +24,8 @@ DECODERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "event_view_item": decode_view_items,
     "event_add_to_cart": decode_add_to_cart,
     "basket_items": decode_basket_events,
+    "page_view": decode_page_views,
+    "account_event": decode_account_events,
 }
 
 

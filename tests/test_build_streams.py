@@ -1,25 +1,28 @@
-"""Build job versions and the document streams."""
+"""The build job, the published chunk table and the document streams."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from shoplake.plans import build, datasheets, specs
+from shoplake.operators.cdc import apply_diff
+from shoplake.plans import build, datasheets, manuals, raw_events, specs
+from shoplake.sources import read_table
+from shoplake.sources.schemas import DATASHEETS
 from shoplake.streaming import documents as SD
-from shoplake.streaming.versions import complete_versions, read_latest
 from tests.conftest import spark_rows
 
 
 def test_build_and_targeted_refresh(spark, sf_dir, scratch_dir):
-    out = os.path.join(scratch_dir, "star")
-    first = build.build(spark, sf_dir, out)
+    first = build.build(spark, sf_dir, os.path.join(scratch_dir, "first"))
     assert set(first) == {"dim_product", "dim_customer", "fact_purchase", "fact_purchase_line", "event_view_item",
                           "event_add_to_cart", "idp_product_specs", "manual_chunks"}
-    build.build(spark, sf_dir, out, ["dim_product"])
-    assert complete_versions(spark, os.path.join(out, "dim_product")) == [1, 2]
-    assert complete_versions(spark, os.path.join(out, "fact_purchase")) == [1]
-    assert spark_rows(read_latest(spark, os.path.join(out, "dim_product"))) == \
-        spark_rows(spark.read.parquet(first["dim_product"]))
+    second = build.build(spark, sf_dir, os.path.join(scratch_dir, "second"), ["dim_product"])
+    assert os.listdir(os.path.join(scratch_dir, "second")) == ["dim_product"]
+    assert spark_rows(spark.read.parquet(second["dim_product"])) == spark_rows(spark.read.parquet(first["dim_product"]))
+    with pytest.raises(Exception, match="already exists"):
+        build.build(spark, sf_dir, os.path.join(scratch_dir, "first"), ["dim_product"])
 
 
 def test_datasheet_discovery_stream(spark, sf_dir, scratch_dir):
@@ -39,7 +42,6 @@ def test_datasheet_discovery_stream(spark, sf_dir, scratch_dir):
 
 
 def test_discovery_fails_on_empty_folder(spark, scratch_dir):
-    import pytest
     os.makedirs(os.path.join(scratch_dir, "none"))
     with pytest.raises(RuntimeError, match="no datasheet"):
         SD.start_datasheet_discovery(spark, os.path.join(scratch_dir, "none"), scratch_dir + "/o", scratch_dir + "/c")
@@ -59,19 +61,61 @@ def test_spec_stream_processes_each_document_once(spark, sf_dir, scratch_dir):
     assert {r.logic_version for r in table.collect()} == {"1", "2"}
 
 
-def test_chunk_copies_are_independent(spark, sf_dir, scratch_dir):
-    from shoplake.plans import manuals
-    src = manuals.write_manual_chunks(spark, sf_dir, os.path.join(scratch_dir, "chunks"))
-    copies = manuals.write_chunk_copies(spark, src, [os.path.join(scratch_dir, "copy_a"),
-                                                     os.path.join(scratch_dir, "copy_b")])
-    want = spark_rows(manuals.manual_chunks(spark, sf_dir))
-    for c in copies:
-        assert spark_rows(spark.read.parquet(c)) == want
-    # A new source version leaves the copies as they were.
-    manuals.write_manual_chunks(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"),
-                                os.path.join(scratch_dir, "chunks"))
-    assert complete_versions(spark, os.path.join(scratch_dir, "chunks")) == [1, 2]
-    assert all(spark_rows(spark.read.parquet(c)) == want for c in copies)
+def test_chunk_feed_and_copies(spark, sf_dir, scratch_dir):
+    table, a, b = (os.path.join(scratch_dir, n) for n in ("chunks", "copy_a", "copy_b"))
+    old = manuals.chunks_from_prepared(read_table(spark, sf_dir, "prepared_manuals_previous"))
+    new = manuals.manual_chunks(spark, sf_dir)
+    manuals.publish_chunks(old, table)
+    manuals.clone_chunks(spark, table, [a, b])
+    manuals.publish_chunks(new, table)
+    manuals.publish_chunks(new, table)     # an equal version adds nothing
+    assert spark_rows(manuals.published_chunks(spark, table)) == spark_rows(new)
+    assert spark_rows(manuals.published_chunks(spark, a)) == spark_rows(old) == spark_rows(manuals.published_chunks(spark, b))
+    changes = manuals.chunk_feed(spark, table).where("version > 1")
+    assert changes.where("version > 2").count() == 0
+    assert spark_rows(apply_diff(old, changes, ["chunk_id"])) == spark_rows(new)
+    # A copy has a feed of its own, which a stream follows.
+    manuals.publish_chunks(new, a)
+    out = os.path.join(scratch_dir, "followed")
+    SD.run(manuals.follow_chunks(spark, a).writeStream.format("parquet").option(
+        "checkpointLocation", out + "-checkpoint").trigger(availableNow=True).start(out))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(manuals.chunk_feed(spark, a))
+    assert manuals.chunk_feed(spark, b).agg({"version": "max"}).first()[0] == 1
+
+
+def test_chunk_feed_of_changed_rows(spark, scratch_dir):
+    # Made-up chunks: one stays, one changes, one goes and one comes.
+    schema = "chunk_id string, chunk_to_retrieve string, chunk_to_embed string, source_path string"
+    table = os.path.join(scratch_dir, "t")
+    manuals.publish_chunks(spark.createDataFrame([("a", "x", None, "p"), ("b", "x", "x", "p"), ("c", "x", "x", "p")], schema), table)
+    manuals.publish_chunks(spark.createDataFrame([("a", "x", None, "p"), ("b", "x", None, "p"), ("d", "y", "y", "p")], schema), table)
+    got = sorted(tuple(r)[:5] for r in manuals.chunk_feed(spark, table).where("version = 2").select(
+        "chunk_id", "change_type", "chunk_to_embed", "chunk_to_retrieve", "source_path").collect())
+    assert got == [("b", "update_postimage", None, "x", "p"), ("b", "update_preimage", "x", "x", "p"),
+                   ("c", "delete", "x", "x", "p"), ("d", "insert", "y", "y", "p")]
+
+
+SHEETS = {
+    # Made-up datasheets: two models, units on either side, a decimal comma, a range, bytes that are not text.
+    "a.pdf": "Title\nModel: X 1 \nRated VOLTAGE: 18 V\nspeed 0-1500 rpm\nWeight 1,5 kg\nModel: Y\r\nMax. torque 60Nm\r\nSystem: corded \r\n".encode() + b"\xff",
+    "b.pdf": b"no model here\nvoltage 12 V",
+    "c.pdf": b"Model: Z\nvoltage high\nvoltage 12 Volt\nvoltage 10.8V\nvoltage 36 V\nChuck: 13 mm\nIdle speed: 900/min",
+}
+
+
+def test_datasheet_specs_parse_each_file_once(spark, scratch_dir):
+    landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "root")
+    os.makedirs(landing)
+    for n, (name, content) in enumerate(SHEETS.items()):
+        pq.write_table(pa.table({"path": [name], "content": [content]}), os.path.join(landing, f"{n}.parquet"))
+        files = spark.readStream.schema(DATASHEETS).parquet(landing)
+        specs_table = SD.update_printed_specs(files, root)     # stops after each file, and starts again
+    want = [("a.pdf", "X 1", 18.0, None, 1500, None, 1.5, None), ("a.pdf", "Y", None, 60.0, None, None, None, "corded"),
+            ("c.pdf", "Z", 10.8, None, 900, 13.0, None, None)]
+    assert sorted(tuple(r) for r in specs_table.collect()) == want
+    assert spark.read.parquet(root + "/parsed").count() == len(SHEETS)
+    again = SD.update_printed_specs(spark.readStream.schema(DATASHEETS).parquet(landing), root + "-again")
+    assert sorted(tuple(r) for r in again.collect()) == want
 
 
 def test_checkout_writes_consistent_tables(spark, sf_dir, scratch_dir):
@@ -94,17 +138,7 @@ def test_checkout_writes_consistent_tables(spark, sf_dir, scratch_dir):
     assert items.count() == read_table(spark, sf_dir, "cart_items").count() - lines.count()
 
 
-def test_versions_never_overwrite(spark, sf_dir, scratch_dir):
-    import pytest
-    from shoplake.streaming import versions
-    table = os.path.join(scratch_dir, "t")
-    df = spark.range(3)
-    os.makedirs(os.path.join(table, "v000001"))        # a failed attempt: no _SUCCESS marker
-    p = versions.write_version(spark, df, table, 1)
-    assert p.endswith("v000001.2") and versions.latest_version(spark, table) == p
-    assert versions.write_version(spark, df, table).endswith("v000002")
-    assert versions.complete_versions(spark, table) == [1, 2]
-    from shoplake.plans import raw_events
+def test_deduplicated_events_never_overwrite(spark, sf_dir, scratch_dir):
     out = os.path.join(scratch_dir, "dedup")
     raw_events.write_deduplicated(spark, sf_dir, out)
     with pytest.raises(Exception):

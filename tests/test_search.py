@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans import search as S
-from shoplake.plans.manuals import manual_chunks
+from shoplake.plans import answers, search as S
+from shoplake.plans.dashboard import revenue_by_product
+from shoplake.plans.manuals import chunks_from_prepared, manual_chunks
+from shoplake.session import materialise
 from shoplake.sources import read_table
-from tests.conftest import assert_same_rows, duck_for
+from tests.conftest import assert_frames_close, assert_same_rows, duck_for
 
 TOKEN = re.compile(r"[^\W_]+", re.UNICODE)
 
@@ -74,9 +76,9 @@ def test_vector_search_exact(spark, sf_dir):
         got.setdefault(r.question_id, []).append(round(r.score, 6))
     idf, unseen = S.corpus_idf(chunks)
     cv = [np.asarray(r.vec, dtype=np.float64)
-          for r in S.hashed_tfidf(chunks, "chunk_id", "chunk_to_embed", idf, unseen).collect()]
+          for r in S.embed_chunks(chunks).collect()]
     qv = {r.question_id: np.asarray(r.vec, dtype=np.float64)
-          for r in S.hashed_tfidf(qs, "question_id", "text", idf, unseen).collect()}
+          for r in S.hashed_vectors(qs, "question_id", "text", idf=idf, idf_unseen=unseen).collect()}
     assert set(got) == set(qv)
     for q, v in qv.items():
         sims = sorted((float(np.dot(v, c) / np.linalg.norm(v) / np.linalg.norm(c)) for c in cv), reverse=True)
@@ -96,28 +98,36 @@ def test_hybrid_weights(spark, sf_dir):
     assert h.groupBy("question_id").count().where("count > 5").count() == 0
 
 
-def test_index_sync(spark, sf_dir):
+def test_index_sync_equals_a_rebuild(spark, sf_dir):
+    old = chunks_from_prepared(read_table(spark, sf_dir, "prepared_manuals_previous"))
     new = manual_chunks(spark, sf_dir)
-    ids = sorted(r.chunk_id for r in new.select("chunk_id").collect())
-    # Made-up older version: one chunk missing, one with changed text, one extra.
-    old = new.where(F.col("chunk_id") != ids[0]) \
-        .withColumn("chunk_to_embed", F.when(F.col("chunk_id") == ids[1], F.lit("old text")).otherwise(
-            F.col("chunk_to_embed"))) \
-        .unionByName(spark.createDataFrame([("gone-1", "x", "x", "p")], new.schema))
-    old_index = S.embed_chunks(old)
-    synced = S.sync_index(old_index, old, new)
-    full = {r.chunk_id for r in S.embed_chunks(new).collect()}
-    assert {r.chunk_id for r in synced.collect()} == full
-    changes = {(r.chunk_id, r.change_type) for r in S.chunk_changes(old, new).collect()}
-    assert (ids[0], "insert") in changes and ("gone-1", "delete") in changes
-    assert (ids[1], "update_postimage") in changes
+    synced = materialise(S.sync_index(S.index_chunks(old), new))
+    assert_frames_close(synced.drop("embedded_now"), S.index_chunks(new))
+    before = {r.chunk_id: r.chunk_to_embed for r in old.collect()}
+    for r in synced.collect():
+        assert r.embedded_now == (r.chunk_id not in before or before[r.chunk_id] != r.chunk_to_embed)
+    assert S.sync_index(synced.drop("embedded_now"), new).where("embedded_now").count() == 0
+
+
+def test_index_keeps_the_vector_of_an_equal_text(spark):
+    # Made-up chunks; the stored vector is a mark that no text has.
+    index = spark.createDataFrame([("a", "old", "same", "p", [7.0]), ("b", "x", None, "p", None), ("c", "x", "x", "p", [7.0])],
+                                  "chunk_id string, chunk_to_retrieve string, chunk_to_embed string, source_path string, embedding array<float>")
+    chunks = index.drop("embedding").where("chunk_id <> 'c'").replace("old", "new")
+    got = {r.chunk_id: (r.chunk_to_retrieve, r.embedding, r.embedded_now) for r in S.sync_index(index, chunks).collect()}
+    assert got == {"a": ("new", [7.0], False), "b": ("x", None, False)}
 
 
 def test_knowledge_source_plan(spark):
-    desired = spark.createDataFrame([("/a",), ("/b",)], "path string")
-    registered = spark.createDataFrame([("/b",), ("/c",)], "path string")
-    got = sorted((r.step_order, r.path, r.step) for r in S.knowledge_source_plan(desired, registered).collect())
-    assert got == [(1, "/a", "create"), (2, "/b", "keep"), (3, "/c", "prune")]
+    desired = spark.createDataFrame([("/a/",), ("/b/",)], "path string")
+    registered = spark.createDataFrame([("1", "/b/"), ("2", "/b/"), ("3", "/b"), ("4", None), ("5", "/B/")], "source_id string, path string")
+    plan = S.knowledge_source_plan(desired, registered)
+    assert {tuple(r) for r in plan.collect()} == {(None, "/a/", "create"), ("1", "/b/", "keep"), ("2", "/b/", "keep"),
+                                                  ("3", "/b", "delete"), ("5", "/B/", "delete")}
+    done = []
+    S.carry_out_source_plan(plan, *[lambda x, step=step: done.append((step, x)) for step in ("create", "index", "delete")])
+    assert done == [("create", "/a/"), ("index", "/a/"), ("index", "/b/"), ("delete", "3"), ("delete", "5")] or \
+        done == [("create", "/a/"), ("index", "/a/"), ("index", "/b/"), ("delete", "5"), ("delete", "3")]
 
 
 def test_hybrid_brute_force(spark, sf_dir):
@@ -126,9 +136,9 @@ def test_hybrid_brute_force(spark, sf_dir):
     qs = read_table(spark, sf_dir, "questions")
     idf, unseen = S.corpus_idf(chunks)
     cv = {r.chunk_id: np.asarray(r.vec, dtype=np.float64)
-          for r in S.hashed_tfidf(chunks, "chunk_id", "chunk_to_embed", idf, unseen).collect()}
+          for r in S.embed_chunks(chunks).collect()}
     qv = {r.question_id: np.asarray(r.vec, dtype=np.float64)
-          for r in S.hashed_tfidf(qs, "question_id", "text", idf, unseen).collect()}
+          for r in S.hashed_vectors(qs, "question_id", "text", idf=idf, idf_unseen=unseen).collect()}
     bm = {}
     for r in S.bm25_scores(chunks, qs).where("score > 0").collect():
         bm.setdefault(r.question_id, {})[r.chunk_id] = r.score
@@ -144,16 +154,32 @@ def test_hybrid_brute_force(spark, sf_dir):
         assert sorted(got[q], reverse=True) == pytest.approx(fused[:5], abs=1e-5)
 
 
-def test_question_evidence_consistent(spark, sf_dir):
-    ev = S.question_evidence(spark, sf_dir)
-    routes = {r.question_id: (r.analytics, r.manuals) for r in S.route_questions(spark, sf_dir).collect()}
-    rows = ev.collect()
-    for r in rows:
-        if r.kind == "passage":
-            assert routes[r.question_id][1] and r.source_path and 1 <= r.rank <= 5
-        else:
-            assert r.kind == "dataset" and routes[r.question_id][0] and r.ref in S.DATASET_BY_WORD.values()
-    manual_qs = {q for q, (a, m) in routes.items() if m}
-    with_passages = {r.question_id for r in rows if r.kind == "passage"}
-    hybrid = {r.question_id for r in S.hybrid_search_manuals(spark, sf_dir).collect()}
-    assert with_passages == manual_qs & hybrid
+def test_question_evidence_follows_the_route(spark, sf_dir):
+    rows = answers.question_evidence(spark, sf_dir).collect()
+    routes = {r.question_id: r for r in S.route_questions(spark, sf_dir).collect()}
+    assert all(r.source_path and 1 <= r.rank <= 5 and routes[r.question_id].manuals for r in rows if r.kind == "passage")
+    assert {r.question_id for r in rows if r.kind == "analytics"} == {q for q, r in routes.items() if r.analytics}
+
+
+def test_answers_carry_result_rows(spark):
+    # Made-up questions and results.
+    results = answers.dataset_rows(spark.createDataFrame([(f"Saw {i}", float(i)) for i in range(30)], "product_name string, revenue_eur double"),
+                                   "revenue_by_product", "product_name", "revenue_eur")
+    asked = spark.createDataFrame([(1, "REVENUE?"), (2, "revenue of the  saw 3!"), (3, "how to repair"), (4, None), (5, "revenue of Saw 29")],
+                                  "question_id long, text string")
+    got = {}
+    for r in answers.answers(asked, results, 2).collect():
+        got.setdefault(r.question_id, set()).add((r.place, r.about, r.named, r.result["revenue_eur"]))
+    first = {(1, "Saw 29", False, "29.0"), (2, "Saw 28", False, "28.0")}
+    assert got == {1: first, 2: first | {(None, "Saw 3", True, "3.0")}, 5: {(1, "Saw 29", True, "29.0"), (2, "Saw 28", False, "28.0")}}
+
+
+def test_revenue_question_gets_the_revenue_rows(spark, sf_dir):
+    asked = read_table(spark, sf_dir, "questions").where("lower(text) LIKE '%revenue%'").select("question_id")
+    got = answers.question_analytics(spark, sf_dir).where("dataset = 'revenue_by_product' AND place IS NOT NULL").join(asked, "question_id")
+    best = [(r.product_name, str(r.revenue_eur)) for r in revenue_by_product(spark, sf_dir).orderBy(F.desc("revenue_eur")).limit(20).collect()]
+    rows = {}
+    for r in got.collect():
+        rows.setdefault(r.question_id, []).append((r.place, r.about, r.result["revenue_eur"]))
+    assert len(rows) == asked.count() > 0
+    assert all([(a, v) for _, a, v in sorted(found)] == best for found in rows.values())

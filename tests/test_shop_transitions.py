@@ -52,22 +52,6 @@ def test_delete_purchases(spark):
     assert [bytes(r.id) for r in rest.collect()] == [C]
 
 
-def test_catalog_sync_plan(spark):
-    desired = spark.createDataFrame([("x", "Drill", 10.0), ("y", None, 5.0), ("z", "Saw", 1.0)],
-                                    "name string, category string, price_eur double")
-    existing = spark.createDataFrame([("y", None, 5.0), ("z", "Saw ", 1.0), ("w", "Old", 2.0)],
-                                     "name string, category string, price_eur double")
-    got = {r.name: r.action for r in H.catalog_sync_plan(desired, existing).collect()}
-    assert got == {"x": "insert", "y": "keep", "z": "update", "w": "delete"}
-
-
-def test_accounts_to_insert(spark):
-    # Made-up accounts and addresses.
-    existing = spark.createDataFrame([(A, "a@x.org")], "id binary, email string")
-    cand = spark.createDataFrame([(A, "new@x.org"), (B, " A@X.org "), (C, "c@x.org")], "id binary, email string")
-    assert [bytes(r.id) for r in H.accounts_to_insert(cand, existing).collect()] == [C]
-
-
 def test_name_split(spark):
     df = spark.createDataFrame([("  Ada  Lovelace King ",), ("Plato",), ("",), (None,)], "n string")
     got = [(r[0], r[1]) for r in df.select(first_name(F.col("n")), last_names(F.col("n"))).collect()]

@@ -59,39 +59,20 @@ def test_cdc_stream_any_order(spark, scratch_dir, log, schema, project, folder):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_cdc_stream_replay_is_idempotent(spark, sf_dir, scratch_dir):
-    from pyspark.sql import functions as F
-    changes = read_table(spark, sf_dir, "lb_products_history")
-    table = os.path.join(scratch_dir, "state")
-    upsert = SC._upsert(table, ["id"], 8, {})
-    upsert(changes, 0)
-    first = spark_rows(SC.read_state(spark, table))
-    upsert(changes, 0)        # the same batch delivered again after a failure
-    assert spark_rows(SC.read_state(spark, table)) == first
-    later = changes.where("id is not null").limit(1).withColumns(
-        {"id": F.unhex(F.lit("00" * 15 + "07")), "_pg_change_type": F.lit("insert")})
-    upsert(later, 0)          # a new checkpoint counts its batches from 0 again
-    assert SC.read_state(spark, table).count() == len(first) + 1
-
-
-def test_cdc_stream_rewrites_only_touched_buckets(spark, sf_dir, scratch_dir):
-    from pyspark.sql import functions as F
-    changes = read_table(spark, sf_dir, "lb_products_history")
-    table = os.path.join(scratch_dir, "state")
-    written = {}
-    upsert = SC._upsert(table, ["id"], 16, written)
-    upsert(changes, 0)
-    full = SC.bucket_folders(spark, table)
-    one_key = changes.where(F.col("id").isNotNull()).select("id").first().id
-    later = changes.where(F.col("id") == one_key).withColumn("_sort_by", F.col("_sort_by") + 10 ** 9) \
-        .withColumn("name", F.lit("renamed")).limit(1)
-    upsert(later, 1)
-    after = SC.bucket_folders(spark, table)
-    changed = [b for b in after if after[b] != full[b]]
-    assert len(changed) == 1
-    names = {bytes(r.id): r.name for r in SC.read_state(spark, table).collect()}
-    assert names[bytes(one_key)] == "renamed"
-    assert SC.read_state(spark, table).count() == SC.merge_state(None, changes, ["id"]).count()
+def test_cdc_stream_again_and_compacted(spark, sf_dir, scratch_dir):
+    log = os.path.join(sf_dir, "lb_products_history.parquet")
+    landing, table, small = (os.path.join(scratch_dir, x) for x in ("landing", "table", "small"))
+    os.makedirs(landing)
+    pq.write_table(pq.read_table(log), os.path.join(landing, "a.parquet"))
+    for checkpoint in ("one", "two"):      # a lost checkpoint delivers every change again
+        SC.run_cdc(spark, landing, LB_PRODUCTS_HISTORY, table, os.path.join(scratch_dir, checkpoint))
+    want = spark_rows(star.dim_product(spark, sf_dir))
+    assert spark_rows(SC.read_current(spark, table, star.project_dim_product)) == want
+    SC.compact(spark, table, small)
+    assert spark.read.parquet(small).count() < spark.read.parquet(table).count()
+    pq.write_table(pq.read_table(log).slice(0, 5), os.path.join(landing, "b.parquet"))     # late, older rows
+    SC.run_cdc(spark, landing, LB_PRODUCTS_HISTORY, small, os.path.join(scratch_dir, "two"))
+    assert spark_rows(SC.read_current(spark, small, star.project_dim_product)) == want
 
 
 def test_stream_dedup_matches_batch_ids(spark, sf_dir, scratch_dir):
