@@ -27,7 +27,7 @@ def interactions(views: DataFrame, carts: DataFrame, bought: DataFrame) -> DataF
             .groupBy("customer_id", "product_id").agg(F.log1p(F.sum("w")).alias("weight")))
 
 
-def recommend(weights: DataFrame, bought: DataFrame, k: int = 5, rank: int = 16, seed: int = 7) -> DataFrame:
+def recommend(weights: DataFrame, bought: DataFrame, k: int = 5, rank: int = 8, seed: int = 7) -> DataFrame:
     """(customer_id, rank, product_id, score): the ``k`` products offered to each customer of ``weights``.
 
     ``bought`` has (customer_id, product_id); none of it is offered again.  Customers
@@ -40,7 +40,7 @@ def recommend(weights: DataFrame, bought: DataFrame, k: int = 5, rank: int = 16,
     rated = materialise(weights.join(numbered["customer_id"], "customer_id").join(numbered["product_id"], "product_id"))
     if rated.isEmpty():
         return weights.sparkSession.createDataFrame([], "customer_id string, rank int, product_id string, score double")
-    model = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=10.0, implicitPrefs=True, seed=seed, userCol="customer_id_no",
+    model = ALS(rank=rank, maxIter=8, regParam=0.5, alpha=1.0, implicitPrefs=True, seed=seed, userCol="customer_id_no",
                 itemCol="product_id_no", ratingCol="weight").fit(rated)
     bought = bought.select("customer_id", "product_id").distinct()
     counts = materialise(numbered["customer_id"].join(bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")), "customer_id", "left")

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -73,23 +74,31 @@ def test_versions_end_where_the_next_begins(spark, sf_dir):
 
 
 def test_recommendations_beat_best_sellers(spark):
-    """On purchases held out from learning, against the products sold most, and never something bought."""
-    base = os.path.join(data_root(), "sf0.01")
-    lines = star.fact_purchase_line(spark, base).join(star.fact_purchase(spark, base), "purchase_id").select("customer_id", "product_id")
-    lines = spark.createDataFrame(sorted({(r[0], r[1]) for r in lines.collect() if r[0] and r[1]}), "customer_id string, product_id string")
-    held = lines.where("crc32(cast(concat(customer_id, product_id) AS binary)) % 4 = 0")
-    kept = lines.exceptAll(held)
-    events = [df.selectExpr("user_id AS customer_id", "product_id") for df in (decode.event_view_item(spark, base), decode.event_add_to_cart(spark, base))]
-    offers = recommendations.recommend(recommendations.interactions(*events, kept), kept).collect()
-    bought, wanted = {tuple(r) for r in kept.collect()}, {tuple(r) for r in held.collect()}
+    """Made-up customers of three trades, who view and buy mostly tools of their own trade; some purchases are held out."""
+    rng = random.Random(3)
+    events, bought, held = [], set(), set()
+    for c in range(150):
+        for n in range(12):
+            trade = c % 3 if rng.random() < 0.9 else rng.randrange(3)
+            pair = (f"c{c}", f"t{trade}-{int(12 * rng.random() ** 1.5)}")
+            events.append(pair)
+            if n % 3 == 0:
+                (held if n == 0 else bought).add(pair)
+    held -= bought
+    frame = lambda pairs: spark.createDataFrame(sorted(pairs), "customer_id string, product_id string")
+    views = frame(p for p in events if p not in held)
+    offers = recommendations.recommend(recommendations.interactions(views, views.limit(0), frame(bought)), frame(bought)).collect()
+    assert {r.rank for r in offers} == {1, 2, 3, 4, 5} and len(offers) == 5 * len({r.customer_id for r in offers})
     assert not {(r.customer_id, r.product_id) for r in offers} & bought
-    hits = sum((r.customer_id, r.product_id) in wanted for r in offers)
-    sold = {}
-    for _, p in bought:
-        sold[p] = sold.get(p, 0) + 1
+    sold = Counter(p for _, p in bought)
     best = sorted(sold, key=lambda p: -sold[p])
-    listed = sum((c, p) in wanted for c in {r.customer_id for r in offers} for p in [p for p in best if (c, p) not in bought][:5])
-    assert hits > listed
+    listed = sum((c, p) in held for c in {r.customer_id for r in offers} for p in [p for p in best if (c, p) not in bought][:5])
+    assert sum((r.customer_id, r.product_id) in held for r in offers) > 1.5 * listed
+
+
+def test_recommendations_of_nothing(spark):
+    none = spark.createDataFrame([], "customer_id string, product_id string")
+    assert recommendations.recommend(recommendations.interactions(none, none, none), none).count() == 0
 
 
 def test_json_must_end_with_the_text(spark):
