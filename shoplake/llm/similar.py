@@ -35,6 +35,8 @@ from shoplake.sources import read_table
 SPARE = 1
 #: Sets compared at once with as many others, and shared members counted at once.
 BLOCK, COLUMNS = 1024, 2048
+#: Members of compared sets that are sorted at once, about.
+MEMBERS = 2_000_000
 #: Growth of set sizes from band to band; near this value the signatures are fewest.
 WIDTH = 1.7
 
@@ -195,9 +197,21 @@ def _maybe_similar(contents: list[bytes], percent: int) -> np.ndarray:
 def _similar(contents: list[bytes], percent: int) -> np.ndarray:
     """Which sets are similar."""
     members = [np.frombuffer(c, np.uint64) for c in contents]
-    n = len(members)
     sizes = np.array(list(map(len, members)))
-    flat, owner = np.concatenate(members), np.repeat(np.arange(n), sizes)
+    shared = np.zeros((len(members), len(members)), dtype=np.float32)
+    # Members are hashes in order, so each stretch of the hash range can be counted on its own.
+    stretches = 1 + int(sizes.sum()) // MEMBERS
+    cuts = np.arange(1, stretches, dtype=np.float64) * (2.0 ** 64 / stretches)
+    at = np.array([[0, *np.searchsorted(m, cuts.astype(np.uint64)), len(m)] for m in members])
+    for i in range(stretches):
+        _count_shared([m[a:b] for m, a, b in zip(members, at[:, i], at[:, i + 1])], shared)
+    return _by_rows(lambda r: (100 + percent) * shared[r].astype(np.float64) >= percent * (sizes[r, None] + sizes), len(members))
+
+
+def _count_shared(members: list[np.ndarray], shared: np.ndarray) -> None:
+    """Add to ``shared`` how many members each two sets have in common."""
+    n = len(members)
+    flat, owner = np.concatenate(members), np.repeat(np.arange(n, dtype=np.int32), list(map(len, members)))
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], owner[order]
     again = np.append(False, flat[1:] == flat[:-1])
@@ -205,13 +219,11 @@ def _similar(contents: list[bytes], percent: int) -> np.ndarray:
     several = np.bincount(code)[code] > 1
     code, owner = code[several], owner[several]
     code = np.cumsum(np.append(False, code[1:] != code[:-1])) if len(code) else code
-    shared = np.zeros((n, n), dtype=np.float32)
     for low in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
         a, b = np.searchsorted(code, [low, low + COLUMNS])
         held = np.zeros((n, min(COLUMNS, int(code[-1]) + 1 - low)), dtype=np.float32)
         held[owner[a:b], code[a:b] - low] = 1
         shared += held @ held.T
-    return _by_rows(lambda r: (100 + percent) * shared[r].astype(np.float64) >= percent * (sizes[r, None] + sizes), n)
 
 
 def _compared(groups: DataFrame, sets: DataFrame, alike: Callable[[list[bytes], int], np.ndarray], percent: int) -> DataFrame:
