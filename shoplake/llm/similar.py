@@ -37,6 +37,8 @@ SPARE = 1
 BLOCK, COLUMNS = 1024, 2048
 #: Members of compared sets that are sorted at once, about.
 MEMBERS = 2_000_000
+#: Signatures or members that leave a task together, about.
+SENT = 500_000
 #: Growth of set sizes from band to band; near this value the signatures are fewest.
 WIDTH = 1.7
 
@@ -104,18 +106,19 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, of, nodes = [], [], []
+            found, of, nodes, held = [], [], [], 0
             for row, node, members in _named_sets(batch, words):
                 signed, own = signatures(members, bands, percent) if len(members) else ((), ())
+                held += len(signed)
                 if len(signed):
                     found.append(signed)
                     of.append(own)
                     nodes.append(node)
-                if nodes and (len(nodes) == 500 or row == len(batch) - 1):
+                if nodes and (held > SENT or row == len(batch) - 1):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, list(map(len, found)))),
                          pa.array(np.concatenate(of).astype(np.int32))], names=["signature", "node", "band"])
-                    found, of, nodes = [], [], []
+                    found, of, nodes, held = [], [], [], 0
 
     return docs.select("text").mapInArrow(sign, "signature long, node long, band int")
 
@@ -148,15 +151,16 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, sets = [], []
+            nodes, sets, held = [], [], 0
             for row, node, members in _named_sets(batch, words):
                 if node not in seen and len(members):
                     seen.add(node)
                     nodes.append(node)
                     sets.append(members.tobytes())
-                if nodes and (len(nodes) == 500 or row == len(batch) - 1):
+                    held += len(members)
+                if nodes and (held > SENT or row == len(batch) - 1):
                     yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], names=["node", "content"])
-                    nodes, sets = [], []
+                    nodes, sets, held = [], [], 0
 
     return docs.select("text").mapInArrow(take, "node long, content binary")
 
@@ -259,7 +263,8 @@ def _compared(groups: DataFrame, sets: DataFrame, alike: Callable[[list[bytes],
     placed = (groups.join(blocks, "component").withColumn("own", own)
               .select(*groups.columns, F.explode(met).alias("m")).select(*groups.columns, "m.i", "m.j"))
     keys = "component", "i", "j"
-    return (placed.join(sets, [c for c in groups.columns if c in sets.columns]).repartition(partitions(groups.sparkSession), *keys)
+    # Groups grow with the table, so neither side is ever broadcast.
+    return (placed.hint("merge").join(sets, [c for c in groups.columns if c in sets.columns]).repartition(partitions(groups.sparkSession), *keys)
             .sortWithinPartitions(*keys, "node").mapInArrow(compare, "a long, b long"))
 
 
