@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from shoplake.functions.text import trim_ws
 from shoplake.plans.manuals import utf8_text
+from shoplake.plans.specs import product_specs
 from shoplake.sources import read_table
 
 PARSER_VERSION = "1.0"
@@ -142,6 +143,40 @@ def printed_specs(parsed: DataFrame) -> DataFrame:
         F.nullif(platform, F.lit("")).alias("battery_platform"))
 
 
+#: Fields that the extraction service and the datasheets both state.
+SPEC_FIELDS = ["battery_platform", "chuck_capacity_mm", "max_torque_nm", "no_load_rpm", "voltage_v", "weight_kg"]
+
+
+def compared_specs(extracted: DataFrame, printed: DataFrame) -> DataFrame:
+    """Where the extracted specifications of each model differ from the printed ones.
+
+    Both sides have source_path, model_name and SPEC_FIELDS.  Models compare without
+    white space around them and in lower case; a side's values of a field are those
+    of all its rows of the model.
+    """
+    rows = extracted.withColumn("_side", F.lit("e")).unionByName(printed.withColumn("_side", F.lit("p")), allowMissingColumns=True)
+    values = lambda field, side: F.array_sort(F.collect_set(F.when(F.col("_side") == side, F.col(field)))).alias(f"{side}_{field}")
+    models = rows.groupBy("source_path", F.lower(trim_ws(F.col("model_name"))).alias("model")).agg(
+        F.bool_or(F.col("_side") == "e").alias("extracted"), F.bool_or(F.col("_side") == "p").alias("printed"),
+        *[values(f, side) for f in SPEC_FIELDS for side in "ep"])
+
+    def fields(differs) -> F.Column:
+        named = F.array(*[F.when(differs(F.col(f"e_{f}"), F.col(f"p_{f}")), F.lit(f)) for f in SPEC_FIELDS])
+        return F.filter(named, lambda f: f.isNotNull())
+
+    return models.select(
+        "source_path", "model", "extracted", "printed",
+        fields(lambda e, p: (F.size(e) > 0) & (F.size(p) > 0) & (e != p)).alias("wrong_fields"),
+        fields(lambda e, p: (F.size(e) == 0) & (F.size(p) > 0)).alias("missing_fields"),
+        fields(lambda e, p: (F.size(e) > 0) & (F.size(p) == 0)).alias("invented_fields"))
+
+
+def extraction_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extraction service's specifications checked against the datasheets."""
+    printed = printed_specs(parse_models(read_table(spark, base_dir, "datasheets")))
+    return compared_specs(product_specs(spark, base_dir), printed)
+
+
 DATASHEET_LISTING_SQL = """
 SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name, length, octet_length(content) AS content_bytes,
        timezone('UTC', modification_time) AS modification_time FROM datasheets"""

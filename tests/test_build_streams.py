@@ -103,6 +103,18 @@ SHEETS = {
 }
 
 
+def test_extraction_is_compared_with_the_sheet(spark):
+    # Made-up specifications: one model agrees, one has a wrong, a missing and an invented value, one is on each side only.
+    schema = ("source_path string, model_name string, voltage_v double, max_torque_nm double, no_load_rpm int, "
+              "chuck_capacity_mm double, weight_kg double, battery_platform string")
+    extracted = [("a", " X 1", 18.0, None, None, None, None, "18V"), ("a", "Y", 12.0, 5.0, None, None, None, None), ("b", None, 1.0, *[None] * 5)]
+    printed = [("a", "x 1", 18.0, None, None, None, None, "18V"), ("a", "y", 18.0, None, 900, None, None, None), ("c", "z", *[None] * 6)]
+    got = datasheets.compared_specs(spark.createDataFrame(extracted * 2, schema), spark.createDataFrame(printed, schema))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, [
+        ("a", "x 1", True, True, [], [], []), ("a", "y", True, True, ["voltage_v"], ["no_load_rpm"], ["max_torque_nm"]),
+        ("b", None, True, False, [], [], ["voltage_v"]), ("c", "z", False, True, [], [], [])]))
+
+
 def test_datasheet_specs_parse_each_file_once(spark, scratch_dir):
     landing, root = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "root")
     os.makedirs(landing)

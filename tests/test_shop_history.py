@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from shoplake.functions.variant import allow_repeated_keys, strict_json, strict_variant
-from shoplake.plans import customers, decode, history, recommendations, seeding, star, visits
+from shoplake.plans import customers, decode, history, recommendations, seeding, star, trends, visits
 from tests.conftest import assert_same_rows, data_root, duck_for, spark_rows
 
 QUERIES = [
@@ -15,6 +15,7 @@ QUERIES = [
     (history.product_versions, history.PRODUCT_VERSIONS_SQL), (customers.customer_360, customers.CUSTOMER_360_SQL),
     (customers.purchase_cohorts, customers.PURCHASE_COHORTS_SQL),
     (customers.purchase_reconciliation, customers.PURCHASE_RECONCILIATION_SQL),
+    (trends.product_trends, trends.PRODUCT_TRENDS_SQL), (trends.purchase_journeys, trends.PURCHASE_JOURNEYS_SQL),
     (decode.page_views, decode.DECODE_PAGE_VIEWS_SQL), (decode.account_events, decode.DECODE_ACCOUNT_EVENTS_SQL),
 ]
 
