@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 #: Bytes of text that are split into words at once.
 SLICE_BYTES = 8 << 20
 
-# Texts with runs of white space are cut only where a single space precedes a word.
-_WHITE = r"\s\s|[\t\r\f\v]"
+# Texts with runs of white space, or with spaces other than the plain one, are cut only
+# where a single plain space stands between words.
+_WHITE = r"\s\s|[\t\r\f\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -46,7 +47,6 @@ class Encoder(dict):
         self.space = " " if spec["pre_tokenizer"]["type"] == "ByteLevel" else ""
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
         self.whole = Tokenizer.from_str(definition)
-        self.whole.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.whole.model
         self.remembered = remembered
         self.newline = self.ids("\n")
