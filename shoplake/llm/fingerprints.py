@@ -138,7 +138,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     n = partitions(docs.sparkSession)
     bounds = rows.stat.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    cuts = F.array(*[F.lit(int(b)) for b in sorted(set(bounds))]).cast("array<long>")
+    cuts = F.split(F.lit(",".join(str(int(b)) for b in sorted(set(bounds)))), ",") if bounds else F.array()
+    cuts = cuts.cast("array<long>")
     rows = rows.withColumn("range", F.size(F.filter(cuts, lambda b: b <= F.coalesce("doc_id", F.lit(-(1 << 63))))))
     order = Window.orderBy("range")
     # One row per range.
