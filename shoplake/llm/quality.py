@@ -1,9 +1,9 @@
 """Text quality by co-training two views of a document.
 
 The content view sees hashed byte trigrams; the metadata view sees the language,
-the source and the page's layout (length, lines, white space).  Each view's
-classifier labels the unlabelled documents it is surest of for the other view,
-over some rounds.  Both are then calibrated on labels held back from the fit,
+the source and the page's layout (length, lines, white space).  Over some rounds,
+each view's classifier labels those of all documents that it is surest of, for
+the other view to learn from.  Both are then calibrated on labels held back from the fit,
 and their combined score is given to every document.
 """
 
@@ -22,6 +22,8 @@ from shoplake.sources import read_table
 
 #: Hashed trigrams, hashed categories, and bytes of text whose features are counted at once.
 TRIGRAMS, CATEGORIES, SLICE_BYTES = 512, 64, 1 << 20
+#: Documents are counted by how sure a view is of them: log odds up to this size, in so many bins.
+SUREST, BINS = 20.0, 2000
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -97,28 +99,82 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(logits(both, self.combined), -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, free: tuple[np.ndarray, np.ndarray],
-             rounds: int = 4, share: float = 0.05) -> QualityModel:
-    """Fit both views on labels ``y`` (0 or 1) and on the other view's surest labels of ``free`` rows.
+def fit_step(x: np.ndarray, y: np.ndarray, w: np.ndarray, slope: np.ndarray, weight: float, ridge: float = 1.0) -> np.ndarray:
+    """One Newton step from ``w`` that also follows ``slope``, the mean slope of rows labelled elsewhere, by ``weight``.
 
-    In each round a view labels ``share`` of the free rows, in the ratio of the
-    labels.  A fifth of the labelled rows is held back for the calibration.
-    Labels of a single kind give that kind for all.
+    Those rows are taken to curve like the given ones.
+    """
+    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)]).astype(np.float64)
+    p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+    hessian = (x * (p * (1 - p))[:, None]).T @ x * (1 + weight / len(x)) + ridge * np.eye(len(w))
+    return w - np.linalg.solve(hessian, x.T @ (p - y) + ridge * w + weight * slope)
+
+
+def _bins(values: np.ndarray) -> np.ndarray:
+    return ((np.clip(values, -SUREST, SUREST) + SUREST) * BINS / (2 * SUREST + 1e-9)).astype(int)
+
+
+def surest(counts: np.ndarray, share: float, good: float) -> tuple[int, int]:
+    """The bins up to which documents are labelled bad and from which good, to label ``share`` of all, ``good`` of these good."""
+    n = counts.sum() * share
+    bad = np.searchsorted(np.cumsum(counts), n * (1 - good), "right") - 1
+    return int(bad), int(BINS - np.searchsorted(np.cumsum(counts[::-1]), n * good, "right"))
+
+
+def opinions(docs: DataFrame, weights: list[np.ndarray], before: list[np.ndarray] | None = None,
+             cuts: list[tuple[int, int]] | None = None) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """(documents by sureness, mean slope) of each view with its ``weights``, over all documents.
+
+    The slopes are those of the documents that the other view, with its weights
+    ``before``, finds bad or good by its ``cuts``.  One pass; the driver gets sums
+    whose number does not depend on the documents.
+    """
+    sizes = [BINS, BINS, *(len(w) + 1 for w in weights)]
+    starts = np.cumsum([0, *sizes])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(starts[-1])
+        for batch in batches:
+            for _, *views in _views(batch):
+                for i, (x, w) in enumerate(zip(views, weights)):
+                    now = logits(x, w)
+                    total[starts[i]:starts[i + 1]] += np.bincount(_bins(now), minlength=BINS)
+                    if cuts:
+                        said, (bad, good) = _bins(logits(views[1 - i], before[1 - i])), cuts[1 - i]
+                        told = (said <= bad) | (said >= good)
+                        off = 1 / (1 + np.exp(-np.clip(now[told], -30, 30))) - (said[told] >= good)
+                        total[starts[2 + i]:starts[3 + i]] += [*(off @ x[told]), off.sum(), told.sum()]
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["place", "value"])
+
+    sums = np.zeros(starts[-1])
+    for place, value in (docs.select("text", "lang", "source").mapInArrow(add, "place long, value double")
+                         .groupBy("place").agg(F.sum("value")).collect()):
+        sums[place] = value
+    parts = np.split(sums, starts[1:-1])
+    return parts[:2], [s[:-1] / max(1.0, s[-1]) for s in parts[2:]]
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, docs: DataFrame, rounds: int = 4, share: float = 0.05) -> QualityModel:
+    """Fit both views on labels ``y`` (0 or 1) and on the other view's surest labels of all ``docs``.
+
+    In each round a view labels ``share`` more of the documents, in the ratio of
+    the labels; together they weigh as much as that share of the labelled rows.
+    A fifth of the labelled rows is held back for the calibration.  Labels of a
+    single kind give that kind for all.
     """
     held = np.arange(len(y)) % 5 == 0
-    extra: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, int), np.empty(0))] * 2
-    weights = [np.zeros(v.shape[1] + 1) for v in views]
-    for again in range(rounds + 1):
-        weights = [fit_logistic(np.vstack([v[~held], f[rows]]), np.concatenate([y[~held], label]))
-                   for v, f, (rows, label) in zip(views, free, extra)]
-        if again == rounds or not len(free[0]):
-            break
-        n = max(1, int(len(free[0]) * share * (again + 1)))
-        good = int(round(n * y.mean()))
-        for i in (0, 1):
-            order = np.argsort(logits(free[i], weights[i]))
-            rows = np.concatenate([order[:n - good], order[len(order) - good:]])
-            extra[1 - i] = rows, np.repeat([0.0, 1.0], [n - good, good])
+    if held.all():
+        held = ~held
+    weights = [fit_logistic(v[~held], y[~held]) for v in views]
+    counts, _ = opinions(docs, weights)
+    before = weights
+    for again in range(1, rounds + 1):
+        cuts = [surest(c, share * again, y.mean()) for c in counts]
+        counts, slopes = opinions(docs, weights, before, cuts)
+        before = weights
+        weights = [fit_step(v[~held], y[~held], w, slope, share * again * (~held).sum())
+                   for v, w, slope in zip(views, weights, slopes)]
     both = np.stack([logits(v[held], w) for v, w in zip(views, weights)], 1)
     return QualityModel(*weights, fit_logistic(both, y[held], ridge=0.1))
 
@@ -131,9 +187,9 @@ def _views(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sampled: int = 8000) -> QualityModel | None:
-    """Fit on about ``sampled`` labelled and as many unlabelled documents; None without labels.
+    """Fit on about ``sampled`` labelled documents and on all documents without their labels; None without labels.
 
-    The samples are drawn by a hash of doc_id and have that size at any scale.
+    The labelled ones are drawn by a hash of doc_id.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,24 +200,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sampled: int = 8000) -> Qual
 
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-    chance = sampled / max(1, known.count())
-    picked = known.where(draw < chance)
+    picked = known.where(draw < sampled / max(1, known.count()))
     texts = docs.select("doc_id", "text", "lang", "source")
-    labelled = texts.join(F.broadcast(picked), "doc_id")
-    others = (texts.where(draw < sampled / max(1, docs.count()))
-              .join(F.broadcast(picked.select("doc_id")), "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int")))
-    rows = (labelled.unionByName(others).select(F.col("quality").cast("int"), "text", "lang", "source")
+    rows = (texts.join(F.broadcast(picked), "doc_id").select(F.col("quality").cast("int"), "text", "lang", "source")
             .mapInArrow(features, "quality int, content binary, metadata binary").collect())
+    if not rows:
+        return None
     # The order in which tasks finish must not change the fit.
-    rows.sort(key=lambda r: (r[0] is None, r[0], bytes(r[1]), bytes(r[2])))
+    rows.sort(key=lambda r: (r[0], bytes(r[1]), bytes(r[2])))
     rows = [rows[i] for i in np.random.default_rng(3).permutation(len(rows))]
-    parts = [[r for r in rows if (r[0] is None) == free] for free in (False, True)]
-    if not parts[0]:
-        return None
-    matrix = lambda part, i: np.frombuffer(b"".join(bytes(r[i]) for r in part), np.float32).reshape(len(part), -1)
-    views = [(matrix(p, 1), matrix(p, 2)) for p in parts if p]
-    y = np.array([r[0] for r in parts[0]], dtype=float)
-    return co_train(views[0], y, views[1] if parts[1] else tuple(v[:0] for v in views[0]))
+    views = tuple(np.frombuffer(b"".join(bytes(r[i]) for r in rows), np.float32).reshape(len(rows), -1) for i in (1, 2))
+    return co_train(views, np.array([r[0] for r in rows], dtype=float), texts)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, column: str = "quality_score") -> DataFrame:

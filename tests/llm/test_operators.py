@@ -256,3 +256,24 @@ def test_words_disguised_at_length():
         assert restorer[word] == 0.9, word
     assert restorer["dimit"] == restorer["oak" * 40 + "!a"] == restorer["wood"] == 0
     assert restorer.spaced("thesawcutsoldoak" * 20 + "d1mw1t" + "wetstone" * 20) == 0.9
+
+
+def test_views_learn_from_all_documents(spark):
+    # Made-up texts: the labelled bad ones carry one sign, the others, which only their source gives away, another.
+    rng = random.Random(2)
+    text = lambda sign: " ".join(rng.choice(WORDS) + sign for _ in range(40))
+    data = spark.createDataFrame([(i, text("" if i % 3 else "$$$" if i < 300 else "%%%"), "en", "s" if i % 3 else "spam")
+                                  for i in range(3000)], "doc_id long, text string, lang string, source string")
+    labels = data.where("doc_id < 300").select("doc_id", F.when(F.col("doc_id") % 3 == 0, 0).otherwise(1).alias("quality"))
+    alone = quality.fit_quality(data.where("doc_id < 300"), labels)
+    both = quality.fit_quality(data, labels)
+    import pyarrow as pa
+    unseen = quality.content_view(pa.array([text("%%%"), text("")], pa.large_string()))
+    gap = lambda model: -float(np.diff(quality.logits(unseen, model.content))[0])
+    assert gap(both) < gap(alone) and both.score(unseen, quality.metadata_view(pa.array(["x", "x"]), ["en"] * 2, ["spam", "s"]))[0] < 0.5
+
+
+def test_bins_of_the_surest():
+    counts = np.zeros(quality.BINS)
+    counts[[3, 10, 900, 1500, 1999]] = [5, 5, 80, 5, 5]
+    assert quality.surest(counts, 0.1, 0.5) == (9, 1501)
