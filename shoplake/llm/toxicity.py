@@ -32,8 +32,8 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Signs that may hide any letter, or stand between letters.
 HIDES, BETWEEN = "*#%?", ".-_*/,'~"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-#: Letters that the language model may have besides; single letters decoded together, and how many of them twice.
-OTHERS, WINDOW, OVERLAP = 60, 200, 100
+#: Single letters decoded together, and how many of them twice.
+WINDOW, OVERLAP = 200, 100
 #: Log chance of changing a letter, of dropping a sign or a repeated letter; weight of toxic words in the model.
 CHANGED, DROPPED, PRIOR = -1.0, -0.5, 0.3
 
@@ -48,9 +48,8 @@ def folded(word: str) -> str:
 
 
 def alphabet(lexicon: Iterable[str]) -> str:
-    """a to z and the most frequent other letters of the words, without accents."""
-    others = Counter(c for w in lexicon for c in folded(w) if c not in LETTERS and c.isalpha())
-    return LETTERS + "".join(sorted(sorted(others, key=lambda c: (-others[c], c))[:OTHERS]))
+    """a to z and all other letters of the words, without accents."""
+    return LETTERS + "".join(sorted({c for w in lexicon for c in folded(w) if c not in LETTERS and c.isalpha()}))
 
 
 def codes(letters: str) -> np.ndarray:
@@ -64,29 +63,30 @@ def codes(letters: str) -> np.ndarray:
     return out
 
 
-def trigram_counts(text: str, code: np.ndarray, n: int) -> np.ndarray:
-    """Counts of n x n x n successive letters, by their codes."""
+def trigrams(text: str, code: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the text's triples of successive letters, by their codes, and how often each occurs."""
     x = np.concatenate([[0, 0], code[np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)], [0, 0]])
-    return np.bincount((x[:-2] * n + x[1:-1]) * n + x[2:], minlength=n ** 3)
+    found = (x[:-2] * n + x[1:-1]) * n + x[2:]
+    if n ** 3 > len(found):
+        return np.unique(found, return_counts=True)
+    counts = np.bincount(found)
+    at = np.flatnonzero(counts)
+    return at, counts[at]
 
 
-def corpus_trigrams(docs: DataFrame, letters: str = LETTERS) -> np.ndarray:
-    """Trigrams of these letters in all texts; the driver gets their sums."""
+def corpus_trigrams(docs: DataFrame, letters: str = LETTERS) -> dict[int, int]:
+    """Trigram -> its count in all texts, over these letters."""
     n = len(letters) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, code = np.zeros(n ** 3, dtype=np.int64), codes(letters)
+        code = codes(letters)
         for batch in batches:
             for _, texts in slices(batch.column("text")):
-                total += trigram_counts(" ".join(t or "" for t in texts.to_pylist()), code, n)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["gram", "n"])
+                at, found = trigrams(" ".join(t or "" for t in texts.to_pylist()), code, n)
+                yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(found, pa.int64())], names=["gram", "n"])
 
     sums = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    out = np.zeros(n ** 3)
-    for r in sums.collect():
-        out[r[0]] = r[1]
-    return out
+    return {r[0]: r[1] for r in sums.collect()}
 
 
 def plain(word: str) -> str:
@@ -97,12 +97,12 @@ def plain(word: str) -> str:
 class Restorer(dict):
     """word -> its toxicity after decoding; words are remembered."""
 
-    def __init__(self, counts: np.ndarray, lexicon: dict[str, float], remembered: int = 500_000):
+    def __init__(self, counts: dict[int, float], lexicon: dict[str, float], remembered: int = 500_000):
         super().__init__()
         self.letters = alphabet(lexicon)
         self.codes = {c: i + 1 for i, c in enumerate(self.letters)}
-        n = len(self.letters) + 1
-        own = np.zeros((n, n, n))
+        self.n = n = len(self.letters) + 1
+        own: Counter[int] = Counter()
         # Toxicity without accents, and the words by their letters without repeats.
         self.folded: dict[str, float] = {}
         self.single: dict[str, list[str]] = {}
@@ -110,33 +110,48 @@ class Restorer(dict):
             bare = folded(word)
             x = [0, 0, *(self.codes.get(c, 0) for c in bare), 0]
             for a, b, c in zip(x, x[1:], x[2:]):
-                own[a, b, c] += 1
+                own[(a * n + b) * n + c] += 1
             self.folded[bare] = max(p, self.folded.get(bare, 0.0))
             self.single.setdefault("".join(c for c, _ in groupby(bare)), []).append(bare)
         self.longest = max(map(len, self.folded), default=0)
-        model = sum(part * (m + 1e-3) / (m + 1e-3).sum(2, keepdims=True)
-                    for part, m in ((1 - PRIOR, counts.reshape(n, n, n)), (PRIOR, own)))
-        self.log = np.log(model).tolist()
+        # Two letters -> log chance of each letter seen after them, and of any other one.
+        self.after: dict[int, dict[int, float]] = {}
+        self.other: dict[int, float] = {}
+        sums: tuple[Counter[int], Counter[int]] = Counter(), Counter()
+        for total, part in zip(sums, (counts, own)):
+            for gram, m in part.items():
+                total[gram // n] += m
+        few = 1e-3
+        for gram in counts.keys() | own.keys():
+            two = gram // n
+            whole, mine = (1 - PRIOR) / (sums[0][two] + n * few), PRIOR / (sums[1][two] + n * few)
+            self.after.setdefault(two, {})[gram % n] = math.log(whole * (counts.get(gram, 0) + few) + mine * (own[gram] + few))
+            self.other[two] = math.log((whole + mine) * few)
         self.lexicon, self.remembered = lexicon, remembered
 
     def decode(self, word: str) -> str:
         """The likeliest letters behind a disguised word."""
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         for at, c in enumerate(word):
-            letters = STANDS_FOR.get(c) or (self.letters if c in HIDES else c if c.isalpha() else "")
+            hidden = c in HIDES
+            letters = STANDS_FOR.get(c) or (c if c.isalpha() else "")
             cost = 0.0 if c.isalpha() else CHANGED
             skip = DROPPED if c in BETWEEN or c in HIDES or at and c == word[at - 1] else None if letters else 0.0
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, said) in best.items():
                 if skip is not None and score + skip > ahead.get((a, b), (-1e9,))[0]:
                     ahead[a, b] = score + skip, said
-                for letter in letters:
+                after, other = self.after.get(a * self.n + b, {}), self.other.get(a * self.n + b, -math.log(self.n))
+                # A hidden letter is one that was seen after the two before it.
+                for letter in (self.letters[n - 1] for n in after if n) if hidden else letters:
                     n = self.codes.get(letter, 0)
-                    new = score + cost + self.log[a][b][n]
+                    new = score + cost + after.get(n, other)
                     if new > ahead.get((b, n), (-1e9,))[0]:
                         ahead[b, n] = new, said + letter
             best = ahead
-        return max((score + self.log[a][b][0], said) for (a, b), (score, said) in best.items())[1]
+        ends = ((score + self.after.get(two := a * self.n + b, {}).get(0, self.other.get(two, -math.log(self.n))), said)
+                for (a, b), (score, said) in best.items())
+        return max(ends)[1]
 
     def disguised(self, word: str) -> float:
         """Toxicity of the word behind signs and repeated letters."""

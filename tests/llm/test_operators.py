@@ -239,7 +239,7 @@ def test_quality_on_held_out_rows(spark, docs):
 
 def test_disguised_words():
     # Made-up insults, as the operator would learn them.
-    restorer = toxicity.Restorer(np.ones(19683), {"blockhead": 0.9, "dimwit": 0.9})
+    restorer = toxicity.Restorer(dict.fromkeys(range(19683), 1), {"blockhead": 0.9, "dimwit": 0.9})
     for word in ("blockhead", "BLOCKHEAD!!", "bl0ckh3ad", "b.l.o.c.k.h.e.a.d", "dimmmwit", "d1mw1t,", "d*mwit"):
         assert restorer[word] == 0.9, word
     assert restorer["oak"] == restorer["12345"] == restorer["$$$"] == 0
@@ -251,7 +251,7 @@ def test_disguised_words():
 def test_words_disguised_at_length():
     # Made-up insults, as the operator would learn them.
     lexicon = {"blockhead": 0.9, "dimwit": 0.9, "blödmann": 0.9, "дурень": 0.9}
-    restorer = toxicity.Restorer(np.ones((len(toxicity.alphabet(lexicon)) + 1) ** 3), lexicon)
+    restorer = toxicity.Restorer(dict.fromkeys(range((len(toxicity.alphabet(lexicon)) + 1) ** 3), 1), lexicon)
     for word in ("dimw" + "i" * 60 + "t", "ddiimmwwiitt", "d" + "." * 50 + "1mwit", "bl0ckh" + "3" * 50 + "ad", "blödm4nn", "bl*dmann", "дур*нь"):
         assert restorer[word] == 0.9, word
     assert restorer["dimit"] == restorer["oak" * 40 + "!a"] == restorer["wood"] == 0
@@ -277,3 +277,14 @@ def test_bins_of_the_surest():
     counts = np.zeros(quality.BINS)
     counts[[3, 10, 900, 1500, 1999]] = [5, 5, 80, 5, 5]
     assert quality.surest(counts, 0.1, 0.5) == (9, 1501)
+
+
+def test_words_in_rare_letters(spark):
+    # Made-up insults in an alphabet of some hundred letters.
+    lexicon = {"".join(chr(0x4E00 + 3 * i + j) for j in range(3)): 0.9 for i in range(100)}
+    letters = toxicity.alphabet(lexicon)
+    assert len(letters) == 326
+    texts = spark.createDataFrame([(" ".join(lexicon),), (None,), ("the saw",)], "text string")
+    restorer = toxicity.Restorer(toxicity.corpus_trigrams(texts, letters), lexicon)
+    word = list(lexicon)[70]
+    assert restorer[word[0] + "*" + word[2]] == restorer[word[0] + ".-" + word[1:]] == 0.9 and restorer["th*"] == 0
