@@ -21,20 +21,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shoplake.sources import read_table
 
 #: Hashed trigrams, hashed categories, and bytes of text whose features are counted at once.
-TRIGRAMS, CATEGORIES, SLICE_BYTES = 512, 64, 1 << 20
+TRIGRAMS, CATEGORIES, SLICE_BYTES = 512, 64, 1 << 18
 #: Documents are counted by how sure a view is of them: log odds up to this size, in so many bins.
 SUREST, BINS = 20.0, 2000
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) in slices of bounded size; one long text may be a slice of its own."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         base = sizes[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(sizes, base + SLICE_BYTES, "right")))
-        yield at, texts.slice(at, to - at)
+        # Only the slice is copied, since a batch may hold many long texts.
+        yield at, pc.fill_null(texts.slice(at, to - at), "").cast(pa.large_string())
         at = to
 
 

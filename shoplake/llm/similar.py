@@ -38,7 +38,7 @@ BLOCK, COLUMNS = 1024, 2048
 #: Members of compared sets that are sorted at once, about.
 MEMBERS = 2_000_000
 #: Signatures or members that leave a task together, about.
-SENT = 500_000
+SENT = 100_000
 #: Growth of set sizes from band to band; near this value the signatures are fewest.
 WIDTH = 1.7
 
