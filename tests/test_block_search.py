@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shoplake.operators import knn
+from shoplake.plans import search
 
 TERMS = "array<struct<term:bigint,weight:double>>"
 
@@ -49,3 +50,14 @@ def test_scores_of_one_step_do_not_grow_with_the_queries(monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array(range(20000)), vectors], names=["id", "vec"])
     query = knn._Block(knn._Rows([batch], "id"), 5, True, 1.0).best(knn._Rows([batch.slice(0, 1000)], "id"))[0]
     assert np.array_equal(np.bincount(query), np.full(1000, 5)) and max(widest) <= knn.QUERIES_AT_ONCE * knn.TILE
+
+
+def test_keyword_search_makes_no_row_per_pair(spark):
+    # Made-up passages that all share a word with all questions.
+    chunks = spark.range(3000).selectExpr("concat('c', id) AS chunk_id", "concat('saw blade ', id % 7) AS chunk_to_embed",
+                                          "'p' AS source_path", "'' AS chunk_to_retrieve")
+    questions = spark.range(400).selectExpr("id AS question_id", "concat('which saw ', id % 7) AS text")
+    top = search.bm25_search(chunks, questions)
+    assert top.groupBy("question_id").count().where("count = 5").count() == 400
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan
