@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shoplake.operators import knn
-from shoplake.plans import search
+from shoplake.plans import answers, search
 
 TERMS = "array<struct<term:bigint,weight:double>>"
 
@@ -61,3 +61,12 @@ def test_keyword_search_makes_no_row_per_pair(spark):
     assert top.groupBy("question_id").count().where("count = 5").count() == 400
     plan = top._jdf.queryExecution().optimizedPlan().toString()
     assert "MapInArrow" in plan
+
+
+def test_first_rows_reach_questions_without_a_shuffle_of_both(spark):
+    # Made-up results with a repeated row, and a question asked twice.
+    rows = spark.createDataFrame([("Saw", 3.0), ("Saw", 3.0), ("Axe", 2.0), ("Axe", 1.0)], "product_name string, revenue_eur double")
+    results = answers.dataset_rows(rows, "revenue_by_product", "product_name", "revenue_eur")
+    asked = spark.createDataFrame([(1, "revenue of saw"), (1, "revenue of axe?")], "question_id long, text string")
+    got = sorted((r.about, r.place or 0, r.named, r.result["revenue_eur"]) for r in answers.answers(asked, results, 3).collect())
+    assert got == [("Axe", 0, True, "1.0"), ("Axe", 3, True, "2.0"), ("Saw", 2, True, "3.0")]
