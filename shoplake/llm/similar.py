@@ -37,8 +37,14 @@ SPARE = 1
 BLOCK, COLUMNS = 1024, 2048
 #: Members of compared sets that are sorted at once, about.
 MEMBERS = 2_000_000
-#: Signatures or members that leave a task together, about.
+#: Links or members that leave a task together, about.
 SENT = 100_000
+#: A signature as it is moved, with its set; its first bits name the bucket that it is in.
+#: Signatures that agree by chance only cost a comparison.
+PACKED = np.dtype([("low", "<u4"), ("high", "u1"), ("band", "u1"), ("node", "<i8")])
+BUCKET_BITS = 12
+#: Signatures that a task packs or joins at once, about.
+HELD = 1_000_000
 #: Growth of set sizes from band to band; near this value the signatures are fewest.
 WIDTH = 1.7
 
@@ -101,26 +107,91 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(signature, node, band) for each signature of each document's set."""
+    """(bucket, content) of the signatures of each set, once per task: many are packed into one row (PACKED)."""
     bands = _bands()
 
+    def packed(found: list[np.ndarray], of: list[np.ndarray], nodes: list[int]) -> pa.RecordBatch:
+        signed = np.concatenate(found)
+        order = np.argsort(signed)
+        signed = signed[order]
+        content = np.empty(len(signed), PACKED)
+        content["low"], content["high"] = signed & np.uint64(0xFFFFFFFF), (signed >> np.uint64(32)) & np.uint64(0xFF)
+        content["band"] = np.concatenate(of)[order]
+        content["node"] = np.repeat(np.array(nodes, np.int64), list(map(len, found)))[order]
+        bucket = (signed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        ends = np.append(first, len(signed)).astype(np.int32) * PACKED.itemsize
+        rows = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(content.tobytes())])
+        return pa.RecordBatch.from_arrays([pa.array(bucket[first]), rows], names=["bucket", "content"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        found, of, nodes, held = [], [], [], 0
         for batch in batches:
-            found, of, nodes, held = [], [], [], 0
-            for row, node, members in _named_sets(batch, words):
-                signed, own = signatures(members, bands, percent) if len(members) else ((), ())
-                held += len(signed)
+            for _, node, members in _named_sets(batch, words):
+                if node in seen or not len(members):
+                    continue
+                seen.add(node)
+                signed, own = signatures(members, bands, percent)
                 if len(signed):
                     found.append(signed)
                     of.append(own)
                     nodes.append(node)
-                if nodes and (held > SENT or row == len(batch) - 1):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(nodes, list(map(len, found)))),
-                         pa.array(np.concatenate(of).astype(np.int32))], names=["signature", "node", "band"])
+                    held += len(signed)
+                if held > HELD:
+                    yield packed(found, of, nodes)
                     found, of, nodes, held = [], [], [], 0
+        if held:
+            yield packed(found, of, nodes)
+
+    return docs.select("text").mapInArrow(sign, "bucket int, content binary")
+
+
+def _joined(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, the first row with the same signature for each, one row per signature) of packed signatures.
 
-    return docs.select("text").mapInArrow(sign, "signature long, node long, band int")
+    Only rows of another set than the first one's are returned.
+    """
+    key = content["band"].astype(np.int64) << 40 | content["high"].astype(np.int64) << 32 | content["low"]
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    new = np.append(True, key[1:] != key[:-1])
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    other = content["node"][order] != content["node"][first]
+    return order[other], first[other], order[new]
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """(a, b), each a band and a node: links between sets that share a signature, as few as connect them."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts, held = None, [], 0
+
+        def links() -> Iterator[pa.RecordBatch]:
+            nonlocal parts, held
+            content = np.frombuffer(b"".join(parts), PACKED)
+            rows, firsts, kept = _joined(content)
+            # Of each signature one set stays, which the rest of the bucket is linked to.
+            parts, held = [content[kept].tobytes()], 0
+            for low in range(0, len(rows), SENT):
+                a, b = content[rows[low:low + SENT]], content[firsts[low:low + SENT]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (a["band"].astype(np.int32), a["node"].copy(), b["node"].copy())], names=["band", "a", "b"])
+
+        for batch in batches:
+            for bucket, own in zip(batch.column("bucket").to_pylist(), batch.column("content").to_pylist()):
+                if bucket != now or held > HELD * PACKED.itemsize:
+                    if held:
+                        yield from links()
+                    if bucket != now:
+                        now, parts, held = bucket, [], 0
+                parts.append(own)
+                held += len(own)
+        if held:
+            yield from links()
+
+    return (signed.repartition(partitions(signed.sparkSession), "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(join, "band int, a long, b long")
+            .select(*(F.struct("band", F.col(c).alias("node")).alias(c) for c in ("a", "b"))))
 
 
 def _outlines(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -280,9 +351,7 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = written(_described(docs, words), "shingles")
     # Sets that share a signature, directly or through others of their band, are candidates of one group.
-    own = F.struct("band", "node")
-    least = F.min(own).over(Window.partitionBy("signature"))
-    candidates = components(_signed(docs, words, percent).select(own.alias("a"), least.alias("b"))).select("component", "node.band", "node.node")
+    candidates = components(_candidates(_signed(docs, words, percent))).select("component", "node.band", "node.node")
     candidates = components(_compared(candidates, _outlines(docs, words, percent), _maybe_similar, percent))
     named = components(_compared(candidates, _sets(docs, words), _similar, percent))
     grouped = described.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
