@@ -18,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text that are split into words at once.
-SLICE_BYTES = 8 << 20
+#: Bytes of text that are split into words at once, and words after which a worker starts its memory anew.
+#: Workers outlive their stage, so what they keep also counts in all later ones; frequent words soon come back.
+SLICE_BYTES, REMEMBERED = 4 << 20, 200_000
 
 # Texts with runs of white space, or with spaces other than the plain one, are cut only
 # where a single plain space stands between words.
@@ -37,7 +38,7 @@ _AS_CHARACTER = {b: b for b in _PRINTED} | {b: 256 + i for i, b in enumerate(_RE
 class Encoder(dict):
     """word -> ids as unsigned 32-bit integers; a word "x" stands for " x" and "\\nx" for itself."""
 
-    def __init__(self, definition: str, remembered: int = 700_000):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer

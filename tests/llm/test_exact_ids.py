@@ -21,3 +21,13 @@ def test_ids_equal_the_library(name):
     for at, ids, offsets in Encoder(definition(name)).encode(pa.array(texts)):
         for i, text in enumerate(texts[at:at + len(offsets) - 1]):
             assert ids[offsets[i]:offsets[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_that_never_return_do_not_fill_the_memory():
+    # Made-up words, each different.
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(900)])
+    encoder = Encoder(definition("word_bpe_49k.json"))
+    for half in (texts[:450], texts[450:]):
+        for _ in encoder.encode(half):
+            pass
+    assert len(encoder) < 600_000
