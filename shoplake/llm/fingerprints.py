@@ -107,18 +107,28 @@ def differences(pairs: DataFrame, room: float, rounds: int = 9) -> DataFrame:
                                     F.count_if(~weighed).alias("stuck"))
 
 
+def _compared(pairs: DataFrame, room: float) -> DataFrame:
+    """(id, all, off, stuck) of each pair: the weight of both sides, what differs of it, and the cells not peeled.
+
+    A digest takes far more memory as three counted cells than in its row, so the
+    pairs are dealt to twice the usual number of tasks.
+    """
+    dealt = pairs.repartition(2 * partitions(pairs.sparkSession), "id")
+    # The join holds this side in memory while the sketches are peeled, so the digests are summed first.
+    whole = dealt.select("id", (_weights("mine") + _weights("theirs")).alias("all"))
+    return whole.join(differences(dealt, room), "id", "left").select(
+        "id", "all", F.coalesce("differing", F.lit(0.0)).alias("off"), F.coalesce("stuck", F.lit(0)).alias("stuck"))
+
+
 def likeness(pairs: DataFrame) -> DataFrame:
     """(id, near) of each pair (id, mine, theirs): the weight both share, of all weight, from 0 to 1.
 
     Pairs whose sketch was too small are tried again with four times the cells
     until all are peeled.
     """
-    spark, room, done = pairs.sparkSession, 0.4, None
+    room, done = 0.4, None
     while True:
-        result = pairs.repartition(partitions(spark), "id")
-        tried = written(result.join(differences(result, room), "id", "left").select(
-            "id", ((_weights("mine") + _weights("theirs")).alias("all")), F.coalesce("differing", F.lit(0.0)).alias("off"),
-            F.coalesce("stuck", F.lit(0)).alias("stuck")), "likeness")
+        tried = written(_compared(pairs, room), "likeness")
         good = tried.where("stuck = 0").select("id", ((F.col("all") - F.col("off")) / (F.col("all") + F.col("off"))).alias("near"))
         done = good if done is None else done.unionByName(good)
         stuck = tried.where("stuck > 0").select("id")

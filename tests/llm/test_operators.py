@@ -186,6 +186,20 @@ def test_likeness_of_half_a_long_paragraph(spark):
     assert got[0] == pytest.approx(1 / 3, abs=0.01) and min(got[1], got[2]) > 0.2 and (got[3], got[4]) == (1, 0)
 
 
+def test_likeness_holds_no_digests_while_it_peels(spark):
+    pairs = spark.createDataFrame([(1, [67, 131], [131]), (2, None, [67]), (3, [], []), (4, [67], [67]), (4, [67], [67])],
+                                  "id long, mine array<long>, theirs array<long>")
+    compared = fingerprints._compared(pairs, 0.4)
+    join = compared._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().apply(0)
+    held = [join.left().output().apply(i).name() for i in range(join.left().output().size())]
+    assert held == ["id", "all"]
+    assert compared.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = {r.id: (r["all"], r.off, r.stuck) for r in compared.collect()}
+    assert got == {1: (9, 3, 0), 2: (None, 0, 0), 3: (0, 0, 0), 4: (6, 0, 0)}
+
+
 def test_next_text_in_order_of_ids(docs, empty):
     got = fingerprints.with_next_text(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
     texts = [r[1] or "" for r in rows()[:15]]
