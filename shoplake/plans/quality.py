Read each base table once for all key checks (relationship_check, constraint_violations)

Symptom: relationship_check read 5.21 million rows for 0.11 GB of tables that hold 2.17 million rows as its seven base tables read them.
Evidence: each side of each relationship filtered a table's key counts on its own, so Spark planned the table's scan, JSON parsing and counting again for each; the plan had 29 exchanges and 36 hash aggregates.
Fix: the key counts of a table are computed once and each row is then passed to all checks that it feeds.
Effect: at 1 GB of input CPU 650 -> 361 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 1.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 92 -> 126 MB; at 6 GB of input CPU 1556 -> 988 s, shuffle 2.44 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 29.29 -> 11.94 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 470 -> 316 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 1.99 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 92 -> 126 MB.

@@ -62,10 +62,20 @@ def all_key_counts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {t: key_counts(tables[t], keys) for t, keys in TABLE_KEYS.items()}
 
 
-def _tagged(counts: DataFrame, key: str, check: str, side: str) -> DataFrame:
-    """Per-key counts of one key column, tagged with the check and side they feed."""
-    return counts.where(F.col("key_name") == key).select(
-        F.lit(check).alias("check"), F.lit(side).alias("side"), "key", "n")
+def _tagged(counts: DataFrame, uses: list[tuple[str, str, str]]) -> DataFrame:
+    """Per-key counts of one table, once for each (key column, check, side) in ``uses`` that they feed."""
+    names = dict.fromkeys(key for key, _, _ in uses)
+    fed = F.coalesce(*[F.when(F.col("key_name") == name, F.array(*[
+        F.struct(F.lit(check).alias("check"), F.lit(side).alias("side")) for key, check, side in uses if key == name]))
+        for name in names])
+    return counts.where(F.col("key_name").isin(*names)).select(F.explode(fed).alias("use"), "key", "n").select(
+        "use.check", "use.side", "key", "n")
+
+
+def _tagged_tables(counts: dict[str, DataFrame], uses: list[tuple[str, str, str, str]]) -> list[DataFrame]:
+    """One frame per table in ``uses`` (table, key column, check, side), so that no table is read again for another check."""
+    return [_tagged(counts[table], [use[1:] for use in uses if use[0] == table])
+            for table in dict.fromkeys(use[0] for use in uses)]
 
 
 def _per_check_key(parts: list[DataFrame]) -> DataFrame:
@@ -103,12 +113,10 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     All checks come out of one grouping by (check, key) over the per-table
     key counts.
     """
-    k = all_key_counts(spark, base_dir)
-    parts = [_tagged(k[t], c, name, "a") for name, (t, c, _) in KEY_CHECKS.items()]
+    uses = [(t, c, name, "a") for name, (t, c, _) in KEY_CHECKS.items()]
     for name, (ct, ck, pt, pk) in FOREIGN_KEYS.items():
-        parts.append(_tagged(k[ct], ck, name, "a"))
-        parts.append(_tagged(k[pt], pk, name, "b"))
-    per_key = _per_check_key(parts)
+        uses += [(ct, ck, name, "a"), (pt, pk, name, "b")]
+    per_key = _per_check_key(_tagged_tables(all_key_counts(spark, base_dir), uses))
     counts_nulls = F.col("check").isin(*[n for n, (_, _, nulls) in KEY_CHECKS.items() if nulls])
     is_fk = F.col("check").startswith("fk_")
     violation = (F.when(is_fk, F.when(F.col("key").isNotNull() & F.col("n_b").isNull(), F.col("n_a")))
@@ -139,12 +147,10 @@ def relationship_check(spark: SparkSession, base_dir: str) -> DataFrame:
     Both sides' per-key counts of every relationship go through one grouping
     by (relationship, key); NULL keys are left out.
     """
-    k = all_key_counts(spark, base_dir)
-    parts = []
+    uses = []
     for name, (lt, lk, rt, rk, _) in RELATIONSHIPS.items():
-        parts.append(_tagged(k[lt], lk, name, "a"))
-        parts.append(_tagged(k[rt], rk, name, "b"))
-    per_key = _per_check_key(parts).where(F.col("key").isNotNull())
+        uses += [(lt, lk, name, "a"), (rt, rk, name, "b")]
+    per_key = _per_check_key(_tagged_tables(all_key_counts(spark, base_dir), uses)).where(F.col("key").isNotNull())
     stats = per_key.groupBy("check").agg(
         F.sum(F.when(F.col("n_a").isNotNull() & F.col("n_b").isNull(), F.col("n_a"))).alias("_u"),
         F.count_if(F.col("n_a") > 1).alias("_lr"), F.count_if(F.col("n_b") > 1).alias("_rr"))

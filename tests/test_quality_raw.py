@@ -28,6 +28,21 @@ def test_matches_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_for(sf_dir), sql)
 
 
+@pytest.mark.parametrize("job", [Q.relationship_check, Q.constraint_violations], ids=lambda job: job.__name__)
+def test_key_checks_read_each_base_table_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == len(Q.TABLE_KEYS)
+
+
+def test_key_counts_feed_several_checks(spark):
+    table = spark.createDataFrame([("a", "x"), ("a", None), (None, "x")], "id string, other string")
+    uses = [("t", "id", "first", "a"), ("t", "id", "second", "b"), ("t", "other", "second", "a")]
+    per_key = Q._per_check_key(Q._tagged_tables({"t": Q.key_counts(table, ["id", "other"])}, uses))
+    assert {(r.check, r.key): (r.n_a, r.n_b) for r in per_key.collect()} == {
+        ("first", "a"): (2, None), ("first", None): (1, None),
+        ("second", "a"): (None, 2), ("second", "x"): (2, None), ("second", None): (1, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_dedup_laws(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
