@@ -23,6 +23,14 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for the few hundred of a text, sorting is much cheaper than np.unique's hash table."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), dtype=bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct 64-bit hashes of its shingles of ``words`` words) of each text.
 
@@ -53,7 +61,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]
         joined = scrambled(sum((hashed[i:i + n] * salts[i] for i in range(words)), np.zeros(n, np.uint64)))
         for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if b - a >= words:
-                yield first + row, np.unique(joined[a:b - words + 1])
+                yield first + row, _distinct(joined[a:b - words + 1])
             elif b > a:
                 yield first + row, scrambled(np.array([int(sum(int(h) * int(s) for h, s in zip(hashed[a:b], salts)) + b - a)
                                                        & 0xFFFFFFFFFFFFFFFF], dtype=np.uint64))

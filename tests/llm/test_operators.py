@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from shoplake.llm import (fingerprints, mixing, neighbours, packing, quality, re
 from shoplake.llm.components import components
 from shoplake.llm.encoder import definition
 from shoplake.llm.scratch import new_folder
+from shoplake.llm.shingles import _distinct, shingle_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int"
 WORDS = "the saw cuts old oak and a drill turns in wet stone while rain falls on grey roofs".split()
@@ -168,6 +170,14 @@ def test_shards_are_even_and_gapless(spark, empty):
     assert sharding.shard_by_size(data.limit(0), 7, "key", "id", "size").count() == 0
 
 
+def test_shingles_are_sorted_and_distinct():
+    texts = ["a b c a b c a b", "x x x x x x", "a b", "", None, "a b c"]
+    sets = dict(shingle_sets(pa.array(texts, pa.large_string()), 3))
+    assert [len(sets[i]) for i in range(6)] == [3, 1, 1, 0, 0, 1]
+    assert (sets[0][1:] > sets[0][:-1]).all() and sets[5][0] in sets[0]
+    assert _distinct(np.array([9, 2, 9, 2 ** 63, 2], np.uint64)).tolist() == [2, 9, 2 ** 63]
+
+
 def test_likeness_is_that_of_the_digests(spark):
     many = [[64 * i + 3 for i in range(200)], [64 * i + 3 for i in range(100, 300)]]
     pairs = spark.createDataFrame([(1, many[0], many[1]), (2, many[0], many[0]), (3, [67], [131])],
